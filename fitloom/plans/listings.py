@@ -162,10 +162,13 @@ def listing_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_metrics(listing_tuned_predictions(spark, root), "price")
 
 
+# NaN is compared through its text form: DuckDB pushes isnan() filters into
+# the Parquet scan, where they do not see NaN values.
 LISTING_FEATURE_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
        min(v) AS min_value, max(v) AS max_value
-FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM home_listings)"""
+FROM (SELECT CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END AS v
+      FROM home_listings)"""
     for c in NUMERIC_COLUMNS
 )
 

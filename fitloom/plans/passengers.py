@@ -162,9 +162,9 @@ SELECT passenger_id, CAST(survived AS DOUBLE) AS label, pclass, name, sex, age,
        sibsp, parch, fare, embarked
 FROM voyage_passengers
 WHERE survived IS NOT NULL AND pclass IS NOT NULL AND name IS NOT NULL
-  AND sex IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)
+  AND sex IS NOT NULL AND age IS NOT NULL AND lower(CAST(age AS VARCHAR)) <> 'nan'
   AND sibsp IS NOT NULL AND parch IS NOT NULL
-  AND fare IS NOT NULL AND NOT isnan(fare) AND embarked IS NOT NULL
+  AND fare IS NOT NULL AND lower(CAST(fare AS VARCHAR)) <> 'nan' AND embarked IS NOT NULL
 """
 
 PASSENGER_CATEGORY_INDEX_SQL = f"""
