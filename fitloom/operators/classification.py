@@ -37,6 +37,7 @@ class LogisticFit:
     coefficients: list[float]
     intercept: float
     iterations: int
+    n_rows: int = 0
     model: object = field(default=None, repr=False)
 
     def probability_columns(self, columns: Sequence[str | Column]) -> Column:
@@ -87,7 +88,7 @@ def logistic_estimator(
     )
 
 
-def from_model(model, terms: Sequence[str]) -> LogisticFit:
+def from_model(model, terms: Sequence[str], n_rows: int = 0) -> LogisticFit:
     iterations = 0
     summary = getattr(model, "summary", None)
     if summary is not None:
@@ -97,6 +98,7 @@ def from_model(model, terms: Sequence[str]) -> LogisticFit:
         coefficients=[float(v) for v in model.coefficients.toArray()],
         intercept=float(model.intercept),
         iterations=iterations,
+        n_rows=n_rows,
         model=model,
     )
 
@@ -108,8 +110,18 @@ def fit_logistic(
     label_col: str = "label",
     **params,
 ) -> LogisticFit:
+    """Fit on the ``(label, features)`` columns of ``df``.
+
+    Both solvers pass over the rows several times, so the narrow input is
+    persisted for the fit (and counted from the cache), then released.
+    """
     estimator = logistic_estimator(features_col, label_col, **params)
-    return from_model(estimator.fit(df.select(label_col, features_col)), terms)
+    narrow = df.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rows = narrow.count()
+        return from_model(estimator.fit(narrow), terms, n_rows)
+    finally:
+        narrow.unpersist()
 
 
 def probability_from_scored(scored: DataFrame, probability_col: str = "probability") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,11 @@ def survival_workflow(
     complete = complete_passengers(passengers)
     train, test = keyed_split(complete, key, SPLIT_SALT, 0.7)
     pipeline = Pipeline(stages=feature_stages() + [logistic_estimator()])
-    model = pipeline.fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     probability = probability_from_scored(scored)
     scored = scored.select(key, "label", probability.alias("probability")).withColumn(

@@ -108,9 +108,8 @@ def _sparse_classifier(spark: SparkSession, root: str):
 
 
 def sparse_classification_elastic_net(spark: SparkSession, root: str) -> DataFrame:
-    rows, _, fit = _sparse_classifier(spark, root)
-    n_rows = rows.count()
-    out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(n_rows))]
+    _, _, fit = _sparse_classifier(spark, root)
+    out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(fit.n_rows))]
     return spark.createDataFrame(out, "term string, value double")
 
 

@@ -71,10 +71,18 @@ class ClickRun:
 
 
 def click_workflow(visits: DataFrame, key: str = "visit_id") -> ClickRun:
-    """Keyed 70/30 split of clean visits; assembler + logistic pipeline."""
+    """Keyed 70/30 split of clean visits; assembler + logistic pipeline.
+
+    The training rows are persisted while the pipeline fits (IRLS passes
+    over them several times) and released afterwards.
+    """
     rows = click_rows(split_clean_visits(visits)[0])
     train, test = keyed_split(rows, key, SPLIT_SALT, 0.7)
-    model = Pipeline(stages=[assembler(CLICK_FEATURES), logistic_estimator()]).fit(train)
+    train = train.select("label", *CLICK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[assembler(CLICK_FEATURES), logistic_estimator()]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     scored = scored.select(key, "label", probability_from_scored(scored).alias("probability"))
     scored = scored.withColumn("prediction", predicted_class(F.col("probability")))
@@ -92,13 +100,8 @@ def ad_click_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_click_coefficients(spark: SparkSession, root: str) -> DataFrame:
-    rows = click_rows(clean_visits(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fit = _click_fit(rows)
-        n_rows = rows.count()
-    finally:
-        rows.unpersist()
-    out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(n_rows))]
+    fit = _click_fit(click_rows(clean_visits(spark, root)))
+    out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(fit.n_rows))]
     return spark.createDataFrame(out, "term string, value double")
 
 

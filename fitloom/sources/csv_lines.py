@@ -61,12 +61,13 @@ def parse_spend_files(
         .filter((F.col("line_no") > 1) & (F.col("text") != ""))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
     )
-    shape_ok = F.forall("fields", lambda f: f.rlike(INTEGER_PATTERN))
-    range_ok = F.forall("fields", lambda f: f.try_cast("int").isNotNull())
+    integer = INTEGER_PATTERN[1:-1]
+    shape_ok = F.col("text").rlike(f"^{integer}(,{integer}){{{width - 1}}}$")
+    in_range = F.size(F.array_compact(F.col("fields").try_cast("array<int>"))) == width
     reason = (
         F.when(F.size("fields") != width, F.lit("field_count"))
         .when(~shape_ok, F.lit("not_integer"))
-        .when(~range_ok, F.lit("out_of_range"))
+        .when(~in_range, F.lit("out_of_range"))
     )
     checked = data.withColumn("reason", reason)
     rows = checked.filter(F.col("reason").isNull()).select(
@@ -118,6 +119,9 @@ def parse_scan_files(
     joined = _header_join(data, headers)
     expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
     values = F.slice(F.col("fields"), 2, width)
+    decimal = DECIMAL_PATTERN[1:-1]
+    shape_ok = F.col("text").rlike(f"^{UNSIGNED_PATTERN[1:-1]}(,{decimal}){{{width}}}$")
+    index_ok = F.col("fields")[0].rlike(UNSIGNED_PATTERN) & F.col("fields")[0].try_cast("bigint").isNotNull()
     reason = (
         F.when(F.col("names").isNull(), F.lit("no_header"))
         .when(
@@ -125,12 +129,8 @@ def parse_scan_files(
             F.lit("header_mismatch"),
         )
         .when(F.size("fields") != width + 1, F.lit("field_count"))
-        .when(
-            ~F.col("fields")[0].rlike(UNSIGNED_PATTERN)
-            | F.col("fields")[0].try_cast("bigint").isNull(),
-            F.lit("bad_index"),
-        )
-        .when(~F.forall(values, lambda f: f.rlike(DECIMAL_PATTERN)), F.lit("not_decimal"))
+        .when(~index_ok, F.lit("bad_index"))
+        .when(~shape_ok, F.lit("not_decimal"))
     )
     checked = joined.withColumn("reason", reason)
     valid = checked.filter(F.col("reason").isNull()).withColumn(

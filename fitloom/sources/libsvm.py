@@ -7,28 +7,17 @@ largest file index. Malformed lines go to the quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector
 
 from fitloom.functions.arrays import dense_from_sparse
 from fitloom.functions.text import DECIMAL_PATTERN
 
-_PAIR_PATTERN = r"^[0-9]+:" + DECIMAL_PATTERN[1:]
-
-
-def _strictly_increasing(values: Column) -> Column:
-    """True when every element exceeds the one before it (nulls fail)."""
-    state = F.struct(F.lit(True).alias("ok"), F.lit(None).cast("int").alias("prev"))
-    folded = F.aggregate(
-        values,
-        state,
-        lambda acc, x: F.struct(
-            (acc["ok"] & x.isNotNull() & (acc["prev"].isNull() | (x > acc["prev"]))).alias("ok"),
-            x.alias("prev"),
-        ),
-    )
-    return F.coalesce(folded["ok"], F.lit(False))
+_DECIMAL = DECIMAL_PATTERN[1:-1]
+# A whole valid line: a decimal label, then zero or more index:value tokens.
+_LINE_PATTERN = f"^{_DECIMAL}( +[0-9]+:{_DECIMAL})*$"
+_INT_MAX = 2147483647
 
 
 def parse_libsvm_lines(
@@ -41,28 +30,40 @@ def parse_libsvm_lines(
     and zero or more ``i:v`` tokens with integer i >= 1 strictly increasing
     and decimal v. Parsed rows carry ``label``, zero-based ``indices`` and
     ``vals``; quarantined rows carry the original line and a ``reason``.
+
+    The shape is checked by one regular expression per line, and tokens are
+    pulled out with ``regexp_extract_all`` and array casts, so the common
+    path runs no per-token lambdas.
     """
-    trimmed = F.regexp_replace(F.col(line_col), r"^[ \t]+|[ \t]+$", "")
-    staged = lines.withColumn("_t", trimmed).withColumn("_tok", F.split(F.col("_t"), " +"))
-    pairs = F.slice(F.col("_tok"), 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
-    staged = staged.withColumn("_pairs", pairs).withColumn(
-        "_idx", F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int"))
+    t = F.regexp_replace(F.col(line_col), r"^[ \t]+|[ \t]+$", "")
+    staged = lines.withColumn("_t", t).withColumn(
+        "_idx", F.regexp_extract_all(F.col("_t"), F.lit(" ([0-9]+):"), 1).try_cast("array<bigint>")
     )
+    idx = F.col("_idx")
+    label_token = F.regexp_extract(F.col("_t"), r"^([^ ]*)", 1)
     reason = (
         F.when(F.col("_t").isNull() | (F.col("_t") == ""), F.lit("empty"))
         .when(F.col("_t").startswith("#"), F.lit("comment"))
-        .when(~F.col("_tok")[0].rlike(DECIMAL_PATTERN), F.lit("bad_label"))
-        .when(~F.forall("_pairs", lambda p: p.rlike(_PAIR_PATTERN)), F.lit("bad_token"))
-        .when(~F.forall("_idx", lambda i: i.isNotNull()), F.lit("bad_index"))
-        .when(F.exists("_idx", lambda i: i < 1), F.lit("index_zero"))
-        .when(~_strictly_increasing(F.col("_idx")), F.lit("not_increasing"))
+        .when(
+            ~F.col("_t").rlike(_LINE_PATTERN),
+            F.when(~label_token.rlike(DECIMAL_PATTERN), F.lit("bad_label")).otherwise(F.lit("bad_token")),
+        )
+        .when(
+            (F.size(F.array_compact(idx)) != F.size(idx)) | (F.coalesce(F.array_max(idx), F.lit(0)) > _INT_MAX),
+            F.lit("bad_index"),
+        )
+        .when(F.coalesce(F.array_min(idx), F.lit(1)) < 1, F.lit("index_zero"))
+        .when(
+            (F.array_sort(idx) != idx) | (F.size(F.array_distinct(idx)) != F.size(idx)),
+            F.lit("not_increasing"),
+        )
     )
     checked = staged.withColumn("reason", reason)
     parsed = checked.filter(F.col("reason").isNull()).select(
         *keep,
-        F.col("_tok")[0].cast("double").alias("label"),
-        F.transform("_idx", lambda i: i - 1).alias("indices"),
-        F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).cast("double")).alias("vals"),
+        label_token.cast("double").alias("label"),
+        F.transform(idx.cast("array<int>"), lambda i: i - 1).alias("indices"),
+        F.regexp_extract_all(F.col("_t"), F.lit(":([^ ]+)"), 1).cast("array<double>").alias("vals"),
     )
     quarantine = checked.filter(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
     return parsed, quarantine
