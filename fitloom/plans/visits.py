@@ -7,7 +7,6 @@ valid visit time and all four measures present).
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,7 +33,7 @@ from fitloom.sources.visits import VISIT_FEATURES, dedup_visits, split_clean_vis
 CLICK_FEATURES = VISIT_FEATURES + ["hour", "male"]
 SPLIT_SALT = "12345"
 MIN_COUNTRY_VISITS = 1000
-BATCH_CUTOFF = dt.datetime(2026, 5, 1)
+BATCH_CUTOFF = "2026-05-01 00:00:00"
 
 
 def click_rows(clean: DataFrame) -> DataFrame:

@@ -133,7 +133,9 @@ def hourly_counts_stream(
         "visit_time", parse_strict_timestamp("visited_at")
     ).filter(F.col("visit_time").isNotNull())
     deduped = _dedup(visits, "visit_time", late_delay)
-    changes = deduped.groupBy(F.date_trunc("hour", "visit_time").alias("window_start")).agg(
+    t = F.col("visit_time")
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    changes = deduped.groupBy(hour_start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("clicked") == 1).alias("n_clicks")
     )
 

@@ -76,7 +76,9 @@ def test_click_confusion_and_scores(spark, root):
 
 def test_batch_scoring_uses_cutoff(spark, root):
     data, x, y = _click_matrix(spark, root)
-    cutoff = visits.BATCH_CUTOFF
+    from datetime import datetime
+
+    cutoff = datetime.fromisoformat(visits.BATCH_CUTOFF)
     before = np.array([r["logged_at"] < cutoff for r in data])
     beta, b0 = numeric.logistic_newton(x[before], y[before])
     got = {r["visit_id"]: r["probability"] for r in visits.ad_click_batch_scoring(spark, root).collect()}
