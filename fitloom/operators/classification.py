@@ -29,6 +29,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 # Share a per-group coefficient table by broadcast only up to this many groups.
 MAX_BROADCAST_GROUPS = 100_000
+# Per-group systems are solved on the driver; refuse more groups than this.
+MAX_DRIVER_GROUPS = 1_000_000
 
 
 @dataclass
@@ -150,63 +152,86 @@ def fit_logistic_by_group(
     """One unpenalised logistic model per group with at least ``min_rows`` rows.
 
     Returns ``group, term, value, n_rows`` (terms: the features, then
-    ``intercept``). Each Newton iteration is one pass: the current
-    coefficients are joined to the rows (broadcast while the group count is
-    within ``MAX_BROADCAST_GROUPS``), per-group sums of w*x*x' and x*(y - p)
-    are aggregated, and the small systems are solved on the driver.
+    ``intercept``). Each Newton iteration is one pass over the persisted
+    rows: per-group sums of w*x*x' and x*(y - p) come from one grouped
+    aggregation (combined map-side, so a group holding a large share of rows
+    is spread over every task), and the small d x d systems are solved on
+    the driver. The current coefficients reach the rows as a literal map
+    while there are at most ``MAX_LITERAL_GROUPS`` groups, else through a
+    broadcast join (up to ``MAX_BROADCAST_GROUPS``), else a shuffle join.
     """
     spark = SparkSession.getActiveSession()
     d = len(feature_cols) + 1
     xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in feature_cols]
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= min_rows)
-    size_rows = sizes.collect()
-    if not size_rows:
-        return spark.createDataFrame([], f"{group_col} string, term string, value double, n_rows bigint")
-    groups = [r[group_col] for r in size_rows]
-    broadcastable = len(groups) <= MAX_BROADCAST_GROUPS
     data = df.select(
         F.col(group_col).cast("string").alias("_g"),
         F.col(label_col).cast("double").alias("_y"),
         *[x.alias(f"_x{i}") for i, x in enumerate(xs)],
-    )
-    keep = spark.createDataFrame([(str(g),) for g in groups], "_g string")
-    data = data.join(F.broadcast(keep) if broadcastable else keep, "_g", "left_semi")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    beta = {str(g): np.zeros(d) for g in groups}
-    coef_schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    out_schema = f"{group_col} string, term string, value double, n_rows bigint"
     try:
-        for _ in range(max_iter):
-            coefs = spark.createDataFrame([(g, [float(v) for v in b]) for g, b in beta.items()], coef_schema)
-            joined = data.join(F.broadcast(coefs) if broadcastable else coefs, "_g")
-            eta = F.col("_x0") * F.col("_b")[0]
-            for i in range(1, d):
-                eta = eta + F.col(f"_x{i}") * F.col("_b")[i]
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-            w = p * (F.lit(1.0) - p)
-            staged = joined.select("_g", "_y", *[f"_x{i}" for i in range(d)], p.alias("_p"), w.alias("_w"))
-            aggs = [F.sum(F.col(f"_x{i}") * (F.col("_y") - F.col("_p"))).alias(f"g{i}") for i in range(d)]
-            aggs += [F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}") for i, j in pairs]
-            stats = staged.groupBy("_g").agg(*aggs).collect()
-            worst = 0.0
-            for r in stats:
-                grad = np.array([r[f"g{i}"] for i in range(d)])
-                hess = np.zeros((d, d))
-                for i, j in pairs:
-                    hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
-                scale = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
-                step = scale * np.linalg.solve(hess * np.outer(scale, scale), grad * scale)
-                old = beta[r["_g"]]
-                beta[r["_g"]] = old + step
-                worst = max(worst, float(np.max(np.abs(step) / np.maximum(np.abs(old + step), 1.0))))
-            if worst < tol:
-                break
+        sized = data.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_rows)
+        size_rows = sized.limit(MAX_DRIVER_GROUPS + 1).collect()
+        if not size_rows:
+            return spark.createDataFrame([], out_schema)
+        if len(size_rows) > MAX_DRIVER_GROUPS:
+            raise ValueError(
+                f"{len(size_rows)} groups exceed {MAX_DRIVER_GROUPS}; raise min_rows or group more coarsely"
+            )
+        sizes = {r["_g"]: int(r["n"]) for r in size_rows}
+        beta = _newton_by_group(spark, data, sizes, d, max_iter, tol)
     finally:
         data.unpersist()
     terms = list(feature_cols) + ["intercept"]
-    n_by_group = {str(r[group_col]): int(r["n_rows"]) for r in size_rows}
     out = []
     for g, b in beta.items():
         values = list(b[1:]) + [b[0]]
-        out += [(g, t, float(v), n_by_group[g]) for t, v in zip(terms, values)]
-    return spark.createDataFrame(out, f"{group_col} string, term string, value double, n_rows bigint")
+        out += [(g, t, float(v), sizes[g]) for t, v in zip(terms, values)]
+    return spark.createDataFrame(out, out_schema)
+
+
+MAX_LITERAL_GROUPS = 1_000
+
+
+def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> tuple[DataFrame, Column]:
+    """Rows of the fitted groups with a column ``_b`` of their coefficients."""
+    if len(beta) <= MAX_LITERAL_GROUPS:
+        pairs = []
+        for g, b in beta.items():
+            pairs += [F.lit(g), F.array(*[F.lit(float(v)) for v in b])]
+        lookup = F.create_map(*pairs)
+        rows = data.withColumn("_b", lookup[F.col("_g")]).filter(F.col("_b").isNotNull())
+        return rows, F.col("_b")
+    schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
+    coefs = spark.createDataFrame([(g, [float(v) for v in b]) for g, b in beta.items()], schema)
+    side = F.broadcast(coefs) if len(beta) <= MAX_BROADCAST_GROUPS else coefs
+    return data.join(side, "_g"), F.col("_b")
+
+
+def _newton_by_group(spark, data: DataFrame, sizes: dict, d: int, max_iter: int, tol: float) -> dict:
+    beta = {g: np.zeros(d) for g in sizes}
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    for _ in range(max_iter):
+        rows, b = _coefficient_lookup(spark, data, beta)
+        eta = F.col("_x0") * b[0]
+        for i in range(1, d):
+            eta = eta + F.col(f"_x{i}") * b[i]
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        staged = rows.select("_g", "_y", *[f"_x{i}" for i in range(d)], p.alias("_p"))
+        staged = staged.withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
+        aggs = [F.sum(F.col(f"_x{i}") * (F.col("_y") - F.col("_p"))).alias(f"g{i}") for i in range(d)]
+        aggs += [F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}") for i, j in pairs]
+        worst = 0.0
+        for r in staged.groupBy("_g").agg(*aggs).collect():
+            grad = np.array([r[f"g{i}"] for i in range(d)])
+            hess = np.zeros((d, d))
+            for i, j in pairs:
+                hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
+            scale = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
+            step = scale * np.linalg.solve(hess * np.outer(scale, scale), grad * scale)
+            old = beta[r["_g"]]
+            beta[r["_g"]] = old + step
+            worst = max(worst, float(np.max(np.abs(step) / np.maximum(np.abs(old + step), 1.0))))
+        if worst < tol:
+            break
+    return beta

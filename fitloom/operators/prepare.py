@@ -93,3 +93,12 @@ def wide_to_long(
     """
     cast = df.select(*id_cols, *[F.col(c).cast("double").alias(c) for c in value_cols])
     return cast.unpivot(list(id_cols), list(value_cols), name_col, value_col)
+
+
+def random_split(df: DataFrame, weights: Sequence[float], seed: int) -> list[DataFrame]:
+    """Seeded ``randomSplit``: approximate sizes, dependent on partitioning.
+
+    Prefer ``fitloom.functions.keyed_split`` when rows have a key; it gives the
+    same sets however the data is partitioned.
+    """
+    return df.randomSplit(list(weights), seed)
