@@ -112,6 +112,7 @@ def test_sparse_column_stats_from_parsed(spark, root):
 
 
 def test_dense_from_sparse(spark):
+    # Made-up sparse rows: gaps, an empty row, a trailing entry, a full row.
     df = spark.createDataFrame(
         [([0, 2], [1.0, 3.0], 4), ([], [], 3), ([3], [7.0], 4), ([0, 1, 2], [1.0, 2.0, 3.0], 3)],
         "i array<int>, v array<double>, n int",
@@ -121,6 +122,7 @@ def test_dense_from_sparse(spark):
 
 
 def test_strict_timestamp(spark):
+    # Made-up visit times: valid, impossible dates and times, and junk text.
     cases = [
         ("2026-03-01 00:05:00", 0),
         ("2026-03-01 23:59:59", 23),
@@ -266,6 +268,7 @@ def test_csv_reader_leading_index(spark, tmp_path):
 
 
 def test_csv_reader_infers_types(spark, tmp_path):
+    # A made-up CRLF upload with a space in a column name.
     path = tmp_path / "wholesale.csv"
     path.write_bytes(b"Channel,Fresh Spend\r\n1,100\r\n2,250\r\n")
     df = read_csv_files(spark, str(path))
@@ -274,6 +277,7 @@ def test_csv_reader_infers_types(spark, tmp_path):
 
 
 def test_vector_build_dense_equals_sparse(spark):
+    # Made-up vectors: the same values dense and sparse, and a row with neither.
     from fitloom.sources.vectors import build_vectors
 
     rows = [
