@@ -47,7 +47,7 @@ def _price_run(spark: SparkSession, root: str):
 
 def price_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     """OLS of price on five area statistics over complete listings."""
-    return _price_run(spark, root).report
+    return _price_run(spark, root).report()
 
 
 def price_regression_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
-from fitloom.operators.regression import LinearFit, fit_linear, fit_report, history_table
+from fitloom.operators.regression import LinearFit, fit_linear, fit_report
 from fitloom.operators.stats import correlations_with
 from fitloom.session import read_table
 
@@ -22,14 +22,21 @@ SPLIT_SALT = "12345"
 
 @dataclass
 class RegressionRun:
-    """Everything one regression workflow produces."""
+    """Everything one regression workflow produces.
+
+    ``scored`` and ``preview`` are lazy; ``report()`` runs the metrics pass.
+    """
 
     fit: LinearFit
-    report: DataFrame
     scored: DataFrame
+    label: str
     columns: list[str]
     preview: DataFrame
 
+    def report(self) -> DataFrame:
+        """``term, value``: coefficients, intercept, rmse, r2 and n_rows."""
+        return fit_report(self.fit, self.scored, self.label)
+
 
 def regression_workflow(
     table: DataFrame,
@@ -51,24 +58,23 @@ def regression_workflow(
     scored = fit.model.transform(vectors).select(
         key, label, "prediction", (F.col(label) - F.col("prediction")).alias("residual")
     )
-    report = fit_report(fit, scored, label)
     preview = table.orderBy(key).limit(preview_rows)
-    return RegressionRun(fit, report, scored, list(table.columns), preview)
+    return RegressionRun(fit, scored, label, list(table.columns), preview)
 
 
-def _spend_run(spark: SparkSession, root: str) -> RegressionRun:
+def spend_run(spark: SparkSession, root: str) -> RegressionRun:
     members = read_table(spark, root, "shop_members")
     return regression_workflow(members, "member_id", SPEND_LABEL, SPEND_FEATURES)
 
 
 def spend_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     """OLS of yearly spend on four usage measures: terms, rmse, r2, n_rows."""
-    return _spend_run(spark, root).report
+    return spend_run(spark, root).report()
 
 
 def spend_regression_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Per-member prediction and residual of the spend fit."""
-    return _spend_run(spark, root).scored.select("member_id", SPEND_LABEL, "prediction", "residual")
+    return spend_run(spark, root).scored.select("member_id", SPEND_LABEL, "prediction", "residual")
 
 
 def spend_regression_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -89,10 +95,6 @@ def spend_feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     return correlations_with(members, SPEND_FEATURES, SPEND_LABEL)
 
 
-def spend_fit_history(spark: SparkSession, root: str) -> LinearFit:
-    return _spend_run(spark, root).fit
-
-
 SPEND_FEATURE_CORRELATIONS_SQL = """
 SELECT f.feature,
        CASE f.feature

@@ -21,7 +21,7 @@ from fitloom.operators.regression import LinearFit, fit_linear, fit_report, hist
 from fitloom.operators.selection import grid_search
 from fitloom.session import read_table, run_dir
 from fitloom.sources.libsvm import libsvm_dense_vectors, parse_libsvm_lines, source_width
-from fitloom.plans.members import _spend_run
+from fitloom.plans.members import spend_run
 
 ELASTIC_NET = dict(reg_param=0.3, elastic_net_param=0.8)
 OUTER_SALT = "12345"
@@ -95,7 +95,7 @@ def regression_objective_history(spark: SparkSession, root: str) -> DataFrame:
     """
     return history_table(
         [
-            ("spend_regression", _spend_run(spark, root).fit),
+            ("spend_regression", spend_run(spark, root).fit),
             ("sparse_regression_elastic_net", sparse_regression_fit(spark, root)),
         ]
     )
