@@ -1,6 +1,6 @@
 """Run one job from the command line and write or show its result.
 
-    spark-submit -m fitloom.cli JOB --root /data/tables --output /data/out/JOB
+    spark-submit --py-files fitloom.zip fitloom/cli.py JOB --root /data/tables --output /data/out/JOB
     python -m fitloom.cli --list
 
 Jobs are the public functions of ``fitloom.plans`` modules that take
