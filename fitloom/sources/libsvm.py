@@ -78,9 +78,14 @@ def source_width(parsed: DataFrame) -> int:
 def libsvm_dense_vectors(
     parsed: DataFrame, width: int, output_col: str = "features"
 ) -> DataFrame:
-    """Parsed rows with a dense ML vector of the given width (gaps are 0)."""
+    """Parsed rows with a dense ML vector of the given width (gaps are 0).
+
+    The column carries the vector width as ML attribute metadata, so
+    estimators read it from the schema instead of running a job for it.
+    """
     dense = dense_from_sparse(F.col("indices"), F.col("vals"), width)
-    return parsed.withColumn(output_col, array_to_vector(dense))
+    vector = array_to_vector(dense).alias(output_col, metadata={"ml_attr": {"num_attrs": width}})
+    return parsed.withColumn(output_col, vector)
 
 
 def read_libsvm_files(
