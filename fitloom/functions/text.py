@@ -1,4 +1,7 @@
-"""Shapes of numeric text fields, as full-match regular expressions."""
+"""Text helpers: shapes of numeric fields and white-space trimming."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional point (or a point and digits), then
 # an optional exponent. No blanks, NaN or infinity.
@@ -9,3 +12,8 @@ INTEGER_PATTERN = r"^-?[0-9]+$"
 
 # Decimal digits only.
 UNSIGNED_PATTERN = r"^[0-9]+$"
+
+
+def trim_white_space(col: Column) -> Column:
+    """Remove white space (spaces, tabs, line breaks) at both ends of a string."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.keyed import keyed_split, unit_hash
+from fitloom.functions.text import trim_white_space
 from fitloom.functions.timeparse import hour_of_day
 from fitloom.operators.classification import (
     LogisticFit,
@@ -111,7 +112,7 @@ def ad_click_models_by_country(spark: SparkSession, root: str) -> DataFrame:
     fitted together by a grouped Newton iteration, so the largest market is
     aggregated across all tasks instead of landing in one.
     """
-    rows = click_rows(clean_visits(spark, root)).withColumn("country", F.lower(F.trim("country")))
+    rows = click_rows(clean_visits(spark, root)).withColumn("country", F.lower(trim_white_space(F.col("country"))))
     return fit_logistic_by_group(rows, "country", CLICK_FEATURES, "label", min_rows=MIN_COUNTRY_VISITS)
 
 
@@ -163,7 +164,7 @@ def approx_distinct_cities_by_country(spark: SparkSession, root: str) -> DataFra
     holding a large share of rows does not overload one task.
     """
     visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", "city", "country"))
-    return visits.groupBy(F.lower(F.trim("country")).alias("country")).agg(
+    return visits.groupBy(F.lower(trim_white_space(F.col("country"))).alias("country")).agg(
         F.approx_count_distinct("city", 0.01).alias("n_cities"),
         F.count(F.lit(1)).alias("n_visits"),
     )

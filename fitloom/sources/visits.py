@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.text import trim_white_space
 from fitloom.functions.timeparse import parse_strict_timestamp
 
 VISIT_FEATURES = ["daily_time_spent", "age", "area_income", "daily_internet_usage"]
@@ -60,7 +61,7 @@ def clean_projection(validated: DataFrame) -> DataFrame:
         "male",
         "clicked",
         "city",
-        F.trim(F.col("country")).alias("country"),
+        trim_white_space(F.col("country")).alias("country"),
     )
 
 
