@@ -69,3 +69,29 @@ def prediction_pairs(df: DataFrame, label_col: str = "label", prediction_col: st
         F.col(prediction_col).cast("double").alias("prediction"),
         F.col(label_col).cast("double").alias("label"),
     )
+
+
+def classification_metrics(df: DataFrame, label_col: str = "label", prediction_col: str = "prediction", positive: float = 1.0) -> DataFrame:
+    """One row: ``n_rows, accuracy, precision, recall, f1`` for the positive class.
+
+    All counts come from one aggregation over the scored rows. Precision or
+    recall with an empty denominator is null, and so is f1 then.
+    """
+    y = F.col(label_col).cast("double") == F.lit(positive)
+    p = F.col(prediction_col).cast("double") == F.lit(positive)
+    counts = df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col(label_col).cast("double") == F.col(prediction_col).cast("double")).alias("hits"),
+        F.count_if(y & p).alias("tp"),
+        F.count_if(p).alias("pp"),
+        F.count_if(y).alias("ap"),
+    )
+    precision = F.try_divide(F.col("tp"), F.col("pp"))
+    recall = F.try_divide(F.col("tp"), F.col("ap"))
+    return counts.select(
+        "n_rows",
+        F.try_divide(F.col("hits"), F.col("n_rows")).alias("accuracy"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        F.try_divide(F.lit(2.0) * precision * recall, precision + recall).alias("f1"),
+    )

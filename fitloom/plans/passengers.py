@@ -17,7 +17,7 @@ from fitloom.operators.classification import (
     predicted_class,
     probability_from_scored,
 )
-from fitloom.operators.evaluation import confusion_matrix
+from fitloom.operators.evaluation import classification_metrics, confusion_matrix
 from fitloom.operators.features import assembler, category_dictionary, indexer, one_hot
 from fitloom.operators.prepare import drop_missing
 from fitloom.session import read_table
@@ -134,6 +134,11 @@ def passenger_survival_confusion(spark: SparkSession, root: str) -> DataFrame:
     return confusion_matrix(_survival_run(spark, root).scored, classes=[0.0, 1.0])
 
 
+def passenger_survival_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision, recall and f1 of the survival model on test passengers."""
+    return classification_metrics(_survival_run(spark, root).scored)
+
+
 def passenger_survival_scores(spark: SparkSession, root: str) -> DataFrame:
     return _survival_run(spark, root).scored.select("passenger_id", "label", "probability", "prediction")
 

@@ -25,7 +25,7 @@ from fitloom.operators.classification import (
     predicted_class,
     probability_from_scored,
 )
-from fitloom.operators.evaluation import confusion_matrix
+from fitloom.operators.evaluation import classification_metrics, confusion_matrix
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.prepare import preview_by_key
 from fitloom.session import read_table, run_dir
@@ -94,6 +94,11 @@ def ad_click_confusion(spark: SparkSession, root: str) -> DataFrame:
     return confusion_matrix(run.scored, classes=[0.0, 1.0])
 
 
+def ad_click_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision, recall and f1 of the click model on test visits."""
+    return classification_metrics(click_workflow(read_table(spark, root, "ad_visits")).scored)
+
+
 def ad_click_scores(spark: SparkSession, root: str) -> DataFrame:
     run = click_workflow(read_table(spark, root, "ad_visits"))
     return run.scored.select("visit_id", "label", "probability", "prediction")

@@ -189,3 +189,14 @@ def test_grouped_fit_skips_small_groups(spark):
     assert math.isclose(got["x"], beta[0], rel_tol=1e-8)
     assert math.isclose(got["intercept"], b0, rel_tol=1e-8)
     assert F is not None
+
+
+def test_holdout_metrics_follow_confusion(spark, root):
+    cells = {(r["label"], r["prediction"]): r["n"] for r in passengers.passenger_survival_confusion(spark, root).collect()}
+    m = passengers.passenger_survival_holdout_metrics(spark, root).first()
+    tp, fp, fn, tn = cells[(1.0, 1.0)], cells[(0.0, 1.0)], cells[(1.0, 0.0)], cells[(0.0, 0.0)]
+    assert m["n_rows"] == tp + fp + fn + tn
+    assert math.isclose(m["accuracy"], (tp + tn) / m["n_rows"])
+    assert math.isclose(m["precision"], tp / (tp + fp))
+    assert math.isclose(m["recall"], tp / (tp + fn))
+    assert math.isclose(m["f1"], 2 * tp / (2 * tp + fp + fn))
