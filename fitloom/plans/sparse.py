@@ -19,7 +19,7 @@ from fitloom.operators.classification import fit_logistic, predicted_class
 from fitloom.operators.clustering import assign, centers_table, fit_kmeans, renumber
 from fitloom.operators.regression import LinearFit, fit_linear, fit_report, history_table
 from fitloom.operators.selection import grid_search
-from fitloom.session import read_table, run_dir
+from fitloom.session import checkpointed, read_table, run_dir
 from fitloom.sources.libsvm import libsvm_dense_vectors, parse_libsvm_lines, source_width
 from fitloom.plans.members import spend_run
 
@@ -37,8 +37,12 @@ def parsed_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def source_vectors(spark: SparkSession, root: str, source: str) -> tuple[DataFrame, int]:
-    """Valid lines of one source with dense ``features``, and the width."""
-    parsed = parsed_lines(spark, root)[0].filter(F.col("source") == source)
+    """Valid lines of one source with dense ``features``, and the width.
+
+    The parsed lines are checkpointed, so the text is parsed once however
+    many passes the width, the fit and the scoring make.
+    """
+    parsed = checkpointed(spark, parsed_lines(spark, root)[0].filter(F.col("source") == source))
     width = source_width(parsed)
     return libsvm_dense_vectors(parsed, width), width
 

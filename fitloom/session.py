@@ -60,3 +60,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later passes read the checkpoint instead of recomputing the plan, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
+    return df.checkpoint(eager=True)

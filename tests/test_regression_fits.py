@@ -135,3 +135,24 @@ def test_objective_history_is_monotone(spark, root):
     enet = [r["objective"] for r in sorted(rows, key=lambda r: r["iteration"]) if r["fit"] == "sparse_regression_elastic_net"]
     assert len(enet) >= 2
     assert all(b <= a + 1e-12 for a, b in zip(enet, enet[1:]))
+
+
+@pytest.mark.parametrize("lam,alpha", [(0.1, 0.5), (0.01, 1.0), (0.1, 0.0)])
+def test_no_intercept_candidates_are_optimal(spark, root, lam, alpha):
+    from pyspark.ml.functions import vector_to_array
+
+    rows, width = sparse.source_vectors(spark, root, "regression")
+    data = rows.select("label", vector_to_array("features").alias("f")).collect()
+    x = np.array([r["f"] for r in data])
+    y = np.array([r["label"] for r in data])
+    fit = sparse.fit_linear(rows, [str(i) for i in range(width)], reg_param=lam, elastic_net_param=alpha, fit_intercept=False)
+    assert fit.intercept == 0.0
+    beta = np.array(fit.coefficients)
+    if alpha > 0:
+        assert numeric.elastic_net_kkt(x, y, beta, 0.0, lam, alpha, fit_intercept=False) < 1e-3
+    else:
+        sd = (x - x.mean(axis=0)).std(axis=0)
+        sd_y = (y - y.mean()).std()
+        a = x.T @ x / len(y) + (lam / sd_y) * np.diag(sd**2)
+        want = np.linalg.solve(a, x.T @ y / len(y))
+        assert np.allclose(beta, want, rtol=1e-6, atol=1e-9)
