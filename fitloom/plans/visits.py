@@ -28,7 +28,7 @@ from fitloom.operators.classification import (
 from fitloom.operators.evaluation import classification_metrics, confusion_matrix
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.prepare import preview_by_key
-from fitloom.session import read_table, run_dir
+from fitloom.session import checkpointed, read_table, run_dir
 from fitloom.sources.visits import VISIT_FEATURES, dedup_visits, split_clean_visits
 
 CLICK_FEATURES = VISIT_FEATURES + ["hour", "male"]
@@ -73,10 +73,12 @@ class ClickRun:
 def click_workflow(visits: DataFrame, key: str = "visit_id") -> ClickRun:
     """Keyed 70/30 split of clean visits; assembler + logistic pipeline.
 
-    The training rows are persisted while the pipeline fits (IRLS passes
-    over them several times) and released afterwards.
+    The clean rows are checkpointed once (de-duplication is a shuffle of the
+    whole table), the training rows are persisted while the pipeline fits
+    (IRLS passes over them several times) and released afterwards.
     """
-    rows = click_rows(split_clean_visits(visits)[0])
+    spark = visits.sparkSession
+    rows = checkpointed(spark, click_rows(split_clean_visits(visits)[0]))
     train, test = keyed_split(rows, key, SPLIT_SALT, 0.7)
     train = train.select("label", *CLICK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -123,7 +125,7 @@ def ad_click_models_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_click_batch_scoring(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fit on visits logged before the cutoff; score and write later visits."""
-    rows = click_rows(clean_visits(spark, root))
+    rows = checkpointed(spark, click_rows(clean_visits(spark, root)))
     cutoff = F.lit(BATCH_CUTOFF).cast("timestamp_ntz")
     fit = _click_fit(rows.filter(F.col("logged_at") < cutoff))
     probability = fit.probability_columns(CLICK_FEATURES)
