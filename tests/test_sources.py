@@ -19,7 +19,7 @@ from fitloom.sources.libsvm import parse_libsvm_lines, read_libsvm_files
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def libsvm_reference(line):
+def libsvm_plain_python(line):
     """The validity rule written out directly: (label, indices, vals) or None."""
     t = line.strip(" \t")
     if not t or t.startswith("#"):
@@ -41,13 +41,13 @@ def libsvm_reference(line):
     return float(tokens[0]), idx, vals
 
 
-def test_libsvm_parse_matches_reference(spark, root):
+def test_libsvm_parse_matches_plain_python(spark, root):
     lines = spark.read.parquet(f"{root}/libsvm_lines.parquet")
     parsed, quarantine = parse_libsvm_lines(lines)
     got = {r["line_id"]: r for r in parsed.collect()}
     bad = {r["line_id"] for r in quarantine.collect()}
     for r in lines.collect():
-        want = libsvm_reference(r["line"])
+        want = libsvm_plain_python(r["line"])
         if want is None:
             assert r["line_id"] in bad and r["line_id"] not in got
         else:
@@ -78,7 +78,7 @@ def test_libsvm_odd_lines(spark):
     got = {r["line_id"]: (r["label"], r["indices"], r["vals"]) for r in parsed.collect()}
     bad = {r["line_id"]: r["reason"] for r in quarantine.collect()}
     for i, line, want in ODD_LINES:
-        assert want == libsvm_reference(line)
+        assert want == libsvm_plain_python(line)
         if want is None:
             assert i in bad and i not in got, line
         else:
@@ -168,7 +168,7 @@ def test_keyed_split_ignores_partitioning(spark):
     assert sets[0] == sets[1] == sets[2]
 
 
-def spend_reference(text):
+def spend_plain_python(text):
     t = text[:-1] if text.endswith("\r") else text
     if t == "":
         return "skip"
@@ -178,13 +178,13 @@ def spend_reference(text):
     return [int(f) for f in fields]
 
 
-def test_spend_files_match_reference(spark, root):
+def test_spend_files_match_plain_python(spark, root):
     lines = spark.read.parquet(f"{root}/csv_lines.parquet")
     parsed = parse_spend_files(lines, wholesale.SPEND_FILE_COLUMNS)
     got = {(r["file_name"], r["line_no"]): r for r in parsed.rows.collect()}
     bad = {(r["file_name"], r["line_no"]) for r in parsed.quarantine.collect()}
     for r in lines.filter(F.col("file_name").endswith("wholesale.csv") & (F.col("line_no") > 1)).collect():
-        want = spend_reference(r["text"])
+        want = spend_plain_python(r["text"])
         key = (r["file_name"], r["line_no"])
         if want == "skip":
             assert key not in got and key not in bad
@@ -212,7 +212,7 @@ def test_odd_spend_lines(spark):
     assert sorted(r["line_no"] for r in parsed.quarantine.collect()) == [3, 4, 5, 7]
 
 
-def scan_reference(text, n):
+def scan_plain_python(text, n):
     fields = text.rstrip("\r").split(",")
     if len(fields) != n + 1 or not re.fullmatch(r"[0-9]+", fields[0]):
         return None
@@ -221,7 +221,7 @@ def scan_reference(text, n):
     return [int(fields[0])] + [float(f) for f in fields[1:]]
 
 
-def test_scan_files_match_reference(spark, root):
+def test_scan_files_match_plain_python(spark, root):
     lines = spark.read.parquet(f"{root}/csv_lines.parquet")
     parsed = parse_scan_files(lines, scans.SCAN_COLUMNS)
     got = {(r["file_name"], r["line_no"]): r for r in parsed.rows.collect()}
@@ -231,7 +231,7 @@ def test_scan_files_match_reference(spark, root):
         if r["text"].rstrip("\r") == "":
             assert key not in got and key not in bad
             continue
-        want = scan_reference(r["text"], 30)
+        want = scan_plain_python(r["text"], 30)
         if want is None:
             assert key in bad
         else:
