@@ -116,3 +116,25 @@ def history_table(fits: Sequence[tuple[str, LinearFit]]) -> DataFrame:
     return spark.createDataFrame(
         rows, "fit string, iteration int, objective double, total_iterations int"
     )
+
+
+def coefficient_intervals(fit: LinearFit) -> DataFrame:
+    """``term, value, std_error, t_value, p_value`` for each coefficient and the intercept.
+
+    Valid for unpenalised fits solved by the normal equations: standard
+    errors are sqrt(diag((X'X)^-1) * SSE / (n - p - 1)), read from the
+    training summary (the inverse diagonal comes with the solve; SSE takes
+    one more pass over the scored rows). p-values are two-sided from
+    Student's t with n - p - 1 degrees of freedom.
+    """
+    spark = SparkSession.getActiveSession()
+    summary = fit.model.summary
+    errors = [float(v) for v in summary.coefficientStandardErrors]
+    t_values = [float(v) for v in summary.tValues]
+    p_values = [float(v) for v in summary.pValues]
+    values = list(fit.coefficients) + [fit.intercept]
+    terms = list(fit.terms) + ["intercept"]
+    rows = list(zip(terms, values, errors, t_values, p_values))
+    return spark.createDataFrame(
+        rows, "term string, value double, std_error double, t_value double, p_value double"
+    )

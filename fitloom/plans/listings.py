@@ -9,7 +9,7 @@ from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
 from fitloom.operators.prepare import drop_missing, wide_to_long
-from fitloom.operators.regression import fit_linear, fit_report
+from fitloom.operators.regression import coefficient_intervals, fit_linear, fit_report
 from fitloom.operators.selection import grid_search
 from fitloom.operators.stats import approx_quantiles, numeric_summary
 from fitloom.plans.members import regression_workflow
@@ -55,6 +55,15 @@ def price_regression_predictions(spark: SparkSession, root: str) -> DataFrame:
     return _price_run(spark, root).scored.select("listing_id", "price", "prediction", "residual")
 
 
+def listing_price_coefficient_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Standard error, t-value and p-value of each price OLS coefficient.
+
+    The price fit of ``price_regression_fit``; the columns say which area
+    statistics move the price beyond sampling noise.
+    """
+    return coefficient_intervals(_price_run(spark, root).fit)
+
+
 VARIANTS = [
     ("no_intercept", dict(reg_param=0.0, elastic_net_param=0.0, fit_intercept=False)),
     ("ridge", dict(reg_param=0.1, elastic_net_param=0.0)),

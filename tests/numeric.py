@@ -81,3 +81,36 @@ def lloyd(x: np.ndarray, centers: np.ndarray, rounds: int) -> np.ndarray:
 def assign(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
     d = ((x[:, None, :] - np.asarray(centers)[None, :, :]) ** 2).sum(axis=2)
     return d.argmin(axis=1), float(d.min(axis=1).sum())
+
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
+    tiny = 1e-300
+    c, d = 1.0, 1.0 - (a + b) * x / (a + 1.0)
+    d = 1.0 / (d if abs(d) > tiny else tiny)
+    h = d
+    for m in range(1, 10_000):
+        m2 = 2 * m
+        for num in (m * (b - m) * x / ((a + m2 - 1) * (a + m2)), -(a + m) * (a + b + m) * x / ((a + m2) * (a + m2 + 1))):
+            d = 1.0 + num * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + num / c
+            c = c if abs(c) > tiny else tiny
+            h *= d * c
+        if abs(d * c - 1.0) < 1e-15:
+            break
+    return h
+
+
+def student_t_two_sided(t: float, df: float) -> float:
+    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom."""
+    import math
+
+    if t == 0.0:
+        return 1.0
+    x, one_minus_x = df / (df + t * t), t * t / (df + t * t)
+    a, b = df / 2.0, 0.5
+    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(one_minus_x)
+    if x < (a + 1.0) / (a + b + 2.0):
+        return math.exp(log_front) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, one_minus_x) / b

@@ -156,3 +156,28 @@ def test_no_intercept_candidates_are_optimal(spark, root, lam, alpha):
         a = x.T @ x / len(y) + (lam / sd_y) * np.diag(sd**2)
         want = np.linalg.solve(a, x.T @ y / len(y))
         assert np.allclose(beta, want, rtol=1e-6, atol=1e-9)
+
+
+def test_price_coefficient_intervals_match_numpy(spark, root, duck):
+    cols = listings.PRICE_FEATURES
+    _, x, y = _complete_listings(duck, cols)
+    a = np.column_stack([x, np.ones(len(y))])
+    sol = np.linalg.lstsq(a, y, rcond=None)[0]
+    resid = y - a @ sol
+    dof = len(y) - a.shape[1]
+    se = np.sqrt(np.diag(np.linalg.inv(a.T @ a)) * (resid @ resid) / dof)
+    got = {r["term"]: r for r in listings.listing_price_coefficient_intervals(spark, root).collect()}
+    assert set(got) == set(cols) | {"intercept"}
+    for term, b, s in zip(cols + ["intercept"], sol, se):
+        r = got[term]
+        assert math.isclose(r["value"], b, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(r["std_error"], s, rel_tol=1e-6)
+        assert math.isclose(r["t_value"], b / s, rel_tol=1e-6, abs_tol=1e-6)
+        assert math.isclose(r["p_value"], numeric.student_t_two_sided(b / s, dof), rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_student_t_helper_known_values():
+    # Two-sided tail probabilities of Student's t from standard tables.
+    assert math.isclose(numeric.student_t_two_sided(2.228, 10), 0.05, abs_tol=1e-4)
+    assert math.isclose(numeric.student_t_two_sided(1.96, 1e9), 0.05, abs_tol=1e-4)
+    assert math.isclose(numeric.student_t_two_sided(0.0, 5), 1.0, abs_tol=1e-12)
