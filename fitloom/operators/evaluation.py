@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from fitloom.session import checkpointed
+
 
 def regression_metrics(df: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """One row: ``n_rows``, ``rmse`` = sqrt(SSE/n), ``r2`` = 1 - SSE/SST.
@@ -95,3 +97,85 @@ def classification_metrics(df: DataFrame, label_col: str = "label", prediction_c
         recall.alias("recall"),
         F.try_divide(F.lit(2.0) * precision * recall, precision + recall).alias("f1"),
     )
+
+
+# Per-group score boundaries are broadcast while groups x ranges stays within this.
+MAX_BROADCAST_BOUNDS = 4_000_000
+# Copies of the boundary table when it is joined by shuffle instead.
+BOUND_SALTS = 64
+
+
+def area_under_roc_by_group(
+    df: DataFrame,
+    group_col: str,
+    score_col: str = "probability",
+    label_col: str = "label",
+    positive: float = 1.0,
+    ranges: int = 256,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """``group, n_rows, n_positive, auc``: exact area under the ROC curve per group.
+
+    AUC is the probability that a positive row outscores a negative one,
+    ties counting one half: sum over positives of (negatives scored lower
+    + half the negatives scored equal), over n_positive * n_negative. It is
+    null when a group lacks either class. Rows with a null score or label
+    are left out.
+
+    The count of lower-scored negatives is a prefix sum in score order
+    within a group. So that a group holding a large share of rows does not
+    land in one task, rows are first collapsed to one per distinct
+    (group, score) with class counts; each group is then cut into
+    ``ranges`` score ranges at approximate quantiles of its distinct scores,
+    prefix sums run within each (group, range), and the per-range negative
+    totals (at most groups x ranges rows) supply each range's offset. The
+    quantiles only balance the ranges; the result is exact.
+    """
+    spark = df.sparkSession
+    y = F.col(label_col).cast("double")
+    points = df.filter(F.col(score_col).isNotNull() & y.isNotNull()).select(
+        F.col(group_col).alias("_g"),
+        F.col(score_col).cast("double").alias("_s"),
+        (y == F.lit(positive)).alias("_pos"),
+    )
+    by_score = points.groupBy("_g", "_s").agg(
+        F.count_if(F.col("_pos")).alias("_p"), F.count_if(~F.col("_pos")).alias("_n")
+    )
+    # Read twice (boundaries, then ranges): materialise it once.
+    by_score = checkpointed(spark, by_score)
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = by_score.groupBy("_g").agg(
+        F.percentile_approx("_s", cuts, accuracy).alias("_bounds") if cuts else F.array().cast("array<double>").alias("_bounds")
+    )
+    n_groups = bounds.count()
+    bounds = bounds.withColumnRenamed("_g", "_bg")
+    same_group = by_score["_g"].eqNullSafe(bounds["_bg"])
+    if n_groups * max(len(cuts), 1) <= MAX_BROADCAST_BOUNDS:
+        ranged = by_score.join(F.broadcast(bounds), same_group)
+    else:
+        salted = by_score.withColumn("_salt", F.pmod(F.xxhash64("_s"), F.lit(BOUND_SALTS)))
+        copies = bounds.withColumn("_bsalt", F.explode(F.sequence(F.lit(0), F.lit(BOUND_SALTS - 1))))
+        same_group = salted["_g"].eqNullSafe(copies["_bg"]) & (salted["_salt"] == copies["_bsalt"])
+        ranged = salted.join(copies, same_group).drop("_salt", "_bsalt")
+    ranged = ranged.drop("_bg")
+    ranged = ranged.withColumn("_r", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))).drop("_bounds")
+    within = Window.partitionBy("_g", "_r").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("_n").over(within), F.lit(0))
+    per_range = (
+        ranged.withColumn("_hits", F.col("_p") * (lower + F.lit(0.5) * F.col("_n")))
+        .groupBy("_g", "_r")
+        .agg(F.sum("_hits").alias("_hits"), F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
+    )
+    before = Window.partitionBy("_g").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    per_group = (
+        per_range.withColumn("_hits", F.col("_hits") + F.col("_p") * offset)
+        .groupBy("_g")
+        .agg(F.sum("_hits").alias("_hits"), F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
+    )
+    return per_group.select(
+        F.col("_g").alias(group_col),
+        (F.col("_p") + F.col("_n")).alias("n_rows"),
+        F.col("_p").alias("n_positive"),
+        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_hits") / (F.col("_p") * F.col("_n"))).alias("auc"),
+    )

@@ -25,7 +25,7 @@ from fitloom.operators.classification import (
     predicted_class,
     probability_from_scored,
 )
-from fitloom.operators.evaluation import classification_metrics, confusion_matrix
+from fitloom.operators.evaluation import area_under_roc_by_group, classification_metrics, confusion_matrix
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.prepare import preview_by_key
 from fitloom.session import checkpointed, read_table, run_dir
@@ -86,7 +86,7 @@ def click_workflow(visits: DataFrame, key: str = "visit_id") -> ClickRun:
     finally:
         train.unpersist()
     scored = model.transform(test)
-    scored = scored.select(key, "label", probability_from_scored(scored).alias("probability"))
+    scored = scored.select(key, "country", "label", probability_from_scored(scored).alias("probability"))
     scored = scored.withColumn("prediction", predicted_class(F.col("probability")))
     return ClickRun(model, scored, visits.limit(1))
 
@@ -101,6 +101,20 @@ def ad_click_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return classification_metrics(click_workflow(read_table(spark, root, "ad_visits")).scored)
 
 
+def ad_click_roc_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Area under the ROC curve of the click model per country, on test visits.
+
+    The pooled click model of ``ad_click_confusion`` scores its keyed test
+    visits; countries are grouped on trimmed, lower-case names. Comparing
+    AUC across countries shows where the one model ranks visits well and
+    where a market would need its own model.
+    """
+    scored = click_workflow(read_table(spark, root, "ad_visits")).scored
+    scored = scored.withColumn("country", F.lower(trim_white_space(F.col("country"))))
+    roc = area_under_roc_by_group(scored, "country", "probability", "label")
+    return roc.select("country", F.col("n_rows").alias("n_visits"), F.col("n_positive").alias("n_clicks"), "auc")
+
+
 def ad_click_scores(spark: SparkSession, root: str) -> DataFrame:
     run = click_workflow(read_table(spark, root, "ad_visits"))
     return run.scored.select("visit_id", "label", "probability", "prediction")

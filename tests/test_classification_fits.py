@@ -200,3 +200,25 @@ def test_holdout_metrics_follow_confusion(spark, root):
     assert math.isclose(m["precision"], tp / (tp + fp))
     assert math.isclose(m["recall"], tp / (tp + fn))
     assert math.isclose(m["f1"], 2 * tp / (2 * tp + fp + fn))
+
+
+def test_click_auc_by_country_matches_ranks(spark, root):
+    import pandas as pd
+
+    scored = visits.click_workflow(spark.read.parquet(f"{root}/ad_visits.parquet")).scored
+    frame = pd.DataFrame(scored.select("country", "label", "probability").collect(), columns=["country", "label", "probability"])
+    frame["country"] = frame["country"].str.strip().str.lower()
+    got = {r["country"]: r for r in visits.ad_click_roc_by_country(spark, root).collect()}
+    assert set(got) == set(frame["country"])
+    for country, part in frame.groupby("country"):
+        r = got[country]
+        n_pos = int((part["label"] == 1.0).sum())
+        n_neg = len(part) - n_pos
+        assert (r["n_visits"], r["n_clicks"]) == (len(part), n_pos)
+        if n_pos == 0 or n_neg == 0:
+            assert r["auc"] is None
+            continue
+        # Mann-Whitney: rank sum of positives with average ranks for ties.
+        ranks = part["probability"].rank(method="average")
+        want = (ranks[part["label"] == 1.0].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+        assert math.isclose(r["auc"], want, rel_tol=1e-9), country

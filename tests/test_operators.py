@@ -113,3 +113,42 @@ def test_assembler_rejects_missing(spark, bad):
     with pytest.raises(Exception):
         assemble(df, ["x"]).collect()
     assert F is not None
+
+
+def _pairwise_auc(rows):
+    """AUC by comparing every positive with every negative (ties count half)."""
+    pos = [s for s, y in rows if y == 1.0]
+    neg = [s for s, y in rows if y == 0.0]
+    if not pos or not neg:
+        return None
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_auc_by_group_matches_pairwise(spark, monkeypatch, salted):
+    import random
+
+    from fitloom.operators import evaluation
+
+    if salted:
+        monkeypatch.setattr(evaluation, "MAX_BROADCAST_BOUNDS", 0)
+    # Made-up scores: a hot group with many tied scores, a small group, a group
+    # with positives only, and rows with a null score or label.
+    rnd = random.Random(7)
+    rows = [("hot", round(rnd.random(), 2), float(rnd.random() < 0.4)) for _ in range(3000)]
+    rows += [("small", s, y) for s, y in [(0.1, 0.0), (0.4, 1.0), (0.35, 0.0), (0.8, 1.0), (0.4, 0.0)]]
+    rows += [("only_pos", 0.3, 1.0), ("only_pos", 0.6, 1.0)]
+    rows += [("hot", None, 1.0), ("small", 0.5, None), (None, 0.2, 0.0), (None, 0.7, 1.0)]
+    df = spark.createDataFrame(rows, "g string, probability double, label double").repartition(6)
+    got = {r["g"]: r for r in evaluation.area_under_roc_by_group(df, "g", ranges=8, accuracy=1000).collect()}
+    assert set(got) == {"hot", "small", "only_pos", None}
+    for g in got:
+        kept = [(s, y) for gg, s, y in rows if gg == g and s is not None and y is not None]
+        want = _pairwise_auc(kept)
+        assert got[g]["n_rows"] == len(kept)
+        assert got[g]["n_positive"] == sum(1 for _, y in kept if y == 1.0)
+        if want is None:
+            assert got[g]["auc"] is None
+        else:
+            assert math.isclose(got[g]["auc"], want, rel_tol=1e-12)
