@@ -28,7 +28,6 @@ from fitloom.functions.timeparse import parse_strict_timestamp
 from fitloom.sources.visits import clean_projection, quarantine_projection, validate_visits
 
 DEDUP_DELAY = "1 hour"
-LATE_DELAY = "80 hours"
 
 
 def visit_stream(
@@ -117,22 +116,25 @@ def hourly_counts_stream(
     schema: StructType,
     output: str,
     checkpoint: str,
-    late_delay: str = LATE_DELAY,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Hourly visit and click counts by visit time, updated for late visits.
 
-    Visits with an invalid time are not counted. The watermark on visit time
-    trails by ``late_delay``, so a visit arriving that much later than its
-    visit time still updates its window. Each micro-batch writes the windows
-    it changed, with their full counts, to ``output/batch_id=N``; the latest
-    row per window is the current count (``latest_per_key``).
+    Visits with an invalid time are not counted. Copies are dropped by the
+    same short watermark on arrival time as the other streams, so the
+    de-duplication state holds about an hour of visit ids, not the whole
+    span a visit can be late by. The counts are grouped on the hour of the
+    visit time with no watermark of their own: their state is one row per
+    hour, and a visit however late still updates its hour. Each micro-batch
+    writes the hours it changed, with their full counts, to
+    ``output/batch_id=N``; the latest row per hour is the current count
+    (``latest_per_key``).
     """
     visits = visit_stream(spark, source, schema, max_files_per_trigger).withColumn(
         "visit_time", parse_strict_timestamp("visited_at")
     ).filter(F.col("visit_time").isNotNull())
-    deduped = _dedup(visits, "visit_time", late_delay)
+    deduped = _dedup(visits, "logged_at", DEDUP_DELAY)
     t = F.col("visit_time")
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     changes = deduped.groupBy(hour_start.alias("window_start")).agg(
