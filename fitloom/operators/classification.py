@@ -191,6 +191,8 @@ def fit_logistic_by_group(
 
 
 MAX_LITERAL_GROUPS = 1_000
+# Copies of the coefficient table in the salted join used beyond broadcast size.
+GROUP_SALTS = 32
 
 
 def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> tuple[DataFrame, Column]:
@@ -204,8 +206,15 @@ def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> tup
         return rows, F.col("_b")
     schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
     coefs = spark.createDataFrame([(g, [float(v) for v in b]) for g, b in beta.items()], schema)
-    side = F.broadcast(coefs) if len(beta) <= MAX_BROADCAST_GROUPS else coefs
-    return data.join(side, "_g"), F.col("_b")
+    if len(beta) <= MAX_BROADCAST_GROUPS:
+        return data.join(F.broadcast(coefs), "_g"), F.col("_b")
+    # Salted shuffle join: a group's rows spread over GROUP_SALTS tasks, each
+    # meeting its own copy of the group's coefficients.
+    salt_of_row = F.pmod(F.xxhash64(*[c for c in data.columns if c != "_g"]), F.lit(GROUP_SALTS))
+    salted = data.withColumn("_salt", salt_of_row)
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(GROUP_SALTS - 1).cast("bigint"))
+    copies = coefs.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, ["_g", "_salt"]).drop("_salt"), F.col("_b")
 
 
 def _newton_by_group(spark, data: DataFrame, sizes: dict, d: int, max_iter: int, tol: float) -> dict:

@@ -19,8 +19,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from fitloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, UNSIGNED_PATTERN
 
-# Broadcast the per-file header table only while it has at most this many files.
-MAX_BROADCAST_HEADERS = 200_000
+# Broadcast the per-file header table only while it has at most this many files
+# (a header holds a few dozen names, so this keeps the broadcast to megabytes).
+MAX_BROADCAST_HEADERS = 20_000
+# Beyond that, copies of each header for a salted shuffle join.
+HEADER_SALTS = 32
 
 
 @dataclass
@@ -79,9 +82,18 @@ def parse_spend_files(
 
 
 def _header_join(data: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each data line with its file's header (null when the file has none).
+
+    Few files: broadcast the headers. Many files: a shuffle join on the file
+    name salted by line number, with one header copy per salt, so the lines
+    of a very large file spread over ``HEADER_SALTS`` tasks instead of one.
+    """
     n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= MAX_BROADCAST_HEADERS else headers
-    return data.join(side, "file_name", "left")
+    if n_files <= MAX_BROADCAST_HEADERS:
+        return data.join(F.broadcast(headers), "file_name", "left")
+    salted = data.withColumn("_salt", F.pmod(F.xxhash64("line_no"), F.lit(HEADER_SALTS)))
+    copies = headers.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HEADER_SALTS - 1).cast("bigint"))))
+    return salted.join(copies, ["file_name", "_salt"], "left").drop("_salt")
 
 
 def parse_scan_files(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -169,7 +170,14 @@ def test_assembled_vector_order(spark, root):
         assert r["features"] == expected
 
 
-def test_grouped_fit_skips_small_groups(spark):
+@pytest.mark.parametrize("lookup", ["literal", "broadcast", "salted"])
+def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
+    from fitloom.operators import classification
+
+    if lookup != "literal":
+        monkeypatch.setattr(classification, "MAX_LITERAL_GROUPS", 0)
+    if lookup == "salted":
+        monkeypatch.setattr(classification, "MAX_BROADCAST_GROUPS", 0)
     # Made-up rows: group g1 has enough rows, g2 does not.
     rng = np.random.default_rng(7)
     rows = []

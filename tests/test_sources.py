@@ -13,6 +13,7 @@ from fitloom.functions.arrays import dense_from_sparse
 from fitloom.functions.keyed import keyed_split, unit_hash
 from fitloom.functions.timeparse import hour_of_day, parse_strict_timestamp
 from fitloom.plans import scans, sparse, wholesale
+from fitloom.sources import csv_lines
 from fitloom.sources.csv_lines import parse_scan_files, parse_spend_files, read_csv_files
 from fitloom.sources.libsvm import parse_libsvm_lines, read_libsvm_files
 
@@ -221,7 +222,10 @@ def scan_plain_python(text, n):
     return [int(fields[0])] + [float(f) for f in fields[1:]]
 
 
-def test_scan_files_match_plain_python(spark, root):
+@pytest.mark.parametrize("salted", [False, True])
+def test_scan_files_match_plain_python(spark, root, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr(csv_lines, "MAX_BROADCAST_HEADERS", 0)
     lines = spark.read.parquet(f"{root}/csv_lines.parquet")
     parsed = parse_scan_files(lines, scans.SCAN_COLUMNS)
     got = {(r["file_name"], r["line_no"]): r for r in parsed.rows.collect()}
