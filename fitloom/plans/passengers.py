@@ -17,7 +17,7 @@ from fitloom.operators.classification import (
     predicted_class,
     probability_from_scored,
 )
-from fitloom.operators.evaluation import classification_metrics, confusion_matrix
+from fitloom.operators.evaluation import area_under_roc_by_group, classification_metrics, confusion_matrix
 from fitloom.operators.features import assembler, category_dictionary, indexer, one_hot
 from fitloom.operators.prepare import drop_missing
 from fitloom.session import read_table
@@ -88,7 +88,7 @@ def survival_workflow(
         train.unpersist()
     scored = model.transform(test)
     probability = probability_from_scored(scored)
-    scored = scored.select(key, "label", probability.alias("probability")).withColumn(
+    scored = scored.select(key, "pclass", "label", probability.alias("probability")).withColumn(
         "prediction", predicted_class(F.col("probability"))
     )
     return SurvivalRun(model, scored, train, test, list(passengers.columns), passengers.orderBy(key).limit(preview_rows))
@@ -98,6 +98,20 @@ def _survival_run(spark: SparkSession, root: str) -> SurvivalRun:
     return survival_workflow(read_table(spark, root, "voyage_passengers"))
 
 
+def passenger_survival_auc_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Area under the ROC curve of the survival model per travel class.
+
+    The model of ``passenger_survival_confusion`` scores its keyed test
+    passengers; AUC within each class shows how well the model ranks
+    survivors once the class itself (a strong feature) is held fixed.
+    """
+    scored = _survival_run(spark, root).scored
+    roc = area_under_roc_by_group(scored, "pclass", "probability", "label")
+    return roc.select(
+        "pclass", F.col("n_rows").alias("n_passengers"), F.col("n_positive").alias("n_survived"), "auc"
+    )
+
+
 def passenger_complete_rows(spark: SparkSession, root: str) -> DataFrame:
     return complete_passengers(read_table(spark, root, "voyage_passengers"))
 

@@ -75,6 +75,27 @@ def scan_scaled_pca(spark: SparkSession, root: str) -> DataFrame:
     return _scan_pca(spark, root).projections
 
 
+def scan_pca_scree(spark: SparkSession, root: str) -> DataFrame:
+    """Variance explained by every principal axis of the scaled measurements.
+
+    One row per component 1 to 30: eigenvalue of the correlation matrix, its
+    share of the total and the cumulative share, to choose how many axes to
+    keep. One pass aggregates the 30 x 30 covariance; the decomposition runs
+    on that matrix alone.
+    """
+    scans = read_table(spark, root, "tumour_scans").select(*SCAN_COLUMNS)
+    vectors = assemble(scans, SCAN_COLUMNS, "raw")
+    scaled = fit_standard_scaler(vectors, "raw", "scaled_vec").transform(vectors).select("scaled_vec")
+    axes = fit_principal_axes(scaled, "scaled_vec", len(SCAN_COLUMNS))
+    rows, total = [], 0.0
+    for j, (value, share) in enumerate(zip(axes.eigenvalues, axes.shares)):
+        total += share
+        rows.append((j + 1, float(value), float(share), float(total)))
+    return spark.createDataFrame(
+        rows, "component int, eigenvalue double, variance_share double, cumulative_share double"
+    )
+
+
 def loadings_table(axes: PrincipalAxes, names, name_col: str) -> DataFrame:
     spark = SparkSession.getActiveSession()
     rows = [

@@ -230,3 +230,20 @@ def test_click_auc_by_country_matches_ranks(spark, root):
         ranks = part["probability"].rank(method="average")
         want = (ranks[part["label"] == 1.0].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
         assert math.isclose(r["auc"], want, rel_tol=1e-9), country
+
+
+def test_survival_auc_by_class_matches_ranks(spark, root):
+    import pandas as pd
+
+    scored = passengers.survival_workflow(spark.read.parquet(f"{root}/voyage_passengers.parquet")).scored
+    frame = pd.DataFrame(scored.select("pclass", "label", "probability").collect(), columns=["pclass", "label", "probability"])
+    got = {r["pclass"]: r for r in passengers.passenger_survival_auc_by_class(spark, root).collect()}
+    assert set(got) == set(frame["pclass"])
+    for pclass, part in frame.groupby("pclass"):
+        n_pos = int((part["label"] == 1.0).sum())
+        n_neg = len(part) - n_pos
+        r = got[pclass]
+        assert (r["n_passengers"], r["n_survived"]) == (len(part), n_pos)
+        ranks = part["probability"].rank(method="average")
+        want = (ranks[part["label"] == 1.0].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+        assert math.isclose(r["auc"], want, rel_tol=1e-9), pclass
