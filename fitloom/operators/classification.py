@@ -152,42 +152,49 @@ def fit_logistic_by_group(
     """One unpenalised logistic model per group with at least ``min_rows`` rows.
 
     Returns ``group, term, value, n_rows`` (terms: the features, then
-    ``intercept``). Each Newton iteration is one pass over the persisted
-    rows: per-group sums of w*x*x' and x*(y - p) come from one grouped
-    aggregation (combined map-side, so a group holding a large share of rows
-    is spread over every task), and the small d x d systems are solved on
-    the driver. The current coefficients reach the rows as a literal map
-    while there are at most ``MAX_LITERAL_GROUPS`` groups, else through a
-    broadcast join (up to ``MAX_BROADCAST_GROUPS``), else a shuffle join.
+    ``intercept``). Rows with a null group belong to no model. Each Newton
+    iteration is one pass over the persisted rows: per-group sums of
+    w*x*x' and x*(y - p) come from one grouped aggregation (combined
+    map-side, so a group holding a large share of rows is spread over every
+    task). The current coefficients reach the rows as a literal map while
+    there are at most ``MAX_LITERAL_GROUPS`` groups, else through a
+    broadcast join (up to ``MAX_BROADCAST_GROUPS``), else a salted shuffle
+    join.
+
+    Up to ``MAX_DRIVER_GROUPS`` groups, the small d x d systems are solved
+    on the driver. Beyond that the coefficient table stays distributed: the
+    per-group sums are joined to it (one row per group on each side) and
+    solved in batches inside tasks, the new table is checkpointed each
+    iteration, and only the largest step reaches the driver.
     """
     spark = SparkSession.getActiveSession()
     d = len(feature_cols) + 1
     xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in feature_cols]
-    data = df.select(
-        F.col(group_col).cast("string").alias("_g"),
-        F.col(label_col).cast("double").alias("_y"),
-        *[x.alias(f"_x{i}") for i, x in enumerate(xs)],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    out_schema = f"{group_col} string, term string, value double, n_rows bigint"
+    data = (
+        df.filter(F.col(group_col).isNotNull())
+        .select(
+            F.col(group_col).cast("string").alias("_g"),
+            F.col(label_col).cast("double").alias("_y"),
+            *[x.alias(f"_x{i}") for i, x in enumerate(xs)],
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    terms = list(feature_cols) + ["intercept"]
     try:
         sized = data.groupBy("_g").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_rows)
         size_rows = sized.limit(MAX_DRIVER_GROUPS + 1).collect()
-        if not size_rows:
-            return spark.createDataFrame([], out_schema)
         if len(size_rows) > MAX_DRIVER_GROUPS:
-            raise ValueError(
-                f"{len(size_rows)} groups exceed {MAX_DRIVER_GROUPS}; raise min_rows or group more coarsely"
-            )
+            coefs = _newton_by_group_distributed(spark, data, sized, d, max_iter, tol)
+            return _coefficient_rows(coefs, group_col, terms)
         sizes = {r["_g"]: int(r["n"]) for r in size_rows}
-        beta = _newton_by_group(spark, data, sizes, d, max_iter, tol)
+        beta = _newton_by_group(spark, data, sizes, d, max_iter, tol) if sizes else {}
     finally:
         data.unpersist()
-    terms = list(feature_cols) + ["intercept"]
     out = []
     for g, b in beta.items():
         values = list(b[1:]) + [b[0]]
         out += [(g, t, float(v), sizes[g]) for t, v in zip(terms, values)]
-    return spark.createDataFrame(out, out_schema)
+    return spark.createDataFrame(out, f"{group_col} string, term string, value double, n_rows bigint")
 
 
 MAX_LITERAL_GROUPS = 1_000
@@ -195,52 +202,139 @@ MAX_LITERAL_GROUPS = 1_000
 GROUP_SALTS = 32
 
 
-def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> tuple[DataFrame, Column]:
+def _join_coefficients(data: DataFrame, coefs: DataFrame, n_groups: int) -> DataFrame:
+    """Rows of the fitted groups with their coefficient array ``_b``.
+
+    ``coefs`` holds one row per group (``_g``, ``_b``). Broadcast while the
+    group count is within ``MAX_BROADCAST_GROUPS``; beyond it, a salted
+    shuffle join spreads each group's rows over ``GROUP_SALTS`` tasks, each
+    meeting its own copy of the group's coefficients.
+    """
+    coefs = coefs.select("_g", "_b")
+    if n_groups <= MAX_BROADCAST_GROUPS:
+        return data.join(F.broadcast(coefs), "_g")
+    salt_of_row = F.pmod(F.xxhash64(*[c for c in data.columns if c != "_g"]), F.lit(GROUP_SALTS))
+    salted = data.withColumn("_salt", salt_of_row)
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(GROUP_SALTS - 1).cast("bigint"))
+    copies = coefs.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, ["_g", "_salt"]).drop("_salt")
+
+
+def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> DataFrame:
     """Rows of the fitted groups with a column ``_b`` of their coefficients."""
     if len(beta) <= MAX_LITERAL_GROUPS:
         pairs = []
         for g, b in beta.items():
             pairs += [F.lit(g), F.array(*[F.lit(float(v)) for v in b])]
         lookup = F.create_map(*pairs)
-        rows = data.withColumn("_b", lookup[F.col("_g")]).filter(F.col("_b").isNotNull())
-        return rows, F.col("_b")
+        return data.withColumn("_b", lookup[F.col("_g")]).filter(F.col("_b").isNotNull())
     schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
     coefs = spark.createDataFrame([(g, [float(v) for v in b]) for g, b in beta.items()], schema)
-    if len(beta) <= MAX_BROADCAST_GROUPS:
-        return data.join(F.broadcast(coefs), "_g"), F.col("_b")
-    # Salted shuffle join: a group's rows spread over GROUP_SALTS tasks, each
-    # meeting its own copy of the group's coefficients.
-    salt_of_row = F.pmod(F.xxhash64(*[c for c in data.columns if c != "_g"]), F.lit(GROUP_SALTS))
-    salted = data.withColumn("_salt", salt_of_row)
-    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(GROUP_SALTS - 1).cast("bigint"))
-    copies = coefs.withColumn("_salt", F.explode(salts))
-    return salted.join(copies, ["_g", "_salt"]).drop("_salt"), F.col("_b")
+    return _join_coefficients(data, coefs, len(beta))
+
+
+def _hessian_pairs(d: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(d) for j in range(i, d)]
+
+
+def _newton_sums(rows: DataFrame, d: int) -> DataFrame:
+    """Per group: gradient sums ``g{i}`` and Hessian sums ``h{i}_{j}`` at ``_b``."""
+    b = F.col("_b")
+    eta = F.col("_x0") * b[0]
+    for i in range(1, d):
+        eta = eta + F.col(f"_x{i}") * b[i]
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    staged = rows.select("_g", "_y", *[f"_x{i}" for i in range(d)], p.alias("_p"))
+    staged = staged.withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
+    aggs = [F.sum(F.col(f"_x{i}") * (F.col("_y") - F.col("_p"))).alias(f"g{i}") for i in range(d)]
+    aggs += [F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}") for i, j in _hessian_pairs(d)]
+    return staged.groupBy("_g").agg(*aggs)
+
+
+def _newton_steps(grad: np.ndarray, hess: np.ndarray) -> np.ndarray:
+    """Newton steps for stacked systems: grad (m, d), hess (m, d, d).
+
+    Each system is solved after symmetric diagonal scaling, which keeps
+    features of very different magnitude well conditioned.
+    """
+    diag = np.diagonal(hess, axis1=1, axis2=2)
+    scale = 1.0 / np.sqrt(np.maximum(diag, 1e-300))
+    scaled = hess * scale[:, :, None] * scale[:, None, :]
+    return scale * np.linalg.solve(scaled, (grad * scale)[:, :, None])[:, :, 0]
+
+
+def _relative_steps(step: np.ndarray, new: np.ndarray) -> np.ndarray:
+    return np.max(np.abs(step) / np.maximum(np.abs(new), 1.0), axis=1)
+
+
+def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
+    """(grad, hess) arrays from rows or a frame holding g{i} and h{i}_{j}."""
+    m = len(records)
+    grad = np.column_stack([np.asarray(records[f"g{i}"], dtype=float) for i in range(d)]) if m else np.zeros((0, d))
+    hess = np.zeros((m, d, d))
+    for i, j in _hessian_pairs(d):
+        hess[:, i, j] = hess[:, j, i] = np.asarray(records[f"h{i}_{j}"], dtype=float)
+    return grad, hess
 
 
 def _newton_by_group(spark, data: DataFrame, sizes: dict, d: int, max_iter: int, tol: float) -> dict:
     beta = {g: np.zeros(d) for g in sizes}
-    pairs = [(i, j) for i in range(d) for j in range(i, d)]
     for _ in range(max_iter):
-        rows, b = _coefficient_lookup(spark, data, beta)
-        eta = F.col("_x0") * b[0]
-        for i in range(1, d):
-            eta = eta + F.col(f"_x{i}") * b[i]
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        staged = rows.select("_g", "_y", *[f"_x{i}" for i in range(d)], p.alias("_p"))
-        staged = staged.withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
-        aggs = [F.sum(F.col(f"_x{i}") * (F.col("_y") - F.col("_p"))).alias(f"g{i}") for i in range(d)]
-        aggs += [F.sum(F.col("_w") * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}") for i, j in pairs]
-        worst = 0.0
-        for r in staged.groupBy("_g").agg(*aggs).collect():
-            grad = np.array([r[f"g{i}"] for i in range(d)])
-            hess = np.zeros((d, d))
-            for i, j in pairs:
-                hess[i, j] = hess[j, i] = r[f"h{i}_{j}"]
-            scale = 1.0 / np.sqrt(np.maximum(np.diag(hess), 1e-300))
-            step = scale * np.linalg.solve(hess * np.outer(scale, scale), grad * scale)
-            old = beta[r["_g"]]
-            beta[r["_g"]] = old + step
-            worst = max(worst, float(np.max(np.abs(step) / np.maximum(np.abs(old + step), 1.0))))
-        if worst < tol:
+        sums = _newton_sums(_coefficient_lookup(spark, data, beta), d).collect()
+        groups = [r["_g"] for r in sums]
+        columns = {c: [r[c] for r in sums] for c in sums[0].asDict()} if sums else {}
+        grad, hess = _stacked(columns, d) if sums else (np.zeros((0, d)), np.zeros((0, d, d)))
+        step = _newton_steps(grad, hess) if sums else np.zeros((0, d))
+        old = np.array([beta[g] for g in groups]).reshape(-1, d)
+        new = old + step
+        for g, b in zip(groups, new):
+            beta[g] = b
+        if not sums or float(np.max(_relative_steps(step, new))) < tol:
             break
     return beta
+
+
+def _newton_by_group_distributed(
+    spark: SparkSession, data: DataFrame, sized: DataFrame, d: int, max_iter: int, tol: float
+) -> DataFrame:
+    """Grouped Newton iteration with the coefficient table kept distributed.
+
+    Returns ``_g, n, _b`` (intercept first in ``_b``).
+    """
+    from fitloom.session import checkpointed
+
+    coefs = checkpointed(spark, sized.select("_g", "n", F.array_repeat(F.lit(0.0), d).alias("_b")))
+    n_groups = coefs.count()
+    schema = "_g string, n bigint, _b array<double>, _step double"
+
+    def solve(batches):
+        import pandas as pd
+
+        for frame in batches:
+            grad, hess = _stacked(frame, d)
+            step = _newton_steps(grad, hess)
+            new = np.stack([np.asarray(b, dtype=float) for b in frame["_b"]]).reshape(-1, d) + step
+            yield pd.DataFrame(
+                {"_g": frame["_g"], "n": frame["n"], "_b": [row.tolist() for row in new], "_step": _relative_steps(step, new)}
+            )
+
+    for _ in range(max_iter):
+        sums = _newton_sums(_join_coefficients(data, coefs, n_groups), d)
+        stepped = checkpointed(spark, sums.join(coefs, "_g").mapInPandas(solve, schema))
+        worst = stepped.agg(F.max("_step")).first()[0]
+        coefs = stepped.drop("_step")
+        if worst is None or worst < tol:
+            break
+    return coefs
+
+
+def _coefficient_rows(coefs: DataFrame, group_col: str, terms: Sequence[str]) -> DataFrame:
+    """``group, term, value, n_rows`` from ``_g, n, _b`` (intercept listed last)."""
+    d = len(terms)
+    values = F.concat(F.slice("_b", 2, d - 1), F.slice("_b", 1, 1))
+    names = F.array(*[F.lit(t) for t in terms])
+    return coefs.select(
+        F.col("_g").alias(group_col),
+        F.col("n").alias("n_rows"),
+        F.inline(F.arrays_zip(names.alias("term"), values.alias("value"))),
+    ).select(group_col, "term", "value", "n_rows")

@@ -37,7 +37,12 @@ def test_click_coefficients_match_newton(spark, root):
     assert got["n_rows"] == len(y)
 
 
-def test_models_by_country_match_newton(spark, root):
+@pytest.mark.parametrize("solve_on", ["driver", "executors"])
+def test_models_by_country_match_newton(spark, root, monkeypatch, solve_on):
+    if solve_on == "executors":
+        from fitloom.operators import classification
+
+        monkeypatch.setattr(classification, "MAX_DRIVER_GROUPS", 0)
     data, x, y = _click_matrix(spark, root)
     country = np.array([r["country"].strip().lower() for r in data])
     got = {}
@@ -170,14 +175,16 @@ def test_assembled_vector_order(spark, root):
         assert r["features"] == expected
 
 
-@pytest.mark.parametrize("lookup", ["literal", "broadcast", "salted"])
+@pytest.mark.parametrize("lookup", ["literal", "broadcast", "salted", "distributed", "distributed_salted"])
 def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
     from fitloom.operators import classification
 
     if lookup != "literal":
         monkeypatch.setattr(classification, "MAX_LITERAL_GROUPS", 0)
-    if lookup == "salted":
+    if lookup.endswith("salted"):
         monkeypatch.setattr(classification, "MAX_BROADCAST_GROUPS", 0)
+    if lookup.startswith("distributed"):
+        monkeypatch.setattr(classification, "MAX_DRIVER_GROUPS", 0)
     # Made-up rows: group g1 has enough rows, g2 does not.
     rng = np.random.default_rng(7)
     rows = []
@@ -185,7 +192,8 @@ def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
         x = rng.normal(size=n)
         y = (rng.random(n) < 1 / (1 + np.exp(-(0.5 + 1.5 * x)))).astype(float)
         rows += [(g, float(a), float(b)) for a, b in zip(x, y)]
-    df = spark.createDataFrame(rows, "g string, x double, y double")
+    # Rows without a group belong to no model, however many there are.
+    df = spark.createDataFrame(rows + [(None, 0.1 * i, float(i % 2)) for i in range(60)], "g string, x double, y double")
     from fitloom.operators.classification import fit_logistic_by_group
 
     out = fit_logistic_by_group(df, "g", ["x"], "y", min_rows=50).collect()
