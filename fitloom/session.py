@@ -63,11 +63,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Later passes read the checkpoint instead of recomputing the plan, and a
-    lost executor costs a re-read rather than a recomputation.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint`` but in one pass (a
+    reliable RDD checkpoint computes its input a second time to write it)
+    and as a columnar table: later passes read only the columns they use,
+    filters reach the file scan, and scan tasks split by
+    ``spark.sql.files.maxPartitionBytes``. A lost executor costs a re-read,
+    not a recomputation.
     """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, "checkpoints")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
