@@ -95,25 +95,9 @@ def spend_feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     return correlations_with(members, SPEND_FEATURES, SPEND_LABEL)
 
 
-SPEND_FEATURE_CORRELATIONS_SQL = """
-SELECT f.feature,
-       CASE f.feature
-         WHEN 'avg_session_length' THEN corr(avg_session_length, yearly_amount_spent)
-         WHEN 'time_on_app' THEN corr(time_on_app, yearly_amount_spent)
-         WHEN 'time_on_website' THEN corr(time_on_website, yearly_amount_spent)
-         ELSE corr(length_of_membership, yearly_amount_spent) END AS corr,
-       CASE f.feature
-         WHEN 'avg_session_length' THEN avg(avg_session_length)
-         WHEN 'time_on_app' THEN avg(time_on_app)
-         WHEN 'time_on_website' THEN avg(time_on_website)
-         ELSE avg(length_of_membership) END AS mean,
-       CASE f.feature
-         WHEN 'avg_session_length' THEN stddev_samp(avg_session_length)
-         WHEN 'time_on_app' THEN stddev_samp(time_on_app)
-         WHEN 'time_on_website' THEN stddev_samp(time_on_website)
-         ELSE stddev_samp(length_of_membership) END AS stddev
-FROM shop_members,
-     (VALUES ('avg_session_length'), ('time_on_app'), ('time_on_website'),
-             ('length_of_membership')) AS f(feature)
-GROUP BY f.feature
-"""
+SPEND_FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature, corr({c}, yearly_amount_spent) AS corr,
+       avg({c}) AS mean, stddev_samp({c}) AS stddev
+FROM shop_members"""
+    for c in SPEND_FEATURES
+)

@@ -132,7 +132,8 @@ def csv_ingest_scan_files(spark: SparkSession, root: str, output: str | None = N
 
 SCAN_STANDARD_SCALE_SQL = "\nUNION ALL\n".join(
     f"""SELECT scan_id, '{c}' AS feature,
-       CASE WHEN s = 0 THEN 0.0 ELSE {c} / s END AS value
-FROM tumour_scans, (SELECT stddev_samp({c}) AS s FROM tumour_scans)"""
+       CASE WHEN (SELECT stddev_samp({c}) FROM tumour_scans) = 0 THEN 0.0
+            ELSE {c} / (SELECT stddev_samp({c}) FROM tumour_scans) END AS value
+FROM tumour_scans"""
     for c in SCAN_COLUMNS
 )

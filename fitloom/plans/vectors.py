@@ -42,9 +42,12 @@ def vector_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
 
 
 VECTOR_BUILD_SQL = """
-SELECT vec_id, CAST(p - 1 AS INTEGER) AS pos,
-       CASE WHEN dense IS NOT NULL THEN dense[p]
-            ELSE coalesce(vals[list_position(indices, CAST(p - 1 AS INTEGER))], 0.0) END AS value
-FROM feature_vectors, range(1, 6) AS r(p)
-WHERE (dense IS NOT NULL OR (indices IS NOT NULL AND vals IS NOT NULL)) AND p <= size
+SELECT vec_id, CAST(p AS INTEGER) AS pos,
+       CASE WHEN dense IS NOT NULL THEN dense[p + 1]
+            ELSE coalesce(vals[list_position(indices, CAST(p AS INTEGER))], 0.0) END AS value
+FROM (
+  SELECT vec_id, dense, indices, vals, unnest(range(0, size)) AS p
+  FROM feature_vectors
+  WHERE dense IS NOT NULL OR (indices IS NOT NULL AND vals IS NOT NULL)
+)
 """
