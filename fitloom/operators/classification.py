@@ -199,7 +199,9 @@ def fit_logistic_by_group(
     return spark.createDataFrame(out, f"{group_col} string, term string, value double, n_rows bigint")
 
 
-MAX_LITERAL_GROUPS = 1_000
+# A literal map is searched key by key for every row, so it carries only a
+# few groups; beyond this a broadcast hash join looks coefficients up.
+MAX_LITERAL_GROUPS = 64
 # Copies of the coefficient table in the salted join used beyond broadcast size.
 GROUP_SALTS = 32
 
@@ -271,7 +273,7 @@ def _relative_steps(step: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
     """(grad, hess) arrays from rows or a frame holding g{i} and h{i}_{j}."""
-    m = len(records)
+    m = len(records["g0"])
     grad = np.column_stack([np.asarray(records[f"g{i}"], dtype=float) for i in range(d)]) if m else np.zeros((0, d))
     hess = np.zeros((m, d, d))
     for i, j in _hessian_pairs(d):

@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from fitloom.functions.keyed import keyed_split
 from fitloom.operators.features import assemble
@@ -185,26 +184,29 @@ def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
         monkeypatch.setattr(classification, "MAX_BROADCAST_GROUPS", 0)
     if lookup.startswith("distributed"):
         monkeypatch.setattr(classification, "MAX_DRIVER_GROUPS", 0)
-    # Made-up rows: group g1 has enough rows, g2 does not.
+    # Made-up rows: groups g1, g3 and g4 have enough rows (with different
+    # coefficients and sizes), g2 does not.
     rng = np.random.default_rng(7)
+    truth = {"g1": (0.5, 1.5, 400), "g2": (0.0, 1.0, 10), "g3": (-1.0, 0.4, 900), "g4": (2.0, -2.5, 150)}
     rows = []
-    for g, n in (("g1", 400), ("g2", 10)):
+    for g, (a0, a1, n) in truth.items():
         x = rng.normal(size=n)
-        y = (rng.random(n) < 1 / (1 + np.exp(-(0.5 + 1.5 * x)))).astype(float)
+        y = (rng.random(n) < 1 / (1 + np.exp(-(a0 + a1 * x)))).astype(float)
         rows += [(g, float(a), float(b)) for a, b in zip(x, y)]
     # Rows without a group belong to no model, however many there are.
     df = spark.createDataFrame(rows + [(None, 0.1 * i, float(i % 2)) for i in range(60)], "g string, x double, y double")
     from fitloom.operators.classification import fit_logistic_by_group
 
     out = fit_logistic_by_group(df, "g", ["x"], "y", min_rows=50).collect()
-    assert {r["g"] for r in out} == {"g1"}
-    xs = np.array([r[1] for r in rows if r[0] == "g1"])[:, None]
-    ys = np.array([r[2] for r in rows if r[0] == "g1"])
-    beta, b0 = numeric.logistic_newton(xs, ys)
-    got = {r["term"]: r["value"] for r in out}
-    assert math.isclose(got["x"], beta[0], rel_tol=1e-8)
-    assert math.isclose(got["intercept"], b0, rel_tol=1e-8)
-    assert F is not None
+    assert {r["g"] for r in out} == {"g1", "g3", "g4"}
+    for g in ("g1", "g3", "g4"):
+        xs = np.array([r[1] for r in rows if r[0] == g])[:, None]
+        ys = np.array([r[2] for r in rows if r[0] == g])
+        beta, b0 = numeric.logistic_newton(xs, ys)
+        got = {r["term"]: r for r in out if r["g"] == g}
+        assert math.isclose(got["x"]["value"], beta[0], rel_tol=1e-8), g
+        assert math.isclose(got["intercept"]["value"], b0, rel_tol=1e-8), g
+        assert got["x"]["n_rows"] == len(ys)
 
 
 def test_holdout_metrics_follow_confusion(spark, root):
