@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -99,10 +100,11 @@ def classification_metrics(df: DataFrame, label_col: str = "label", prediction_c
     )
 
 
-# Per-group score boundaries are broadcast while groups x ranges stays within this.
-MAX_BROADCAST_BOUNDS = 4_000_000
-# Copies of the boundary table when it is joined by shuffle instead.
-BOUND_SALTS = 64
+# Distinct (group, score) rows per score range: bounds the rows of one
+# window partition in ``area_under_roc_by_group``.
+ROWS_PER_RANGE = 1_000_000
+# Upper bound on the number of score ranges (their cut points reach the driver).
+MAX_RANGES = 100_000
 
 
 def area_under_roc_by_group(
@@ -111,8 +113,7 @@ def area_under_roc_by_group(
     score_col: str = "probability",
     label_col: str = "label",
     positive: float = 1.0,
-    ranges: int = 256,
-    accuracy: int = 100_000,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """``group, n_rows, n_positive, auc``: exact area under the ROC curve per group.
 
@@ -123,13 +124,19 @@ def area_under_roc_by_group(
     are left out.
 
     The count of lower-scored negatives is a prefix sum in score order
-    within a group. So that a group holding a large share of rows does not
-    land in one task, rows are first collapsed to one per distinct
-    (group, score) with class counts; each group is then cut into
-    ``ranges`` score ranges at approximate quantiles of its distinct scores,
-    prefix sums run within each (group, range), and the per-range negative
-    totals (at most groups x ranges rows) supply each range's offset. The
-    quantiles only balance the ranges; the result is exact.
+    within a group. So that no group, however large, lands in one task:
+
+    * rows collapse to one per distinct (group, score) with class counts
+      (partial aggregation, so repeated scores cost nothing);
+    * the score axis is cut into ranges at approximate quantiles of all
+      those rows, as many ranges as there are ``rows_per_range`` rows, and
+      ``Bucketizer`` assigns each row its range by binary search. A range
+      holds about ``rows_per_range`` rows in total, so every (group, range)
+      part does too, whatever the groups;
+    * prefix sums run within each (group, range), and the per-range
+      negative totals supply each range's offset within its group.
+
+    The quantiles only balance the work; the result is exact.
     """
     spark = df.sparkSession
     y = F.col(label_col).cast("double")
@@ -141,24 +148,16 @@ def area_under_roc_by_group(
     by_score = points.groupBy("_g", "_s").agg(
         F.count_if(F.col("_pos")).alias("_p"), F.count_if(~F.col("_pos")).alias("_n")
     )
-    # Read twice (boundaries, then ranges): materialise it once.
+    # Read more than once (size, cut points, ranges): materialise it once.
     by_score = checkpointed(spark, by_score)
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = by_score.groupBy("_g").agg(
-        F.percentile_approx("_s", cuts, accuracy).alias("_bounds") if cuts else F.array().cast("array<double>").alias("_bounds")
-    )
-    n_groups = bounds.count()
-    bounds = bounds.withColumnRenamed("_g", "_bg")
-    same_group = by_score["_g"].eqNullSafe(bounds["_bg"])
-    if n_groups * max(len(cuts), 1) <= MAX_BROADCAST_BOUNDS:
-        ranged = by_score.join(F.broadcast(bounds), same_group)
-    else:
-        salted = by_score.withColumn("_salt", F.pmod(F.xxhash64("_s"), F.lit(BOUND_SALTS)))
-        copies = bounds.withColumn("_bsalt", F.explode(F.sequence(F.lit(0), F.lit(BOUND_SALTS - 1))))
-        same_group = salted["_g"].eqNullSafe(copies["_bg"]) & (salted["_salt"] == copies["_bsalt"])
-        ranged = salted.join(copies, same_group).drop("_salt", "_bsalt")
-    ranged = ranged.drop("_bg")
-    ranged = ranged.withColumn("_r", F.size(F.filter("_bounds", lambda b: b < F.col("_s")))).drop("_bounds")
+    n_ranges = min(MAX_RANGES, max(1, -(-by_score.count() // rows_per_range)))
+    ranged = by_score.withColumn("_r", F.lit(0.0))
+    if n_ranges > 1:
+        cuts = by_score.approxQuantile("_s", [i / n_ranges for i in range(1, n_ranges)], 0.1 / n_ranges)
+        inner = sorted({c for c in cuts if c == c and abs(c) != float("inf")})
+        if inner:
+            splits = [float("-inf")] + inner + [float("inf")]
+            ranged = Bucketizer(splits=splits, inputCol="_s", outputCol="_r", handleInvalid="keep").transform(by_score)
     within = Window.partitionBy("_g", "_r").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     lower = F.coalesce(F.sum("_n").over(within), F.lit(0))
     per_range = (

@@ -125,14 +125,12 @@ def _pairwise_auc(rows):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("salted", [False, True])
-def test_auc_by_group_matches_pairwise(spark, monkeypatch, salted):
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 40, 3])
+def test_auc_by_group_matches_pairwise(spark, rows_per_range):
     import random
 
     from fitloom.operators import evaluation
 
-    if salted:
-        monkeypatch.setattr(evaluation, "MAX_BROADCAST_BOUNDS", 0)
     # Made-up scores: a hot group with many tied scores, a small group, a group
     # with positives only, and rows with a null score or label.
     rnd = random.Random(7)
@@ -141,7 +139,7 @@ def test_auc_by_group_matches_pairwise(spark, monkeypatch, salted):
     rows += [("only_pos", 0.3, 1.0), ("only_pos", 0.6, 1.0)]
     rows += [("hot", None, 1.0), ("small", 0.5, None), (None, 0.2, 0.0), (None, 0.7, 1.0)]
     df = spark.createDataFrame(rows, "g string, probability double, label double").repartition(6)
-    got = {r["g"]: r for r in evaluation.area_under_roc_by_group(df, "g", ranges=8, accuracy=1000).collect()}
+    got = {r["g"]: r for r in evaluation.area_under_roc_by_group(df, "g", rows_per_range=rows_per_range).collect()}
     assert set(got) == {"hot", "small", "only_pos", None}
     for g in got:
         kept = [(s, y) for gg, s, y in rows if gg == g and s is not None and y is not None]

@@ -34,10 +34,10 @@ scored_rows = st.lists(
 
 
 @SETTINGS
-@given(rows=scored_rows, ranges=st.integers(1, 6))
-def test_auc_equals_pairwise_count(spark, rows, ranges):
+@given(rows=scored_rows, rows_per_range=st.integers(1, 40))
+def test_auc_equals_pairwise_count(spark, rows, rows_per_range):
     df = spark.createDataFrame(rows, "g string, probability double, label double").repartition(3)
-    got = {r["g"]: r for r in area_under_roc_by_group(df, "g", ranges=ranges, accuracy=100).collect()}
+    got = {r["g"]: r for r in area_under_roc_by_group(df, "g", rows_per_range=rows_per_range).collect()}
     groups = {g for g, s, y in rows if s is not None and y is not None}
     assert set(got) == groups
     for g in groups:
