@@ -58,7 +58,10 @@ def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Counts come from one aggregation over all columns stacked together; the
     index ranks categories by count (descending), then by value (code point
-    order), as the indexer does.
+    order), as the indexer does. Like the indexer, whose fitted dictionary
+    is held on the driver, this is meant for categorical columns: the
+    ranking of one column's categories runs in one task, so it suits up to
+    millions of categories, not free-text or key columns.
     """
     stacked = df.select(
         F.inline(
