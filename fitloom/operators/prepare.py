@@ -60,21 +60,36 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     ).select("table_name", "column_name", "data_type", "n_rows", "n_null", "n_nan")
 
 
+# Largest raw-row top-k the preview widens to before it switches to distinct keys.
+PREVIEW_HEAD_ROWS = 100_000
+
+
 def preview_by_key(df: DataFrame, key: str, n: int, rank_col: str = "preview_rank") -> DataFrame:
     """The ``n`` rows with the smallest distinct ``key``, ranked from 1.
 
-    Rows that share a key are copies, so one is kept. Instead of
-    de-duplicating the whole table, this takes an ordered top-k (a scan with
-    per-partition heaps, no shuffle) and widens k until it holds ``n``
-    distinct keys or the whole table.
+    Rows that share a key are copies, so one is kept. Usually an ordered
+    top-k over the raw rows (a scan with per-partition heaps, no shuffle),
+    widened until it holds ``n`` distinct keys or the whole table, is
+    enough. When copies are so many that the top-k would pass
+    ``PREVIEW_HEAD_ROWS`` rows, the ``n`` smallest distinct keys are found
+    instead (copies collapse map-side before the shuffle) and only rows up
+    to the last of them are read, a filter that reaches the file scan.
+    Null keys sort first, as in ``orderBy``.
     """
     take = max(2 * n, 1)
-    while True:
-        head = df.orderBy(key).limit(take)
-        stats = head.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
-        if stats["keys"] >= n or stats["rows"] < take:
+    head = None
+    while take <= max(PREVIEW_HEAD_ROWS, 2 * n):
+        candidate = df.orderBy(key).limit(take)
+        stats = candidate.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"),
+                              F.count_if(F.col(key).isNull()).alias("nulls")).first()
+        distinct_keys = stats["keys"] + (1 if stats["nulls"] else 0)
+        if distinct_keys >= n or stats["rows"] < take:
+            head = candidate
             break
         take *= 4
+    if head is None:
+        last = df.select(key).distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
+        head = df.filter(F.col(key).isNull() | (F.col(key) <= F.lit(last))) if last is not None else df.filter(F.col(key).isNull())
     firsts = head.dropDuplicates([key]).orderBy(key).limit(n)
     ranked = firsts.withColumn(rank_col, F.row_number().over(Window.orderBy(key)).cast("int"))
     return ranked.select(rank_col, *df.columns)

@@ -31,6 +31,20 @@ def test_profile_counts_nan_apart_from_null(spark):
     assert (rows["s"]["n_null"], rows["s"]["n_nan"], rows["s"]["data_type"]) == (1, 0, "string")
 
 
+@pytest.mark.parametrize("head_rows", [100_000, 1])
+def test_preview_with_a_hot_copied_key(spark, monkeypatch, head_rows):
+    from fitloom.operators import prepare
+
+    monkeypatch.setattr(prepare, "PREVIEW_HEAD_ROWS", head_rows)
+    # Made-up table: the smallest key arrives 2,000 times, a few keys are null.
+    rows = [(1, "hot")] * 2000 + [(k, f"v{k}") for k in range(2, 40)] + [(None, "none")] * 3
+    df = spark.createDataFrame(rows, "k long, v string").repartition(7)
+    got = prepare.preview_by_key(df, "k", 12).collect()
+    assert [r["k"] for r in got] == [None] + list(range(1, 12))
+    assert [r["preview_rank"] for r in got] == list(range(1, 13))
+    assert got[1]["v"] == "hot"
+
+
 def test_preview_keeps_one_copy(spark):
     # Made-up table where the smallest keys arrive three times each.
     rows = [(k, f"v{k}") for k in range(1, 30) for _ in range(3 if k < 10 else 1)]
