@@ -114,3 +114,18 @@ def student_t_two_sided(t: float, df: float) -> float:
     if x < (a + 1.0) / (a + b + 2.0):
         return math.exp(log_front) * _beta_fraction(a, b, x) / a
     return 1.0 - math.exp(log_front) * _beta_fraction(b, a, one_minus_x) / b
+
+
+def squared_silhouettes(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per-row squared Euclidean silhouette by comparing every pair of rows."""
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    out = np.zeros(len(x))
+    clusters = np.unique(labels)
+    for i in range(len(x)):
+        own = labels == labels[i]
+        if own.sum() == 1:
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, labels == c].mean() for c in clusters if c != labels[i])
+        out[i] = 0.0 if a == b else (1 - a / b if a < b else b / a - 1)
+    return out
