@@ -111,12 +111,14 @@ class PrincipalAxes:
         return [dot_with(values_col, axis).alias(f"pc{j + 1}") for j, axis in enumerate(self.axes)]
 
 
-def fit_principal_axes(df: DataFrame, vector_col: str, k: int) -> PrincipalAxes:
+def fit_principal_axes(df: DataFrame, vector_col: str, k: int, total_variance: float | None = None) -> PrincipalAxes:
     """Fit `pyspark.ml` PCA and normalise axis signs.
 
     PCA aggregates the sample covariance on the executors and decomposes it
-    on the driver (d x d). The trace comes from the same feature variances,
-    so eigenvalue = explained share x trace.
+    on the driver (d x d). Eigenvalue = explained share x total variance
+    (the covariance trace). Pass ``total_variance`` when it is known, as for
+    features scaled to unit variance, to skip the pass that sums the
+    feature variances.
     """
     model = PCA(k=k, inputCol=vector_col, outputCol="_pca").fit(df.select(vector_col))
     pc = model.pc.toArray()
@@ -127,8 +129,11 @@ def fit_principal_axes(df: DataFrame, vector_col: str, k: int) -> PrincipalAxes:
         if axis[pivot] < 0:
             axis = -axis
         axes.append([float(v) for v in axis])
-    variances = df.select(Summarizer.variance(F.col(vector_col)).alias("v")).first()["v"]
-    trace = float(np.sum(variances.toArray()))
+    if total_variance is None:
+        variances = df.select(Summarizer.variance(F.col(vector_col)).alias("v")).first()["v"]
+        trace = float(np.sum(variances.toArray()))
+    else:
+        trace = float(total_variance)
     shares = [float(s) for s in model.explainedVariance.toArray()]
     return PrincipalAxes(axes, [s * trace for s in shares], shares, trace)
 

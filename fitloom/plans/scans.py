@@ -38,6 +38,11 @@ class ScaledPCA:
     projections: DataFrame
 
 
+def unit_variance_total(scaler) -> float:
+    """Total variance after dividing by sample sd: 1 per non-constant feature."""
+    return float(sum(1 for v in scaler.std.toArray() if v > 0))
+
+
 def scaled_pca_workflow(table: DataFrame, key: str, columns=SCAN_COLUMNS, k: int = COMPONENTS) -> ScaledPCA:
     """Assemble in order, divide by sample sd (no centring), PCA with k axes.
 
@@ -46,7 +51,7 @@ def scaled_pca_workflow(table: DataFrame, key: str, columns=SCAN_COLUMNS, k: int
     vectors = assemble(table.select(key, *columns), columns, "raw")
     scaler = fit_standard_scaler(vectors, "raw", "scaled_vec")
     scaled = scaler.transform(vectors).select(key, vector_to_array("scaled_vec").alias("scaled"), "scaled_vec")
-    axes = fit_principal_axes(scaled, "scaled_vec", k)
+    axes = fit_principal_axes(scaled, "scaled_vec", k, unit_variance_total(scaler))
     projections = scaled.select(key, *axes.projection("scaled"))
     return ScaledPCA(scaled, axes, projections)
 
@@ -85,8 +90,9 @@ def scan_pca_scree(spark: SparkSession, root: str) -> DataFrame:
     """
     scans = read_table(spark, root, "tumour_scans").select(*SCAN_COLUMNS)
     vectors = assemble(scans, SCAN_COLUMNS, "raw")
-    scaled = fit_standard_scaler(vectors, "raw", "scaled_vec").transform(vectors).select("scaled_vec")
-    axes = fit_principal_axes(scaled, "scaled_vec", len(SCAN_COLUMNS))
+    scaler = fit_standard_scaler(vectors, "raw", "scaled_vec")
+    scaled = scaler.transform(vectors).select("scaled_vec")
+    axes = fit_principal_axes(scaled, "scaled_vec", len(SCAN_COLUMNS), unit_variance_total(scaler))
     rows, total = [], 0.0
     for j, (value, share) in enumerate(zip(axes.eigenvalues, axes.shares)):
         total += share
