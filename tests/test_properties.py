@@ -19,7 +19,7 @@ from fitloom.sources.libsvm import parse_libsvm_lines
 from tests.test_operators import _pairwise_auc
 from tests.test_sources import libsvm_plain_python
 
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 # Made-up scored rows: a few groups, scores on a coarse grid so ties are common.
 scored_rows = st.lists(
