@@ -274,7 +274,7 @@ def _relative_steps(step: np.ndarray, new: np.ndarray) -> np.ndarray:
 def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
     """(grad, hess) arrays from rows or a frame holding g{i} and h{i}_{j}."""
     m = len(records["g0"])
-    grad = np.column_stack([np.asarray(records[f"g{i}"], dtype=float) for i in range(d)]) if m else np.zeros((0, d))
+    grad = np.column_stack([np.asarray(records[f"g{i}"], dtype=float) for i in range(d)])
     hess = np.zeros((m, d, d))
     for i, j in _hessian_pairs(d):
         hess[:, i, j] = hess[:, j, i] = np.asarray(records[f"h{i}_{j}"], dtype=float)
@@ -282,18 +282,16 @@ def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _newton_by_group(spark, data: DataFrame, sizes: dict, d: int, max_iter: int, tol: float) -> dict:
+    """Grouped Newton iteration solved on the driver; ``sizes`` is not empty."""
     beta = {g: np.zeros(d) for g in sizes}
     for _ in range(max_iter):
         sums = _newton_sums(_coefficient_lookup(spark, data, beta), d).collect()
         groups = [r["_g"] for r in sums]
-        columns = {c: [r[c] for r in sums] for c in sums[0].asDict()} if sums else {}
-        grad, hess = _stacked(columns, d) if sums else (np.zeros((0, d)), np.zeros((0, d, d)))
-        step = _newton_steps(grad, hess) if sums else np.zeros((0, d))
-        old = np.array([beta[g] for g in groups]).reshape(-1, d)
-        new = old + step
-        for g, b in zip(groups, new):
-            beta[g] = b
-        if not sums or float(np.max(_relative_steps(step, new))) < tol:
+        grad, hess = _stacked({c: [r[c] for r in sums] for c in sums[0].asDict()}, d)
+        step = _newton_steps(grad, hess)
+        new = np.array([beta[g] for g in groups]) + step
+        beta.update(zip(groups, new))
+        if float(np.max(_relative_steps(step, new))) < tol:
             break
     return beta
 
@@ -313,6 +311,8 @@ def _newton_by_group_distributed(
         import pandas as pd
 
         for frame in batches:
+            if frame.empty:
+                continue
             grad, hess = _stacked(frame, d)
             step = _newton_steps(grad, hess)
             new = np.stack([np.asarray(b, dtype=float) for b in frame["_b"]]).reshape(-1, d) + step
