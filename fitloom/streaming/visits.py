@@ -42,12 +42,23 @@ def visit_stream(
 def _dedup(stream: DataFrame, time_col: str, delay: str) -> DataFrame:
     """Drop copies of a visit within a watermark on ``time_col``.
 
+    Two passes: first within each source partition's share (keyed on the
+    visit and the partition), then across partitions. A stateful operator
+    has no map-side combine, so the first pass is what spreads a visit with
+    very many copies over many tasks; the second then sees at most one copy
+    per source partition. Copies are identical, so whichever survives, the
+    output is the same, even if a replayed batch is split differently.
+
     Watermarks need a zoned timestamp, so the watermark runs on a cast copy
     of the zone-less time; the cast is monotone, which is all a watermark
     needs.
     """
-    timed = stream.withColumn("_event", F.col(time_col).cast("timestamp"))
-    return timed.withWatermark("_event", delay).dropDuplicatesWithinWatermark(["visit_id"])
+    timed = stream.withColumn("_event", F.col(time_col).cast("timestamp")).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    watermarked = timed.withWatermark("_event", delay)
+    per_part = watermarked.dropDuplicatesWithinWatermark(["visit_id", "_part"])
+    return per_part.dropDuplicatesWithinWatermark(["visit_id"]).drop("_part")
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
