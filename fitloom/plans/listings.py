@@ -111,14 +111,17 @@ def price_regression_batch_scoring(spark: SparkSession, root: str, output: str |
 
 
 def listing_feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample sd, minimum and maximum of each numeric listing column, in one pass."""
     return numeric_summary(read_table(spark, root, "home_listings"), NUMERIC_COLUMNS)
 
 
 def listing_feature_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of each numeric listing column (rank error 1e-4 of the rows), in one pass."""
     return approx_quantiles(read_table(spark, root, "home_listings"), NUMERIC_COLUMNS, QUANTILES, 1e-4)
 
 
 def listing_wide_to_long(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's six numeric columns as ``listing_id, name, value`` rows; nulls and NaN kept."""
     return wide_to_long(read_table(spark, root, "home_listings"), ["listing_id"], NUMERIC_COLUMNS)
 
 

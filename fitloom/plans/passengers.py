@@ -113,6 +113,7 @@ def passenger_survival_auc_by_class(spark: SparkSession, root: str) -> DataFrame
 
 
 def passenger_complete_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers with the label, every feature and the name present (null and NaN count as missing)."""
     return complete_passengers(read_table(spark, root, "voyage_passengers"))
 
 
@@ -128,6 +129,7 @@ def _encoded(spark: SparkSession, root: str, with_vector: bool) -> DataFrame:
 
 
 def passenger_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Category indices of sex and port and their indicator vectors (last category dropped) per complete passenger."""
     encoded = _encoded(spark, root, with_vector=False)
     return encoded.select(
         "passenger_id",
@@ -139,6 +141,7 @@ def passenger_one_hot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passenger_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered feature vector (class, sex indicators, age, relatives, fare, port indicators) per complete passenger."""
     encoded = _encoded(spark, root, with_vector=True)
     return encoded.select("passenger_id", "label", vector_to_array("features").alias("features"))
 
@@ -154,6 +157,7 @@ def passenger_survival_holdout_metrics(spark: SparkSession, root: str) -> DataFr
 
 
 def passenger_survival_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per test passenger: survival label, predicted probability and class from the survival pipeline."""
     return _survival_run(spark, root).scored.select("passenger_id", "label", "probability", "prediction")
 
 

@@ -73,10 +73,12 @@ def scan_standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of the 30 measurements; only the 30 x 30 matrix reaches the driver."""
     return correlation_matrix(read_table(spark, root, "tumour_scans"), SCAN_COLUMNS)
 
 
 def scan_scaled_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of each scan on the four principal axes of its measurements scaled by their sample sd."""
     return _scan_pca(spark, root).projections
 
 
@@ -116,6 +118,7 @@ def loadings_table(axes: PrincipalAxes, names, name_col: str) -> DataFrame:
 
 
 def scan_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    """Loadings, eigenvalues and variance shares of the four principal axes of the scaled measurements."""
     return loadings_table(_scan_pca(spark, root).axes, SCAN_COLUMNS, "feature")
 
 

@@ -76,11 +76,17 @@ def _sparse_regression(spark: SparkSession, root: str):
 
 
 def sparse_regression_elastic_net(spark: SparkSession, root: str) -> DataFrame:
+    """Elastic-net regression (penalty 0.3, mixing 0.8) on the valid real-label sparse lines.
+
+    Returns ``term, value``: coefficients, intercept, training rmse and r2,
+    and the row count.
+    """
     rows, _, fit = _sparse_regression(spark, root)
     return fit_report(fit, fit.model.transform(rows), "label")
 
 
 def sparse_regression_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Per line: label, prediction and residual of the sparse elastic-net fit on its training rows."""
     rows, _, fit = _sparse_regression(spark, root)
     return fit.model.transform(rows).select(
         "line_id", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual")
@@ -112,12 +118,23 @@ def _sparse_classifier(spark: SparkSession, root: str):
 
 
 def sparse_classification_elastic_net(spark: SparkSession, root: str) -> DataFrame:
+    """Elastic-net logistic regression (penalty 0.3, mixing 0.8) on the valid binary sparse lines.
+
+    Returns ``term, value``: a coefficient per vector position (``x1`` ...),
+    the intercept and the row count. The fit runs to convergence on the
+    narrow persisted ``(label, features)`` rows.
+    """
     _, _, fit = _sparse_classifier(spark, root)
     out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(fit.n_rows))]
     return spark.createDataFrame(out, "term string, value double")
 
 
 def sparse_classification_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability and predicted class of every valid binary sparse line.
+
+    Scores with the elastic-net logistic model as one JVM expression (dot
+    product with literal coefficients), so scoring is a single map pass.
+    """
     rows, _, fit = _sparse_classifier(spark, root)
     eta = F.lit(fit.intercept) + F.aggregate(
         F.zip_with(vector_to_array("features"), F.array(*[F.lit(b) for b in fit.coefficients]), lambda a, b: a * b),
@@ -147,6 +164,11 @@ def _tuning(spark: SparkSession, root: str):
 
 
 def sparse_elastic_net_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Validation rmse of the 12 penalty, intercept and mixing candidates, winner marked.
+
+    Keyed 90/10 split of the valid regression lines, then a keyed 80/20
+    split of the training part; candidates are fitted concurrently.
+    """
     _, _, results, _ = _tuning(spark, root)
     rows = [
         (c.params["reg_param"], c.params["fit_intercept"], c.params["elastic_net_param"], c.metric, c.is_best)
@@ -158,6 +180,7 @@ def sparse_elastic_net_tuning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sparse_tuned_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the winning candidate on all training lines and predict the held-out lines."""
     train, test, results, fit = _tuning(spark, root)
     best = next(c for c in results if c.is_best)
     return fit(train, best.params).model.transform(test).select("line_id", "label", "prediction")
@@ -183,5 +206,6 @@ def point_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_cluster_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of each valid sparse point under the two-cluster model (nearest centre)."""
     points, cols, clustering = _points(spark, root)
     return assign(points, cols, clustering.centers).select("line_id", "cluster")

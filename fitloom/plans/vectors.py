@@ -31,11 +31,13 @@ def _pca(spark: SparkSession, root: str):
 
 
 def vector_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Projection of each 5-wide vector onto its top three principal axes, uncentred."""
     vectors, axes = _pca(spark, root)
     return vectors.select("vec_id", *axes.projection("values"))
 
 
 def vector_pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    """Loadings, eigenvalues and variance shares of the three principal axes of the 5-wide vectors."""
     _, axes = _pca(spark, root)
     width = len(axes.axes[0])
     return loadings_table(axes, list(range(width)), "pos")

@@ -92,6 +92,11 @@ def click_workflow(visits: DataFrame, key: str = "visit_id") -> ClickRun:
 
 
 def ad_click_confusion(spark: SparkSession, root: str) -> DataFrame:
+    """Test visits counted by actual and predicted click, all four cells kept.
+
+    Clean visits are split 70/30 by a keyed hash of ``visit_id``; the
+    assembler + logistic pipeline is fitted on the 70% and scores the 30%.
+    """
     run = click_workflow(read_table(spark, root, "ad_visits"))
     return confusion_matrix(run.scored, classes=[0.0, 1.0])
 
@@ -116,11 +121,16 @@ def ad_click_roc_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_click_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per test visit: click label, predicted probability and class from the click pipeline."""
     run = click_workflow(read_table(spark, root, "ad_visits"))
     return run.scored.select("visit_id", "label", "probability", "prediction")
 
 
 def ad_click_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Unpenalised logistic regression of clicks on the six visit features over all clean visits.
+
+    Returns ``term, value``: coefficients, intercept and the row count.
+    """
     fit = _click_fit(click_rows(clean_visits(spark, root)))
     out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(fit.n_rows))]
     return spark.createDataFrame(out, "term string, value double")
@@ -159,6 +169,7 @@ def visit_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visit_hour_feature(spark: SparkSession, root: str) -> DataFrame:
+    """Hour of day, 0 to 23, of each distinct visit's text visit time; null when the text is not a valid time."""
     visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", "visited_at"))
     return visits.select("visit_id", hour_of_day("visited_at").alias("hour"))
 
@@ -169,6 +180,7 @@ def visit_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_click_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, clicks and click rate per hour of the text visit time (null hour for unparseable times)."""
     visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", "visited_at", "clicked"))
     return (
         visits.groupBy(hour_of_day("visited_at").alias("hour"))
