@@ -153,6 +153,24 @@ def test_cost_by_k_rows_and_law(spark, root):
     # The segmentation keeps the best of several seeds, seed 1 among them.
     best = wholesale.wholesale_segmentation(spark, root).first()["wssse"]
     assert best <= next(r["wssse"] for r in rows if r["k"] == 3) * (1 + 1e-12)
+    for r in rows:
+        assert -1.0 <= r["silhouette"] <= 1.0
+
+
+def test_cost_by_k_silhouette_matches_pairs(spark, root):
+    from fitloom.operators.clustering import assign, fit_kmeans
+    from fitloom.plans.wholesale import SPEND_COLUMNS, spend_rows
+
+    frame = pd.read_parquet(f"{root}/wholesale_accounts.parquet")
+    x = frame[SPEND_COLUMNS].to_numpy(dtype=float)
+    accounts = spend_rows(spark.read.parquet(f"{root}/wholesale_accounts.parquet"))
+    got = {r["k"]: r for r in wholesale.wholesale_cost_by_k(spark, root, ks=[2, 4]).collect()}
+    for k in (2, 4):
+        clustering = fit_kmeans(accounts, SPEND_COLUMNS, k=k, seed=1)
+        labels = {r["account_id"]: r["cluster"] for r in assign(accounts, SPEND_COLUMNS, clustering.centers).collect()}
+        lab = np.array([labels[i] for i in frame["account_id"]])
+        assert math.isclose(got[k]["silhouette"], numeric.squared_silhouettes(x, lab).mean(), rel_tol=1e-7)
+        assert math.isclose(got[k]["wssse"], clustering.wssse, rel_tol=1e-9)
 
 
 def test_click_holdout_metrics_follow_confusion(spark, root):
