@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
-from fitloom.operators.regression import LinearFit, fit_linear, fit_report
+from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report
 from fitloom.operators.stats import correlations_with
 from fitloom.session import read_table
 
@@ -72,6 +72,15 @@ def spend_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     return spend_run(spark, root).report()
 
 
+def spend_regression_coefficient_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Standard error, t-value and p-value of each spend OLS coefficient.
+
+    The fit of ``spend_regression_fit``; shows which usage measures move
+    yearly spend beyond sampling noise.
+    """
+    return coefficient_intervals(spend_run(spark, root).fit)
+
+
 def spend_regression_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Per-member prediction and residual of the spend fit."""
     return spend_run(spark, root).scored.select("member_id", SPEND_LABEL, "prediction", "residual")

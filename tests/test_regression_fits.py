@@ -181,3 +181,20 @@ def test_student_t_helper_known_values():
     assert math.isclose(numeric.student_t_two_sided(2.228, 10), 0.05, abs_tol=1e-4)
     assert math.isclose(numeric.student_t_two_sided(1.96, 1e9), 0.05, abs_tol=1e-4)
     assert math.isclose(numeric.student_t_two_sided(0.0, 5), 1.0, abs_tol=1e-12)
+
+
+def test_spend_coefficient_intervals_match_numpy(spark, root, duck):
+    cols = members.SPEND_FEATURES
+    data = duck.sql(f"SELECT {', '.join(cols)}, yearly_amount_spent FROM shop_members").fetchnumpy()
+    a = np.column_stack([data[c] for c in cols] + [np.ones(len(data["yearly_amount_spent"]))])
+    y = data["yearly_amount_spent"]
+    sol = np.linalg.lstsq(a, y, rcond=None)[0]
+    resid = y - a @ sol
+    dof = len(y) - a.shape[1]
+    se = np.sqrt(np.diag(np.linalg.inv(a.T @ a)) * (resid @ resid) / dof)
+    got = {r["term"]: r for r in members.spend_regression_coefficient_intervals(spark, root).collect()}
+    assert set(got) == set(cols) | {"intercept"}
+    for term, b, s in zip(cols + ["intercept"], sol, se):
+        assert math.isclose(got[term]["std_error"], s, rel_tol=1e-6)
+        assert math.isclose(got[term]["t_value"], b / s, rel_tol=1e-6)
+        assert math.isclose(got[term]["p_value"], numeric.student_t_two_sided(b / s, dof), rel_tol=1e-6, abs_tol=1e-12)
