@@ -178,3 +178,32 @@ def area_under_roc_by_group(
         F.col("_p").alias("n_positive"),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_hits") / (F.col("_p") * F.col("_n"))).alias("auc"),
     )
+
+
+def calibration_table(
+    df: DataFrame, score_col: str = "probability", label_col: str = "label", positive: float = 1.0, bins: int = 10
+) -> DataFrame:
+    """``bin, lower, upper, n_rows, mean_score, positive_rate`` for fixed-width score bins.
+
+    Scores in [0, 1] fall into ``bins`` equal bins (a score of exactly 1
+    goes to the last). A calibrated model has ``mean_score`` close to
+    ``positive_rate`` in every bin. Only bins with rows are listed; rows
+    with a null score or label are left out. One aggregation with at most
+    ``bins`` groups, combined map-side.
+    """
+    score = F.col(score_col).cast("double")
+    y = F.col(label_col).cast("double")
+    bin_no = F.least(F.floor(score * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    counted = df.filter(score.isNotNull() & y.isNotNull()).groupBy(bin_no.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.when(y == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))).alias("positive_rate"),
+    )
+    return counted.select(
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + F.lit(1)) / F.lit(float(bins))).alias("upper"),
+        "n_rows",
+        "mean_score",
+        "positive_rate",
+    )

@@ -25,7 +25,12 @@ from fitloom.operators.classification import (
     predicted_class,
     probability_from_scored,
 )
-from fitloom.operators.evaluation import area_under_roc_by_group, classification_metrics, confusion_matrix
+from fitloom.operators.evaluation import (
+    area_under_roc_by_group,
+    calibration_table,
+    classification_metrics,
+    confusion_matrix,
+)
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.prepare import preview_by_key
 from fitloom.session import checkpointed, read_table, run_dir
@@ -120,6 +125,18 @@ def ad_click_roc_by_country(spark: SparkSession, root: str) -> DataFrame:
     return roc.select("country", F.col("n_rows").alias("n_visits"), F.col("n_positive").alias("n_clicks"), "auc")
 
 
+def ad_click_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Reliability table of the click model on its keyed test visits.
+
+    Ten probability bins: visits, mean predicted probability and observed
+    click rate per bin. Where the two rates part, the model's probabilities
+    should not be read as click chances.
+    """
+    scored = click_workflow(read_table(spark, root, "ad_visits")).scored
+    table = calibration_table(scored, "probability", "label", bins=10)
+    return table.withColumnRenamed("n_rows", "n_visits").withColumnRenamed("positive_rate", "click_rate")
+
+
 def ad_click_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per test visit: click label, predicted probability and class from the click pipeline."""
     run = click_workflow(read_table(spark, root, "ad_visits"))

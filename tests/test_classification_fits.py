@@ -257,3 +257,31 @@ def test_survival_auc_by_class_matches_ranks(spark, root):
         ranks = part["probability"].rank(method="average")
         want = (ranks[part["label"] == 1.0].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
         assert math.isclose(r["auc"], want, rel_tol=1e-9), pclass
+
+
+def test_click_calibration_matches_pandas(spark, root):
+    import pandas as pd
+
+    scored = visits.click_workflow(spark.read.parquet(f"{root}/ad_visits.parquet")).scored
+    frame = pd.DataFrame(scored.select("label", "probability").collect(), columns=["label", "probability"])
+    frame["bin"] = np.minimum(np.floor(frame["probability"] * 10), 9).astype(int)
+    want = frame.groupby("bin").agg(n=("label", "size"), p=("probability", "mean"), r=("label", "mean"))
+    got = {r["bin"]: r for r in visits.ad_click_calibration(spark, root).collect()}
+    assert set(got) == set(want.index)
+    assert sum(r["n_visits"] for r in got.values()) == len(frame)
+    for b, row in want.iterrows():
+        r = got[b]
+        assert r["n_visits"] == row["n"] and math.isclose(r["lower"], b / 10) and math.isclose(r["upper"], (b + 1) / 10)
+        assert math.isclose(r["mean_score"], row["p"], rel_tol=1e-9)
+        assert math.isclose(r["click_rate"], row["r"], rel_tol=1e-9)
+
+
+def test_calibration_edges(spark):
+    from fitloom.operators.evaluation import calibration_table
+
+    # Made-up scores at the bin edges, a score of exactly 1 and null rows.
+    df = spark.createDataFrame(
+        [(0.0, 0.0), (0.1, 1.0), (0.999, 1.0), (1.0, 1.0), (None, 1.0), (0.5, None)], "probability double, label double"
+    )
+    got = {r["bin"]: (r["n_rows"], r["positive_rate"]) for r in calibration_table(df).collect()}
+    assert got == {0: (1, 0.0), 1: (1, 1.0), 9: (2, 1.0)}
