@@ -67,30 +67,36 @@ PREVIEW_HEAD_ROWS = 100_000
 def preview_by_key(df: DataFrame, key: str, n: int, rank_col: str = "preview_rank") -> DataFrame:
     """The ``n`` rows with the smallest distinct ``key``, ranked from 1.
 
-    Rows that share a key are copies, so one is kept. Usually an ordered
-    top-k over the raw rows (a scan with per-partition heaps, no shuffle),
-    widened until it holds ``n`` distinct keys or the whole table, is
-    enough. When copies are so many that the top-k would pass
-    ``PREVIEW_HEAD_ROWS`` rows, the ``n`` smallest distinct keys are found
-    instead (copies collapse map-side before the shuffle) and only rows up
-    to the last of them are read, a filter that reaches the file scan.
-    Null keys sort first, as in ``orderBy``.
+    Rows that share a key are copies, so one is kept. First the cut-off key
+    is found from the key column alone: an ordered top-k of the keys (a
+    one-column scan with per-partition heaps, no shuffle), widened until it
+    holds ``n`` distinct keys or the whole table. If copies are so many that
+    the top-k would pass ``PREVIEW_HEAD_ROWS`` rows, the ``n`` smallest
+    distinct keys are found instead (copies collapse map-side before the
+    shuffle). Then only rows up to the cut-off are read in full, a filter
+    that reaches the file scan, where Parquet statistics skip the row groups
+    above it. Null keys sort first, as in ``orderBy``.
     """
+    k = F.col(key)
     take = max(2 * n, 1)
-    head = None
-    while take <= max(PREVIEW_HEAD_ROWS, 2 * n):
-        candidate = df.orderBy(key).limit(take)
-        stats = candidate.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys"),
-                              F.count_if(F.col(key).isNull()).alias("nulls")).first()
-        distinct_keys = stats["keys"] + (1 if stats["nulls"] else 0)
-        if distinct_keys >= n or stats["rows"] < take:
-            head = candidate
+    while True:
+        top = df.select(key).orderBy(key).limit(take)
+        stats = top.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(k.isNull()).alias("nulls"),
+            F.array_sort(F.collect_set(key)).alias("keys"),
+        ).first()
+        needed = n - (1 if stats["nulls"] else 0)
+        keys = stats["keys"]
+        if len(keys) >= needed or stats["rows"] < take:
+            last = keys[min(needed, len(keys)) - 1] if needed >= 1 and keys else None
+            break
+        if take * 4 > max(PREVIEW_HEAD_ROWS, 2 * n):
+            last = df.select(key).distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
             break
         take *= 4
-    if head is None:
-        last = df.select(key).distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
-        head = df.filter(F.col(key).isNull() | (F.col(key) <= F.lit(last))) if last is not None else df.filter(F.col(key).isNull())
-    firsts = head.dropDuplicates([key]).orderBy(key).limit(n)
+    upto = k.isNull() if last is None else (k.isNull() | (k <= F.lit(last)))
+    firsts = df.filter(upto).dropDuplicates([key]).orderBy(key).limit(n)
     ranked = firsts.withColumn(rank_col, F.row_number().over(Window.orderBy(key)).cast("int"))
     return ranked.select(rank_col, *df.columns)
 
