@@ -9,6 +9,7 @@ of the source's width (its largest file index), gaps filled with zeros.
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.keyed import keyed_split
 from fitloom.operators.classification import fit_logistic, predicted_class
-from fitloom.operators.clustering import assign, centers_table, fit_kmeans, renumber
+from fitloom.operators.clustering import Clustering, assign, centers_table, fit_kmeans, renumber
 from fitloom.operators.regression import LinearFit, fit_linear, fit_report, history_table
 from fitloom.operators.selection import grid_search
 from fitloom.session import checkpointed, read_table, run_dir
@@ -189,23 +190,34 @@ def sparse_tuned_predictions(spark: SparkSession, root: str) -> DataFrame:
 POINT_COLUMNS = ["x1", "x2", "x3"]
 
 
-def _points(spark: SparkSession, root: str):
+@dataclass
+class PointRun:
+    """Sparse points as columns, their clustering and a lazy preview of the parsed rows."""
+
+    points: DataFrame
+    columns: list[str]
+    clustering: Clustering
+    preview: DataFrame
+
+
+def _points(spark: SparkSession, root: str, preview_rows: int = 5) -> PointRun:
     rows, width = source_vectors(spark, root, "points")
     arr = vector_to_array("features")
     points = rows.select("line_id", *[arr[i].alias(f"x{i + 1}") for i in range(width)])
     cols = [f"x{i + 1}" for i in range(width)]
     clustering = fit_kmeans(points, cols, k=2, seed=1)
     clustering, _ = renumber(clustering, lambda c: c[0])
-    return points, cols, clustering
+    preview = rows.select("line_id", "label", "features").orderBy("line_id").limit(preview_rows)
+    return PointRun(points, cols, clustering, preview)
 
 
 def point_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Two clusters of the sparse points: centres, sizes and wssse."""
-    _, cols, clustering = _points(spark, root)
-    return centers_table(clustering, cols)
+    run = _points(spark, root)
+    return centers_table(run.clustering, run.columns)
 
 
 def point_cluster_assignments(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of each valid sparse point under the two-cluster model (nearest centre)."""
-    points, cols, clustering = _points(spark, root)
-    return assign(points, cols, clustering.centers).select("line_id", "cluster")
+    run = _points(spark, root)
+    return assign(run.points, run.columns, run.clustering.centers).select("line_id", "cluster")
