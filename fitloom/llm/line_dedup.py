@@ -106,5 +106,8 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents with their boilerplate lines removed, in their own columns."""
-    return drop_boilerplate_lines(documents).select(*documents.columns)
+    """The documents with their boilerplate lines removed, in their own columns; ``n_chars`` follows the text."""
+    cleaned = drop_boilerplate_lines(documents)
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select(*documents.columns)
