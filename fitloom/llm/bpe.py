@@ -31,7 +31,7 @@ from tokenizers import pre_tokenizers
 from fitloom.llm.columns import add_text_columns
 from fitloom.llm.lexicon import Lexicon, compile_lexicon
 from fitloom.llm.merging import MergeRules
-from fitloom.session import read_table
+from fitloom.session import checkpointed, read_table
 
 #: Frequent words in the lexicon, each with the blank before it.
 LEXICON_WORDS = 50_000
@@ -145,16 +145,22 @@ class BytePairTokenizer:
     def _resolve(self, waiting: list[list[list[str] | bytes]]) -> None:
         """Replace all lists of chunks by their ids."""
         latest, older = self._met
-        new = set().union(*(p for parts in waiting for p in parts if not isinstance(p, bytes))).difference(latest)
-        if len(latest) + len(new) > REMEMBERED_WORDS:
+        if len(latest) > REMEMBERED_WORDS:
             latest, older = self._met[:] = {}, latest
-            new = set().union(*(p for parts in waiting for p in parts if not isinstance(p, bytes)))
-        again = new.intersection(older)
-        latest.update((c, older[c]) for c in again)
-        latest.update(self.encode_chunks(list(new - again)))
-        of = latest.__getitem__
+        chunks = [c for parts in waiting for p in parts if not isinstance(p, bytes) for c in p]
+        found = list(map(latest.get, chunks))
+        if None in found:
+            new = {c for c, ids in zip(chunks, found, strict=True) if ids is None}
+            again = {c: older[c] for c in new if c in older}
+            latest.update(again)
+            latest.update(self.encode_chunks(list(new.difference(again))))
+            found = [latest[c] if ids is None else ids for c, ids in zip(chunks, found, strict=True)]
+        at = 0
         for parts in waiting:
-            parts[:] = [b"".join(p if isinstance(p, bytes) else b"".join(map(of, p)) for p in parts)]
+            for i, p in enumerate(parts):
+                if not isinstance(p, bytes):
+                    parts[i] = b"".join(found[at : at + len(p)])
+                    at += len(p)
 
     def _special_id(self, token: str) -> bytes:
         return array("I", [self.special[token]]).tobytes()
@@ -215,9 +221,22 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
 def with_lexicon(
     tokenizer: BytePairTokenizer, documents: DataFrame, text: str = "text", words: int = LEXICON_WORDS
 ) -> BytePairTokenizer:
-    """The same tokenizer with a lexicon of the corpus's most frequent words on every worker."""
+    """The same tokenizer with a lexicon of the corpus's most frequent words on every worker.
+
+    Words of about equal counts enter together, as long as no more than
+    ``words`` do, so the driver receives just the words that it compiles.
+    """
     spark = documents.sparkSession
-    frequent = count_words(documents, text).where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(words)
+    counted = checkpointed(
+        spark, count_words(documents, text).where(F.length("word") <= 64).withColumn("level", F.floor(16 * F.log2("n")).cast("int"))
+    )
+    lowest, chosen = None, 0
+    for r in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # under a thousand levels
+        chosen += r["count"]
+        if chosen > words:
+            break
+        lowest = r["level"]
+    frequent = counted.where(F.col("level") >= F.lit(lowest))
     encoded = tokenizer.encode_chunks([f" {r['word']}" for r in frequent.collect()])
     entries = {chunk.encode(): ids for chunk, ids in encoded.items()}
     name = f"lexicon-{uuid.uuid4().hex}"
