@@ -130,5 +130,6 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents that pass the rules, with their own columns."""
     model = fit_quality_model(documents, read_table(spark, root, "labels"))
-    judged = apply_quality_rules(documents.withColumn("judged_text", F.col("text")), model, "judged_text")
-    return judged.where("kept").select(*documents.columns)
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("_others")
+    kept = apply_quality_rules(documents.select(others, "text"), model).where("kept")
+    return kept.select(*[c if c == "text" else F.col(f"_others.`{c}`") for c in documents.columns])

@@ -128,9 +128,9 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The mix itself: every document as often as it was drawn, in its own columns."""
-    copies = mix_sources(documents).where("n_copies > 0").select(F.col("doc_id").alias("_id"), "n_copies").distinct()
+    copies = mix_sources(documents).where("n_copies > 0").select(F.col("doc_id").alias("_id"), F.col("n_copies").alias("_copies")).distinct()
     return (
         documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_copies"))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*documents.columns)
     )
