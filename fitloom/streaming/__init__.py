@@ -2,9 +2,9 @@
 
 from fitloom.streaming.visits import (
     hourly_counts_stream,
+    hourly_totals,
     ingest_stream,
-    latest_per_key,
     scoring_stream,
 )
 
-__all__ = ["hourly_counts_stream", "ingest_stream", "latest_per_key", "scoring_stream"]
+__all__ = ["hourly_counts_stream", "hourly_totals", "ingest_stream", "scoring_stream"]

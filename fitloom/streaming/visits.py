@@ -1,25 +1,21 @@
 """Streaming ingestion, scoring and hourly counts of ad visits.
 
-Visits are read as a file stream in arrival order. Redelivered copies share
-``visit_id`` and keep the ``logged_at`` of their original, so de-duplication
-within a watermark on ``logged_at`` is exact: a copy is either still held in
-the de-duplication state, or is older than the watermark and dropped as late.
-State stays bounded by the watermark delay.
-
-Every sink is restartable without loss or doubles:
-
-* the scoring stream appends to a file sink, whose metadata log commits each
-  micro-batch exactly once;
-* the ingest and hourly-count streams use ``foreachBatch`` and write each
-  micro-batch to its own ``batch_id=N`` folder with overwrite, so a replayed
-  batch replaces its own output instead of adding to it.
+Visits are read as a file stream, in any order of files. Redelivered copies
+share ``visit_id`` and keep the ``logged_at`` of their original, so a copy is
+found among the earlier batches' visits of the same days, however late it
+arrives. No visit is dropped for arriving late, and the stream keeps no state.
+
+Every micro-batch writes to its own ``batch_id=N`` folder with overwrite: first
+the ids that it holds, then its results for the visits that no earlier batch
+held. A replayed batch replaces its own folders, so a stop and restart neither
+loses nor doubles a visit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -27,7 +23,7 @@ from pyspark.sql.types import StructType
 from fitloom.functions.timeparse import parse_strict_timestamp
 from fitloom.sources.visits import clean_projection, quarantine_projection, validate_visits
 
-DEDUP_DELAY = "1 hour"
+SEEN_SCHEMA = "visit_id bigint, batch_id bigint, logged_on date"
 
 
 def visit_stream(
@@ -39,30 +35,46 @@ def visit_stream(
     return reader.parquet(source)
 
 
-def _dedup(stream: DataFrame, time_col: str, delay: str) -> DataFrame:
-    """Drop copies of a visit within a watermark on ``time_col``.
+def _first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's distinct visits that no earlier batch held; ``batch`` must be persisted.
 
-    Two passes: first within each source partition's share (keyed on the
-    visit and the partition), then across partitions. A stateful operator
-    has no map-side combine, so the first pass is what spreads a visit with
-    very many copies over many tasks; the second then sees at most one copy
-    per source partition. Copies are identical, so whichever survives, the
-    output is the same, even if a replayed batch is split differently.
-
-    Watermarks need a zoned timestamp, so the watermark runs on a cast copy
-    of the zone-less time; the cast is monotone, which is all a watermark
-    needs.
+    Only the ids of the days that the batch touches are read.
     """
-    timed = stream.withColumn("_event", F.col(time_col).cast("timestamp")).withColumn(
-        "_part", F.spark_partition_id()
+    ids = batch.select("visit_id", F.to_date("logged_at").alias("logged_on")).distinct()
+    ids.write.mode("overwrite").partitionBy("logged_on").parquet(f"{seen}/batch_id={batch_id}")
+    once = batch.dropDuplicates(["visit_id"])
+    days = [r[0] for r in ids.select("logged_on").distinct().collect() if r[0] is not None]
+    if not batch_id or not days:
+        return once
+    earlier = (
+        batch.sparkSession.read.schema(SEEN_SCHEMA)
+        .parquet(seen)
+        .where((F.col("batch_id") < batch_id) & F.col("logged_on").isin(days))
     )
-    watermarked = timed.withWatermark("_event", delay)
-    per_part = watermarked.dropDuplicatesWithinWatermark(["visit_id", "_part"])
-    return per_part.dropDuplicatesWithinWatermark(["visit_id"]).drop("_part")
+    return once.join(earlier, "visit_id", "left_anti")
+
+
+def _run(
+    visits: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    output: str,
+    checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
+    """Start a stream that hands every visit to ``write`` once."""
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fresh = _first_arrivals(batch, batch_id, f"{output}_seen").persist()
+            try:
+                write(fresh, batch_id)
+            finally:
+                fresh.unpersist()
+        finally:
+            batch.unpersist()
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = visits.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -78,19 +90,13 @@ def ingest_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Validate arriving visits into ``output/clean`` and ``output/quarantine``."""
-    visits = _dedup(visit_stream(spark, source, schema, max_files_per_trigger), "logged_at", DEDUP_DELAY)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_visits(batch).persist()
-        try:
-            clean_projection(validated).write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
-            quarantine_projection(validated).write.mode("overwrite").parquet(
-                f"{output}/quarantine/batch_id={batch_id}"
-            )
-        finally:
-            validated.unpersist()
+    def write(visits: DataFrame, batch_id: int) -> None:
+        validated = validate_visits(visits)
+        clean_projection(validated).write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
+        quarantine_projection(validated).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
 
-    return _start(visits.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return _run(visit_stream(spark, source, schema, max_files_per_trigger), write, output, checkpoint, available_now)
 
 
 def scoring_stream(
@@ -103,22 +109,23 @@ def scoring_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append ``visit_id, logged_at, probability, prediction`` once per visit.
+    """Write ``visit_id, logged_at, probability, prediction`` once per visit.
 
     ``probability`` is an expression over the validated visit columns (the
     fixed model's coefficients as literals); unclean visits get nulls.
     """
-    visits = _dedup(visit_stream(spark, source, schema, max_files_per_trigger), "logged_at", DEDUP_DELAY)
-    validated = validate_visits(visits)
     p = F.when(F.col("reason").isNull(), probability)
-    scored = validated.select(
+    scored = validate_visits(visit_stream(spark, source, schema, max_files_per_trigger)).select(
         "visit_id",
         "logged_at",
         p.alias("probability"),
         F.when(p.isNotNull(), F.when(p > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))).alias("prediction"),
     )
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", output)
-    return _start(writer, checkpoint, available_now)
+
+    def write(visits: DataFrame, batch_id: int) -> None:
+        visits.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return _run(scored, write, output, checkpoint, available_now)
 
 
 def hourly_counts_stream(
@@ -130,35 +137,29 @@ def hourly_counts_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Hourly visit and click counts by visit time, updated for late visits.
-
-    Visits with an invalid time are not counted. Copies are dropped by the
-    same short watermark on arrival time as the other streams, so the
-    de-duplication state holds about an hour of visit ids, not the whole
-    span a visit can be late by. The counts are grouped on the hour of the
-    visit time with no watermark of their own: their state is one row per
-    hour, and a visit however late still updates its hour. Each micro-batch
-    writes the hours it changed, with their full counts, to
-    ``output/batch_id=N``; the latest row per hour is the current count
-    (``latest_per_key``).
+    """Hourly visit and click counts by visit time, however late a visit arrives.
+
+    Visits with an invalid time are not counted. Each micro-batch writes what it
+    adds to each hour; ``hourly_totals`` sums these increments.
     """
-    visits = visit_stream(spark, source, schema, max_files_per_trigger).withColumn(
-        "visit_time", parse_strict_timestamp("visited_at")
-    ).filter(F.col("visit_time").isNotNull())
-    deduped = _dedup(visits, "logged_at", DEDUP_DELAY)
     t = F.col("visit_time")
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
-    changes = deduped.groupBy(hour_start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("clicked") == 1).alias("n_clicks")
+    timed = (
+        visit_stream(spark, source, schema, max_files_per_trigger)
+        .withColumn("visit_time", parse_strict_timestamp("visited_at"))
+        .where(t.isNotNull())
+        .select("visit_id", "logged_at", "clicked", hour_start.alias("window_start"))
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    def write(visits: DataFrame, batch_id: int) -> None:
+        added = visits.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("clicked") == 1).alias("n_clicks")
+        )
+        added.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
+    return _run(timed, write, output, checkpoint, available_now)
 
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str], version_col: str = "batch_id") -> DataFrame:
-    """The row with the highest version for each key of a change log."""
-    order = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
-    return changes.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank", version_col)
+def hourly_totals(increments: DataFrame) -> DataFrame:
+    """The current count of every hour from the increments of all micro-batches."""
+    return increments.groupBy("window_start").agg(F.sum("n_visits").alias("n_visits"), F.sum("n_clicks").alias("n_clicks"))
