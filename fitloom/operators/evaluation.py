@@ -16,7 +16,8 @@ def regression_metrics(df: DataFrame, label_col: str = "label", prediction_col:
     """One row: ``n_rows``, ``rmse`` = sqrt(SSE/n), ``r2`` = 1 - SSE/SST.
 
     SST is about the rows' own label mean; ``var_pop`` keeps it numerically
-    stable for labels with a large mean. One pass, partial aggregation.
+    stable for labels with a large mean; ``r2`` is null for a constant label.
+    One pass, partial aggregation.
     """
     y = F.col(label_col).cast("double")
     err = y - F.col(prediction_col)
@@ -28,7 +29,7 @@ def regression_metrics(df: DataFrame, label_col: str = "label", prediction_col:
     return agg.select(
         "n_rows",
         F.sqrt(F.col("sse") / F.col("n_rows")).alias("rmse"),
-        (F.lit(1.0) - F.col("sse") / (F.col("vy") * F.col("n_rows"))).alias("r2"),
+        (F.lit(1.0) - F.try_divide("sse", F.col("vy") * F.col("n_rows"))).alias("r2"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from fitloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, UNSIGNED_PATTERN
+from fitloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, UNSIGNED_PATTERN, whole
 
 # Broadcast the per-file header table only while it has at most this many files
 # (a header holds a few dozen names, so this keeps the broadcast to megabytes).
@@ -36,7 +36,7 @@ class ParsedLines:
 
 def _strip_cr(text: Column) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _quarantine(lines: DataFrame, reason: Column) -> DataFrame:
@@ -64,8 +64,7 @@ def parse_spend_files(
         .filter((F.col("line_no") > 1) & (F.col("text") != ""))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
     )
-    integer = INTEGER_PATTERN[1:-1]
-    shape_ok = F.col("text").rlike(f"^{integer}(,{integer}){{{width - 1}}}$")
+    shape_ok = F.col("text").rlike(whole(f"{INTEGER_PATTERN}(,{INTEGER_PATTERN}){{{width - 1}}}"))
     in_range = F.size(F.array_compact(F.col("fields").try_cast("array<int>"))) == width
     reason = (
         F.when(F.size("fields") != width, F.lit("field_count"))
@@ -131,9 +130,8 @@ def parse_scan_files(
     joined = _header_join(data, headers)
     expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
     values = F.slice(F.col("fields"), 2, width)
-    decimal = DECIMAL_PATTERN[1:-1]
-    shape_ok = F.col("text").rlike(f"^{UNSIGNED_PATTERN[1:-1]}(,{decimal}){{{width}}}$")
-    index_ok = F.col("fields")[0].rlike(UNSIGNED_PATTERN) & F.col("fields")[0].try_cast("bigint").isNotNull()
+    shape_ok = F.col("text").rlike(whole(f"{UNSIGNED_PATTERN}(,{DECIMAL_PATTERN}){{{width}}}"))
+    index_ok = F.col("fields")[0].rlike(whole(UNSIGNED_PATTERN)) & F.col("fields")[0].try_cast("bigint").isNotNull()
     reason = (
         F.when(F.col("names").isNull(), F.lit("no_header"))
         .when(

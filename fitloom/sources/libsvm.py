@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector
 
 from fitloom.functions.arrays import dense_from_sparse
-from fitloom.functions.text import DECIMAL_PATTERN
+from fitloom.functions.text import DECIMAL_PATTERN, whole
 
-_DECIMAL = DECIMAL_PATTERN[1:-1]
 # A whole valid line: a decimal label, then zero or more index:value tokens.
-_LINE_PATTERN = f"^{_DECIMAL}( +[0-9]+:{_DECIMAL})*$"
+_LINE_PATTERN = whole(f"{DECIMAL_PATTERN}( +[0-9]+:{DECIMAL_PATTERN})*")
 _INT_MAX = 2147483647
 
 
@@ -35,7 +34,7 @@ def parse_libsvm_lines(
     pulled out with ``regexp_extract_all`` and array casts, so the common
     path runs no per-token lambdas.
     """
-    t = F.regexp_replace(F.col(line_col), r"^[ \t]+|[ \t]+$", "")
+    t = F.regexp_replace(F.col(line_col), r"\A[ \t]+|[ \t]+\z", "")
     staged = lines.withColumn("_t", t).withColumn(
         "_idx", F.regexp_extract_all(F.col("_t"), F.lit(" ([0-9]+):"), 1).try_cast("array<bigint>")
     )
@@ -46,7 +45,7 @@ def parse_libsvm_lines(
         .when(F.col("_t").startswith("#"), F.lit("comment"))
         .when(
             ~F.col("_t").rlike(_LINE_PATTERN),
-            F.when(~label_token.rlike(DECIMAL_PATTERN), F.lit("bad_label")).otherwise(F.lit("bad_token")),
+            F.when(~label_token.rlike(whole(DECIMAL_PATTERN)), F.lit("bad_label")).otherwise(F.lit("bad_token")),
         )
         .when(
             (F.size(F.array_compact(idx)) != F.size(idx)) | (F.coalesce(F.array_max(idx), F.lit(0)) > _INT_MAX),
