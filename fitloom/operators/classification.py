@@ -29,10 +29,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from fitloom.session import checkpointed
 
-# Share a per-group coefficient table by broadcast only up to this many groups.
-MAX_BROADCAST_GROUPS = 100_000
-# Per-group systems are solved on the driver; refuse more groups than this.
-MAX_DRIVER_GROUPS = 1_000_000
+# Up to this many groups, the small per-group systems are solved on the driver.
+MAX_DRIVER_GROUPS = 10_000
+# A group whose rows' weights p * (1 - p) add up to less than this is separated.
+MIN_WEIGHT = 1e-6
 
 
 @dataclass
@@ -158,10 +158,11 @@ def fit_logistic_by_group(
     iteration is one pass over the persisted rows: per-group sums of
     w*x*x' and x*(y - p) come from one grouped aggregation (combined
     map-side, so a group holding a large share of rows is spread over every
-    task). The current coefficients reach the rows as a literal map while
-    there are at most ``MAX_LITERAL_GROUPS`` groups, else through a
-    broadcast join (up to ``MAX_BROADCAST_GROUPS``), else a salted shuffle
-    join.
+    task).
+
+    A group without a finite optimum (one class only, or classes that the
+    features separate) gets null values; other groups are not affected. A
+    constant feature shares its effect with the intercept.
 
     Up to ``MAX_DRIVER_GROUPS`` groups, the small d x d systems are solved
     on the driver. Beyond that the coefficient table stays distributed: the
@@ -195,46 +196,17 @@ def fit_logistic_by_group(
     out = []
     for g, b in beta.items():
         values = list(b[1:]) + [b[0]]
-        out += [(g, t, float(v), sizes[g]) for t, v in zip(terms, values)]
+        out += [(g, t, None if np.isnan(v) else float(v), sizes[g]) for t, v in zip(terms, values)]
     return spark.createDataFrame(out, f"{group_col} string, term string, value double, n_rows bigint")
 
 
-# A literal map is searched key by key for every row, so it carries only a
-# few groups; beyond this a broadcast hash join looks coefficients up.
-MAX_LITERAL_GROUPS = 64
-# Copies of the coefficient table in the salted join used beyond broadcast size.
-GROUP_SALTS = 32
-
-
-def _join_coefficients(data: DataFrame, coefs: DataFrame, n_groups: int) -> DataFrame:
+def _with_coefficients(data: DataFrame, coefs: DataFrame) -> DataFrame:
     """Rows of the fitted groups with their coefficient array ``_b``.
 
-    ``coefs`` holds one row per group (``_g``, ``_b``). Broadcast while the
-    group count is within ``MAX_BROADCAST_GROUPS``; beyond it, a salted
-    shuffle join spreads each group's rows over ``GROUP_SALTS`` tasks, each
-    meeting its own copy of the group's coefficients.
+    ``coefs`` holds one row per group. Its size is known, so Spark broadcasts
+    it while it is small and otherwise splits the rows of large groups.
     """
-    coefs = coefs.select("_g", "_b")
-    if n_groups <= MAX_BROADCAST_GROUPS:
-        return data.join(F.broadcast(coefs), "_g")
-    salt_of_row = F.pmod(F.xxhash64(*[c for c in data.columns if c != "_g"]), F.lit(GROUP_SALTS))
-    salted = data.withColumn("_salt", salt_of_row)
-    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(GROUP_SALTS - 1).cast("bigint"))
-    copies = coefs.withColumn("_salt", F.explode(salts))
-    return salted.join(copies, ["_g", "_salt"]).drop("_salt")
-
-
-def _coefficient_lookup(spark: SparkSession, data: DataFrame, beta: dict) -> DataFrame:
-    """Rows of the fitted groups with a column ``_b`` of their coefficients."""
-    if len(beta) <= MAX_LITERAL_GROUPS:
-        pairs = []
-        for g, b in beta.items():
-            pairs += [F.lit(g), F.array(*[F.lit(float(v)) for v in b])]
-        lookup = F.create_map(*pairs)
-        return data.withColumn("_b", lookup[F.col("_g")]).filter(F.col("_b").isNotNull())
-    schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
-    coefs = spark.createDataFrame([(g, [float(v) for v in b]) for g, b in beta.items()], schema)
-    return _join_coefficients(data, coefs, len(beta))
+    return data.join(coefs.select("_g", "_b"), "_g")
 
 
 def _hessian_pairs(d: int) -> list[tuple[int, int]]:
@@ -259,16 +231,31 @@ def _newton_steps(grad: np.ndarray, hess: np.ndarray) -> np.ndarray:
     """Newton steps for stacked systems: grad (m, d), hess (m, d, d).
 
     Each system is solved after symmetric diagonal scaling, which keeps
-    features of very different magnitude well conditioned.
+    features of very different magnitude well conditioned. Singular systems
+    (a constant or repeated feature) get the smallest step that solves them.
+    Where every row's probability has reached 0 or 1 there is no optimum, and
+    the step is NaN.
     """
+    step = np.full(grad.shape, np.nan)
     diag = np.diagonal(hess, axis1=1, axis2=2)
-    scale = 1.0 / np.sqrt(np.maximum(diag, 1e-300))
-    scaled = hess * scale[:, :, None] * scale[:, None, :]
-    return scale * np.linalg.solve(scaled, (grad * scale)[:, :, None])[:, :, 0]
+    with np.errstate(invalid="ignore"):
+        live = np.flatnonzero(np.isfinite(grad).all(axis=1) & np.isfinite(hess).all(axis=(1, 2)) & (diag[:, 0] > MIN_WEIGHT))
+    if not len(live):
+        return step
+    scale = 1.0 / np.sqrt(np.where(diag[live] > 0, diag[live], 1.0))
+    scaled = hess[live] * scale[:, :, None] * scale[:, None, :]
+    right = (grad[live] * scale)[:, :, None]
+    singular = np.linalg.cond(scaled) > 1e12
+    solved = np.empty_like(right)
+    solved[~singular] = np.linalg.solve(scaled[~singular], right[~singular])
+    solved[singular] = np.linalg.pinv(scaled[singular], rcond=1e-10, hermitian=True) @ right[singular]
+    step[live] = scale * solved[:, :, 0]
+    return step
 
 
 def _relative_steps(step: np.ndarray, new: np.ndarray) -> np.ndarray:
-    return np.max(np.abs(step) / np.maximum(np.abs(new), 1.0), axis=1)
+    """Largest relative change of each group; 0 for groups without an optimum."""
+    return np.nan_to_num(np.max(np.abs(step) / np.maximum(np.abs(new), 1.0), axis=1), nan=0.0)
 
 
 def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
@@ -282,18 +269,25 @@ def _stacked(records, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _newton_by_group(spark, data: DataFrame, sizes: dict, d: int, max_iter: int, tol: float) -> dict:
-    """Grouped Newton iteration solved on the driver; ``sizes`` is not empty."""
+    """Grouped Newton iteration solved on the driver; NaN for groups without an optimum.
+
+    Groups leave the passes as soon as they are done.
+    """
     beta = {g: np.zeros(d) for g in sizes}
+    open_ = set(sizes)
+    schema = StructType([StructField("_g", StringType()), StructField("_b", ArrayType(DoubleType()))])
     for _ in range(max_iter):
-        sums = _newton_sums(_coefficient_lookup(spark, data, beta), d).collect()
+        coefs = spark.createDataFrame([(g, beta[g].tolist()) for g in open_], schema)
+        sums = _newton_sums(_with_coefficients(data, coefs), d).collect()
         groups = [r["_g"] for r in sums]
         grad, hess = _stacked({c: [r[c] for r in sums] for c in sums[0].asDict()}, d)
         step = _newton_steps(grad, hess)
         new = np.array([beta[g] for g in groups]) + step
         beta.update(zip(groups, new))
-        if float(np.max(_relative_steps(step, new))) < tol:
+        open_ = {g for g, moved in zip(groups, _relative_steps(step, new)) if moved >= tol}
+        if not open_:
             break
-    return beta
+    return beta | {g: np.full(d, np.nan) for g in open_}
 
 
 def _newton_by_group_distributed(
@@ -304,7 +298,6 @@ def _newton_by_group_distributed(
     Returns ``_g, n, _b`` (intercept first in ``_b``).
     """
     coefs = checkpointed(spark, sized.select("_g", "n", F.array_repeat(F.lit(0.0), d).alias("_b")))
-    n_groups = coefs.count()
     schema = "_g string, n bigint, _b array<double>, _step double"
 
     def solve(batches):
@@ -321,13 +314,14 @@ def _newton_by_group_distributed(
             )
 
     for _ in range(max_iter):
-        sums = _newton_sums(_join_coefficients(data, coefs, n_groups), d)
+        sums = _newton_sums(_with_coefficients(data, coefs), d)
         stepped = checkpointed(spark, sums.join(coefs, "_g").mapInPandas(solve, schema))
         worst = stepped.agg(F.max("_step")).first()[0]
-        coefs = stepped.drop("_step")
+        coefs = stepped
         if worst is None or worst < tol:
             break
-    return coefs
+    unfinished = F.col("_step") >= tol
+    return coefs.select("_g", "n", F.when(unfinished, F.array_repeat(F.lit(float("nan")), d)).otherwise(F.col("_b")).alias("_b"))
 
 
 def _coefficient_rows(coefs: DataFrame, group_col: str, terms: Sequence[str]) -> DataFrame:
@@ -339,4 +333,4 @@ def _coefficient_rows(coefs: DataFrame, group_col: str, terms: Sequence[str]) ->
         F.col("_g").alias(group_col),
         F.col("n").alias("n_rows"),
         F.inline(F.arrays_zip(names.alias("term"), values.alias("value"))),
-    ).select(group_col, "term", "value", "n_rows")
+    ).select(group_col, "term", F.nanvl("value", F.lit(None).cast("double")).alias("value"), "n_rows")

@@ -174,15 +174,11 @@ def test_assembled_vector_order(spark, root):
         assert r["features"] == expected
 
 
-@pytest.mark.parametrize("lookup", ["literal", "broadcast", "salted", "distributed", "distributed_salted"])
-def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
+@pytest.mark.parametrize("solve_on", ["driver", "executors"])
+def test_grouped_fit_skips_small_groups(spark, monkeypatch, solve_on):
     from fitloom.operators import classification
 
-    if lookup != "literal":
-        monkeypatch.setattr(classification, "MAX_LITERAL_GROUPS", 0)
-    if lookup.endswith("salted"):
-        monkeypatch.setattr(classification, "MAX_BROADCAST_GROUPS", 0)
-    if lookup.startswith("distributed"):
+    if solve_on == "executors":
         monkeypatch.setattr(classification, "MAX_DRIVER_GROUPS", 0)
     # Made-up rows: groups g1, g3 and g4 have enough rows (with different
     # coefficients and sizes), g2 does not.
@@ -209,6 +205,31 @@ def test_grouped_fit_skips_small_groups(spark, monkeypatch, lookup):
         assert got["x"]["n_rows"] == len(ys)
 
 
+@pytest.mark.parametrize("solve_on", ["driver", "executors"])
+def test_groups_without_an_optimum_do_not_disturb_the_others(spark, monkeypatch, solve_on):
+    from fitloom.operators import classification
+
+    if solve_on == "executors":
+        monkeypatch.setattr(classification, "MAX_DRIVER_GROUPS", 0)
+    # Made-up rows: one sound group, one of a single class, one that the
+    # feature separates and one whose feature never changes.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=300)
+    y = (rng.random(300) < 1 / (1 + np.exp(0.3 - x))).astype(float)
+    rows = [("sound", float(a), float(b)) for a, b in zip(x, y)]
+    rows += [("one class", float(a), 1.0) for a in x[:80]]
+    rows += [("separated", float(a), float(a > 0)) for a in x[:80]]
+    rows += [("constant", 2.0, float(i % 4 == 0)) for i in range(80)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {}
+    for r in classification.fit_logistic_by_group(df, "g", ["x"], "y").collect():
+        got.setdefault(r["g"], {})[r["term"]] = r["value"]
+    beta, b0 = numeric.logistic_newton(x[:, None], y)
+    assert math.isclose(got["sound"]["x"], beta[0], rel_tol=1e-8) and math.isclose(got["sound"]["intercept"], b0, rel_tol=1e-8)
+    assert got["one class"] == got["separated"] == {"x": None, "intercept": None}
+    assert math.isclose(got["constant"]["intercept"] + 2 * got["constant"]["x"], math.log(20 / 60), rel_tol=1e-8)
+
+
 def test_holdout_metrics_follow_confusion(spark, root):
     cells = {(r["label"], r["prediction"]): r["n"] for r in passengers.passenger_survival_confusion(spark, root).collect()}
     m = passengers.passenger_survival_holdout_metrics(spark, root).first()
