@@ -111,6 +111,10 @@ class BytePairTokenizer:
         longest_first = sorted(self.special, key=len, reverse=True)
         return re.compile("|".join(map(re.escape, longest_first))) if self.special else None
 
+    def forget(self) -> None:
+        """Free the ids of the chunks met so far."""
+        self._met[:] = {}, {}
+
     def encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of each chunk: from the lexicon, or merged word by word when it lacks the chunk."""
         found = self._words.find([c.encode() for c in chunks]) if self._words else [None] * len(chunks)
@@ -210,6 +214,8 @@ def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
                     yield packed(met)
                     met.clear()
         yield packed(met)
+        met.clear()
+        pa.default_memory_pool().release_unused()
 
     def packed(met: Counter[str]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(met), pa.string()), pa.array(met.values(), pa.int64())], names=["word", "n"])
@@ -261,7 +267,7 @@ def encode_documents(documents: DataFrame, tokenizer: BytePairTokenizer, text: s
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [_id_lists(list(shared.value.encode_all(t.as_py() or "" for t in texts)))]
 
-    return add_text_columns(documents, text, "ids array<int>", encode)
+    return add_text_columns(documents, text, "ids array<int>", encode, lambda: shared.value.forget())
 
 
 def decode_documents(encoded: DataFrame, tokenizer: BytePairTokenizer, ids: str = "ids") -> DataFrame:
@@ -286,7 +292,7 @@ def round_trip_digests(documents: DataFrame, tokenizer: BytePairTokenizer, text:
         n_tokens, of_ids, of_text = zip(*rows, strict=True) if rows else ((), (), ())
         return [pa.array(n_tokens, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
 
-    return add_text_columns(documents, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return add_text_columns(documents, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests, lambda: shared.value.forget())
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:

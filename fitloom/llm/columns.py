@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+#: Rows that are computed and sent on at once, so results of a whole batch never add up in a worker.
+SLICE_ROWS = 500
+
+
 def add_text_columns(
-    df: DataFrame, text: str, added: str, compute: Callable[[pa.Array], list[pa.Array]]
+    df: DataFrame,
+    text: str,
+    added: str,
+    compute: Callable[[pa.Array], list[pa.Array]],
+    done: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Append the columns of schema ``added``, computed from ``text`` in Arrow batches.
 
-    ``compute`` gets one batch of texts and returns one array per new column.
+    ``compute`` gets some texts and returns one array per new column; ``done``
+    is called at the end of every task to free what ``compute`` has kept.
     Columns that already have such a name are replaced. Runs without a shuffle.
     """
     fields = _parse_datatype_string(added)
@@ -27,7 +36,11 @@ def add_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch.column(place))], names=names)
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(place))], names=names)
+        done()
+        pa.default_memory_pool().release_unused()  # idle workers keep what they hold
 
     return rest.mapInArrow(run, StructType([*rest.schema.fields, *fields.fields]))
 
