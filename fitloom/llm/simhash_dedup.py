@@ -259,7 +259,14 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(documents)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The document with the smallest id of every near-duplicate group, with all its columns.
+
+    Rows are told apart by id and text, so different texts under one id are
+    judged one by one, rows without an id count after all others, and one of
+    several equal rows stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    keyed = documents.withColumn("_row", row)
+    groups = near_duplicate_groups(keyed, doc_id="_row")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)

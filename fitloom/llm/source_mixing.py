@@ -52,37 +52,23 @@ def text_quality(text: str) -> Column:
     return F.greatest(F.lit(0.1), F.lit(1.0) - F.coalesce(F.try_divide(F.lit(5) * symbols, F.length(text)), F.lit(0)))
 
 
-def mix_sources(
-    documents: DataFrame,
-    source: str = "source",
-    doc_id: str = "doc_id",
-    text: str = "text",
-    quality: Column | None = None,
-    share: float = MIX_SHARE,
-    weights: Sequence[float] = SOURCE_WEIGHTS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Decide how often each document goes into the mix.
-
-    Returns one row per input row: doc_id, source, size (words), source_size,
-    target (words wanted from its source), n_copies and taken (words used).
-    Rows without a source are a source of their own, the last. Empty texts are
-    never needed and get no copy. Rows that share an id share their draw. The
-    draw depends on ``seed`` and the ids alone, so reruns agree.
-    """
-    spark = documents.sparkSession
-    quality = text_quality(text) if quality is None else quality
+def draw_key(doc_id: str, text: str, quality: Column | None = None, seed: int = SEED) -> Column:
+    """Exponential draw of a document, divided by its quality weight; the smallest keys are taken first."""
     unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = checkpointed(
-        spark,
-        documents.select(
-            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"),
-            (-F.log(unit) / quality).alias("key"),
-        ),
-    )
-    place = F.floor(KEY_BINS * (1 - F.exp(-F.col("key")))).cast("int")
-    drawn = drawn.withColumn("bin", F.least(place, F.lit(KEY_BINS - 1)))
+    return -F.log(unit) / (text_quality(text) if quality is None else quality)
+
+
+def _bin(key: str) -> Column:
+    return F.least(F.floor(KEY_BINS * (1 - F.exp(-F.col(key)))).cast("int"), F.lit(KEY_BINS - 1))
+
 
+def plan_sources(drawn: DataFrame, share: float = MIX_SHARE, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """One row per source: its size and target, its whole passes, and the last bin and key of the partial one.
+
+    ``drawn`` holds source, doc_id, size and key of every document.
+    """
+    spark = drawn.sparkSession
+    drawn = drawn.withColumn("bin", _bin("key"))
     totals = drawn.groupBy("source").agg(F.sum("size").alias("n")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in totals]
@@ -109,15 +95,57 @@ def mix_sources(
         .agg(F.max(F.when(F.col("upto") - F.col("size") / 2 <= F.col("left"), F.col("key"))).alias("last_key"))
         .select(F.col("source").alias("cut_source"), "last_bin", F.coalesce("last_key", F.lit(-1.0)).alias("last_key"))
     )
-    plan_of_source = checkpointed(
+    return checkpointed(
         spark, budgets.join(cuts, F.col("in_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
     )
-    extra = (F.col("bin") < F.col("last_bin")) | ((F.col("bin") == F.col("last_bin")) & (F.col("key") <= F.col("last_key")))
+
+
+def add_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``n_copies`` and the source's plan to rows with source, size and key; the plan is one row per source."""
+    extra = (_bin("key") < F.col("last_bin")) | ((_bin("key") == F.col("last_bin")) & (F.col("key") <= F.col("last_key")))
     copies = F.when(F.col("size") > 0, F.col("passes") + F.coalesce(extra, F.lit(False)).cast("int")).otherwise(0)
-    return (
-        drawn.join(F.broadcast(plan_of_source), of_source)
-        .withColumn("n_copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "n_copies", (F.col("n_copies") * F.col("size")).alias("taken"))
+    return drawn.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("in_source"))).withColumn("n_copies", copies)
+
+
+def draw_documents(
+    documents: DataFrame,
+    source: str = "source",
+    doc_id: str = "doc_id",
+    text: str = "text",
+    quality: Column | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """``(doc_id, source, size, key)`` of every document, written once: later steps don't read texts."""
+    drawn = documents.select(
+        F.col(doc_id).alias("doc_id"),
+        F.col(source).alias("source"),
+        word_count(text).alias("size"),
+        draw_key(doc_id, text, quality, seed).alias("key"),
+    )
+    return checkpointed(documents.sparkSession, drawn)
+
+
+def mix_sources(
+    documents: DataFrame,
+    source: str = "source",
+    doc_id: str = "doc_id",
+    text: str = "text",
+    quality: Column | None = None,
+    share: float = MIX_SHARE,
+    weights: Sequence[float] = SOURCE_WEIGHTS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Decide how often each document goes into the mix.
+
+    Returns one row per input row: doc_id, source, size (words), source_size,
+    target (words wanted from its source), n_copies and taken (words used).
+    Rows without a source are a source of their own, the last. Empty texts are
+    never needed and get no copy. Rows that share an id share their draw. The
+    draw depends on ``seed`` and the ids alone, so reruns agree.
+    """
+    drawn = draw_documents(documents, source, doc_id, text, quality, seed)
+    return add_copies(drawn, plan_sources(drawn, share, weights)).select(
+        "doc_id", "source", "size", "source_size", "target", "n_copies", (F.col("n_copies") * F.col("size")).alias("taken")
     )
 
 
@@ -127,10 +155,14 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_corpus(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The mix itself: every document as often as it was drawn, in its own columns."""
-    copies = mix_sources(documents).where("n_copies > 0").select(F.col("doc_id").alias("_id"), F.col("n_copies").alias("_copies")).distinct()
-    return (
-        documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
+    """The mix itself: every document as often as it was drawn, in its own columns.
+
+    Each row is judged by itself against its source's plan, so texts are not
+    shuffled and rows that share an id don't multiply each other.
+    """
+    plan = plan_sources(draw_documents(documents))
+    drawn = documents.select(
+        F.struct(*documents.columns).alias("document"), "source", word_count("text").alias("size"), draw_key("doc_id", "text").alias("key")
     )
+    copies = add_copies(drawn, plan).where("n_copies > 0")
+    return copies.select("document", F.explode(F.sequence(F.lit(1), F.col("n_copies")))).select("document.*")

@@ -39,6 +39,15 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert source_mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_do_not_multiply(spark):
+    rows = [(1 if i < 20 else i, f"word {'#' * (i % 7)} {i}", "ab"[i % 2]) for i in range(200)] + [(None, "no id here", "a")] * 3
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = sum(r["n_copies"] for r in source_mixing.mix_sources(documents).collect())
+    mixed = source_mixing.mixed_corpus(spark, documents, "")
+    assert mixed.count() == taken
+    assert mixed.where("doc_id is not null").groupBy("doc_id", "text").count().where("count > 2").isEmpty()
+
+
 def test_better_documents_are_likelier(spark):
     rows = [(i, "w " * 10 + ("#" * 12 if i % 2 else ""), "a") for i in range(4000)]
     mix = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.3).collect()

@@ -157,6 +157,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark):
+    copied, other = " ".join(f"w{i}" for i in range(400)), "this text shares its id with a copy"
+    rows = [(1, copied, "s"), (2, copied, "s"), (2, other, "s"), (2, other, "s"), (None, "nobody numbered this text", "s"), (None, copied, "t")]
+    kept = simhash_dedup.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "nobody numbered this text"), (1, copied), (2, other)]
+
+
 def test_lexicon_returns_what_was_compiled(tmp_path):
     draw = random.Random(2)
     words = {bytes(draw.choices(b"abcde\xff\x00", k=draw.randrange(1, 9))) for _ in range(3000)}
