@@ -265,8 +265,8 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str)
     judged one by one, rows without an id count after all others, and one of
     several equal rows stays.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
-    keyed = documents.withColumn("_row", row)
-    groups = near_duplicate_groups(keyed, doc_id="_row")
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    parts = {"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text_hash": F.xxhash64("text")}
+    keyed = documents.withColumns(parts)
+    groups = near_duplicate_groups(keyed.withColumn("_row", F.struct(*parts)), doc_id="_row")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    return keyed.join(kept, list(parts), "left_semi").dropDuplicates(list(parts)).select(*documents.columns)
