@@ -62,11 +62,6 @@ def confusion_matrix(
     )
 
 
-def wssse(df: DataFrame, distance_col: str) -> float:
-    """Sum of squared distances to the nearest centre."""
-    return float(df.agg(F.sum(distance_col)).first()[0] or 0.0)
-
-
 def prediction_pairs(df: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
     """``prediction, label`` as doubles: the input of classification metrics."""
     return df.select(

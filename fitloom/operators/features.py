@@ -136,7 +136,3 @@ def fit_principal_axes(df: DataFrame, vector_col: str, k: int, total_variance: f
         trace = float(total_variance)
     shares = [float(s) for s in model.explainedVariance.toArray()]
     return PrincipalAxes(axes, [s * trace for s in shares], shares, trace)
-
-
-def vector_as_array(col: str) -> Column:
-    return vector_to_array(F.col(col), "float64")

@@ -11,11 +11,6 @@ from pyspark.sql.types import DoubleType, FloatType
 from fitloom.functions.timeparse import hour_of_day
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order."""
-    return df.select(*columns)
-
-
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null, or a NaN in a float column, among ``columns``.
 
@@ -24,11 +19,6 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(columns))
 
 
-def with_hour(df: DataFrame, text_col: str, output_col: str = "hour") -> DataFrame:
-    """Append the hour 0-23 of a strict ``yyyy-MM-dd HH:mm:ss`` text time."""
-    return df.withColumn(output_col, hour_of_day(text_col))
-
-
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, row count, null count and NaN count.
 

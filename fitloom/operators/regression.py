@@ -40,9 +40,6 @@ class LinearFit:
             total = total + F.col(c).cast("double") * F.lit(b)
         return total
 
-    def score_array(self, values_col: str) -> Column:
-        return F.lit(self.intercept) + dot_with(values_col, self.coefficients)
-
 
 def linear_regression(
     features_col: str = "features",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +12,8 @@ from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
 from fitloom.operators.prepare import drop_missing, wide_to_long
-from fitloom.operators.regression import coefficient_intervals, fit_linear, fit_report
-from fitloom.operators.selection import grid_search
+from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report
+from fitloom.operators.selection import Candidate, grid_search
 from fitloom.operators.stats import approx_quantiles, numeric_summary
 from fitloom.plans.members import regression_workflow
 from fitloom.session import read_table, run_dir
@@ -125,48 +128,51 @@ def listing_wide_to_long(spark: SparkSession, root: str) -> DataFrame:
     return wide_to_long(read_table(spark, root, "home_listings"), ["listing_id"], NUMERIC_COLUMNS)
 
 
-def _tuning_sets(spark: SparkSession, root: str):
-    rows = complete_listings(read_table(spark, root, "home_listings"), TUNING_FEATURES)
-    rows = assemble(rows, TUNING_FEATURES)
-    train, test = keyed_split(rows, "listing_id", OUTER_SALT, 0.7)
-    fit_rows, validation = keyed_split(train, "listing_id", INNER_SALT, 0.8)
-    return train, test, fit_rows, validation
+@dataclass
+class RidgeTuning:
+    """Candidates with their validation r2, the keyed sets, and one example row as name/value pairs."""
 
+    candidates: list[Candidate]
+    train: DataFrame
+    test: DataFrame
+    example: DataFrame
+    fit: Callable[[DataFrame, dict], LinearFit]
 
-def _ridge(rows: DataFrame, params: dict):
-    return fit_linear(rows, TUNING_FEATURES, label_col="price", reg_param=params["reg_param"])
+    def predictions(self) -> DataFrame:
+        """The test rows with the prediction of the best candidate, fitted on all training rows."""
+        best = next(c for c in self.candidates if c.is_best)
+        return self.fit(self.train, best.params).model.transform(self.test)
 
 
-def _score(fit, rows: DataFrame) -> DataFrame:
-    return fit.model.transform(rows).withColumnRenamed("price", "label")
+def ridge_workflow(
+    rows: DataFrame, key: str, label: str, features: Sequence[str], penalties: Sequence[float] = RIDGE_GRID
+) -> RidgeTuning:
+    """Choose a ridge penalty by r2 on keyed splits (70/30, then 80/20) of the complete rows."""
+    complete = drop_missing(rows.select(key, label, *features), [label, *features])
+    train, test = keyed_split(assemble(complete, features), key, OUTER_SALT, 0.7)
+    fit_rows, validation = keyed_split(train, key, INNER_SALT, 0.8)
 
+    def fit(frame: DataFrame, params: dict) -> LinearFit:
+        return fit_linear(frame, features, label_col=label, **params)
 
-def _ridge_search(spark: SparkSession, root: str):
-    train, test, fit_rows, validation = _tuning_sets(spark, root)
-    results = grid_search(
-        fit_rows,
-        validation,
-        [{"reg_param": v} for v in RIDGE_GRID],
-        _ridge,
-        _score,
-        metric="r2",
-    )
-    return train, test, results
+    grid = [{"reg_param": p} for p in penalties]
+    candidates = grid_search(fit_rows, validation, grid, fit, lambda f, df: f.model.transform(df), metric="r2", label_col=label)
+    return RidgeTuning(candidates, train, test, wide_to_long(complete.limit(1), [key], [label, *features]), fit)
+
+
+def _listing_tuning(spark: SparkSession, root: str) -> RidgeTuning:
+    return ridge_workflow(read_table(spark, root, "home_listings"), "listing_id", "price", TUNING_FEATURES)
 
 
 def listing_ridge_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Validation r2 of each ridge penalty, with the winner marked."""
-    _, _, results = _ridge_search(spark, root)
-    rows = [(c.params["reg_param"], c.metric, c.is_best) for c in results]
+    rows = [(c.params["reg_param"], c.metric, c.is_best) for c in _listing_tuning(spark, root).candidates]
     return spark.createDataFrame(rows, "reg_param double, r2 double, is_best boolean")
 
 
 def listing_tuned_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Refit the winning ridge penalty on all training rows; predict test rows."""
-    train, test, results = _ridge_search(spark, root)
-    best = next(c for c in results if c.is_best)
-    fit = _ridge(train, best.params)
-    return fit.model.transform(test).select("listing_id", "price", "prediction")
+    return _listing_tuning(spark, root).predictions().select("listing_id", "price", "prediction")
 
 
 def listing_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -22,26 +22,21 @@ from fitloom.operators.features import assembler, category_dictionary, indexer,
 from fitloom.operators.prepare import drop_missing
 from fitloom.session import read_table
 
-REQUIRED = ["survived", "pclass", "name", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+FEATURES = ["pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
 CATEGORIES = ["sex", "embarked"]
 SPLIT_SALT = "12345"
 
 
-def complete_passengers(passengers: DataFrame) -> DataFrame:
-    """Passengers with no missing label, feature or name; label as double."""
-    kept = drop_missing(passengers, REQUIRED)
-    return kept.select(
-        "passenger_id",
-        F.col("survived").cast("double").alias("label"),
-        "pclass",
-        "name",
-        "sex",
-        "age",
-        "sibsp",
-        "parch",
-        "fare",
-        "embarked",
-    )
+def complete_passengers(
+    passengers: DataFrame,
+    key: str = "passenger_id",
+    label: str = "survived",
+    features: Sequence[str] = FEATURES,
+    required: Sequence[str] = ("name",),
+) -> DataFrame:
+    """Passengers with no missing label, feature or other required column; label as double."""
+    kept = drop_missing(passengers, [label, *features, *required])
+    return kept.select(key, F.col(label).cast("double").alias("label"), features[0], *required, *features[1:])
 
 
 def encoding_stages(categories: Sequence[str] = CATEGORIES) -> list:
@@ -52,11 +47,9 @@ def encoding_stages(categories: Sequence[str] = CATEGORIES) -> list:
     ]
 
 
-FEATURE_ORDER = ["pclass", "sex_vec", "age", "sibsp", "parch", "fare", "embarked_vec"]
-
-
-def feature_stages() -> list:
-    return encoding_stages() + [assembler(FEATURE_ORDER)]
+def feature_stages(features: Sequence[str] = FEATURES, categories: Sequence[str] = CATEGORIES) -> list:
+    """Encoding of the categories, then one vector of all features in their order."""
+    return encoding_stages(categories) + [assembler([f"{c}_vec" if c in categories else c for c in features])]
 
 
 @dataclass
@@ -70,17 +63,25 @@ class SurvivalRun:
 
 
 def survival_workflow(
-    passengers: DataFrame, key: str = "passenger_id", preview_rows: int = 5
+    passengers: DataFrame,
+    *extra: str,
+    key: str = "passenger_id",
+    label: str = "survived",
+    features: Sequence[str] = FEATURES,
+    categories: Sequence[str] = CATEGORIES,
+    required: Sequence[str] = ("name",),
+    preview_rows: int = 5,
 ) -> SurvivalRun:
     """Keyed 70/30 split of complete passengers; pipeline fit on training rows.
 
     The stage list (indexer, encoder, assembler, logistic regression) is
     fitted on training rows only and replayed on test rows, so a category
-    seen only in test rows is an error.
+    seen only in test rows is an error. Scored rows keep the key and the
+    ``extra`` feature columns.
     """
-    complete = complete_passengers(passengers)
+    complete = complete_passengers(passengers, key, label, features, required)
     train, test = keyed_split(complete, key, SPLIT_SALT, 0.7)
-    pipeline = Pipeline(stages=feature_stages() + [logistic_estimator()])
+    pipeline = Pipeline(stages=feature_stages(features, categories) + [logistic_estimator()])
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = pipeline.fit(train)
@@ -88,14 +89,14 @@ def survival_workflow(
         train.unpersist()
     scored = model.transform(test)
     probability = probability_from_scored(scored)
-    scored = scored.select(key, "pclass", "label", probability.alias("probability")).withColumn(
+    scored = scored.select(key, *extra, "label", probability.alias("probability")).withColumn(
         "prediction", predicted_class(F.col("probability"))
     )
     return SurvivalRun(model, scored, train, test, list(passengers.columns), passengers.orderBy(key).limit(preview_rows))
 
 
-def _survival_run(spark: SparkSession, root: str) -> SurvivalRun:
-    return survival_workflow(read_table(spark, root, "voyage_passengers"))
+def _survival_run(spark: SparkSession, root: str, *extra: str) -> SurvivalRun:
+    return survival_workflow(read_table(spark, root, "voyage_passengers"), *extra)
 
 
 def passenger_survival_auc_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +106,7 @@ def passenger_survival_auc_by_class(spark: SparkSession, root: str) -> DataFrame
     passengers; AUC within each class shows how well the model ranks
     survivors once the class itself (a strong feature) is held fixed.
     """
-    scored = _survival_run(spark, root).scored
+    scored = _survival_run(spark, root, "pclass").scored
     roc = area_under_roc_by_group(scored, "pclass", "probability", "label")
     return roc.select(
         "pclass", F.col("n_rows").alias("n_passengers"), F.col("n_positive").alias("n_survived"), "auc"

@@ -134,8 +134,7 @@ def csv_ingest_scan_files(spark: SparkSession, root: str, output: str | None = N
     """Typed rows of uploaded measurement files with a leading row index."""
     parsed = parse_scan_files(read_table(spark, root, "csv_lines"), SCAN_COLUMNS)
     path = output or run_dir(spark, "scan_files")
-    parsed.rows.write.mode("overwrite").parquet(f"{path}/rows")
-    parsed.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    parsed.write(path)
     return spark.read.parquet(f"{path}/rows")
 
 

@@ -11,17 +11,24 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.keyed import keyed_split
-from fitloom.operators.classification import fit_logistic, predicted_class
+from fitloom.operators.classification import fit_logistic, predicted_class, probability_from_scored
 from fitloom.operators.clustering import Clustering, assign, centers_table, fit_kmeans, renumber
 from fitloom.operators.regression import LinearFit, fit_linear, fit_report, history_table
 from fitloom.operators.selection import grid_search
 from fitloom.session import checkpointed, read_table, run_dir
-from fitloom.sources.libsvm import libsvm_dense_vectors, parse_libsvm_lines, source_width
+from fitloom.sources.libsvm import (
+    check_libsvm_lines,
+    libsvm_vectors,
+    parse_libsvm_lines,
+    source_width,
+    split_checked_lines,
+)
 from fitloom.plans.members import spend_run
 
 ELASTIC_NET = dict(reg_param=0.3, elastic_net_param=0.8)
@@ -38,22 +45,26 @@ def parsed_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def source_vectors(spark: SparkSession, root: str, source: str) -> tuple[DataFrame, int]:
-    """Valid lines of one source with dense ``features``, and the width.
+    """Valid lines of one source with sparse ``features``, and the width.
 
     The parsed lines are checkpointed, so the text is parsed once however
     many passes the width, the fit and the scoring make.
     """
     parsed = checkpointed(spark, parsed_lines(spark, root)[0].filter(F.col("source") == source))
     width = source_width(parsed)
-    return libsvm_dense_vectors(parsed, width), width
+    return libsvm_vectors(parsed, width), width
 
 
 def libsvm_parse(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Parse every line; write parsed rows and the quarantine as tables."""
-    parsed, quarantine = parsed_lines(spark, root)
     path = output or run_dir(spark, "libsvm_parse")
-    parsed.write.mode("overwrite").parquet(f"{path}/parsed")
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    checked = check_libsvm_lines(read_table(spark, root, "libsvm_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed, quarantine = split_checked_lines(checked)
+        parsed.write.mode("overwrite").parquet(f"{path}/parsed")
+        quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{path}/parsed")
 
 
@@ -61,7 +72,9 @@ def sparse_column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stored entries and their sum per source and position, with widths."""
     parsed = parsed_lines(spark, root)[0]
     entries = parsed.select("source", F.inline(F.arrays_zip(F.col("indices").alias("pos"), F.col("vals").alias("v"))))
-    stats = entries.groupBy("source", "pos").agg(F.count(F.lit(1)).alias("n_entries"), F.sum("v").alias("total"))
+    stats = checkpointed(
+        spark, entries.groupBy("source", "pos").agg(F.count(F.lit(1)).alias("n_entries"), F.sum("v").alias("total"))
+    )
     widths = stats.groupBy("source").agg((F.max("pos") + 1).cast("int").alias("width"))
     return stats.join(widths, "source").select("source", F.col("pos").cast("int").alias("pos"), "n_entries", "total", "width")
 
@@ -133,17 +146,11 @@ def sparse_classification_elastic_net(spark: SparkSession, root: str) -> DataFra
 def sparse_classification_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability and predicted class of every valid binary sparse line.
 
-    Scores with the elastic-net logistic model as one JVM expression (dot
-    product with literal coefficients), so scoring is a single map pass.
+    The elastic-net logistic model is applied to each line's own entries.
     """
     rows, _, fit = _sparse_classifier(spark, root)
-    eta = F.lit(fit.intercept) + F.aggregate(
-        F.zip_with(vector_to_array("features"), F.array(*[F.lit(b) for b in fit.coefficients]), lambda a, b: a * b),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
-    )
-    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    return rows.select("line_id", "label", probability.alias("probability")).withColumn(
+    scored = fit.model.transform(rows)
+    return scored.select("line_id", "label", probability_from_scored(scored).alias("probability")).withColumn(
         "prediction", predicted_class(F.col("probability"))
     )
 
@@ -187,9 +194,6 @@ def sparse_tuned_predictions(spark: SparkSession, root: str) -> DataFrame:
     return fit(train, best.params).model.transform(test).select("line_id", "label", "prediction")
 
 
-POINT_COLUMNS = ["x1", "x2", "x3"]
-
-
 @dataclass
 class PointRun:
     """Sparse points as columns, their clustering and a lazy preview of the parsed rows."""

@@ -7,6 +7,7 @@ valid visit time and all four measures present).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,9 +33,9 @@ from fitloom.operators.evaluation import (
     confusion_matrix,
 )
 from fitloom.operators.features import assemble, assembler
-from fitloom.operators.prepare import preview_by_key
+from fitloom.operators.prepare import drop_missing, preview_by_key
 from fitloom.session import checkpointed, read_table, run_dir
-from fitloom.sources.visits import VISIT_FEATURES, dedup_visits, split_clean_visits
+from fitloom.sources.visits import VISIT_FEATURES, dedup_visits
 
 CLICK_FEATURES = VISIT_FEATURES + ["hour", "male"]
 SPLIT_SALT = "12345"
@@ -42,21 +43,34 @@ MIN_COUNTRY_VISITS = 1000
 BATCH_CUTOFF = "2026-05-01 00:00:00"
 
 
-def click_rows(clean: DataFrame) -> DataFrame:
-    """Clean visits as ``visit_id, logged_at, label`` and six double features."""
-    return clean.select(
-        "visit_id",
-        "logged_at",
-        "country",
-        F.col("clicked").cast("double").alias("label"),
-        *[F.col(c).cast("double").alias(c) for c in VISIT_FEATURES],
-        F.hour("visited_at").cast("double").alias("hour"),
-        F.col("male").cast("double").alias("male"),
+def click_rows(
+    visits: DataFrame,
+    *extra: str,
+    key: str = "visit_id",
+    label: str = "clicked",
+    visited_at: str = "visited_at",
+    measures: Sequence[str] = VISIT_FEATURES,
+    flag: str = "male",
+) -> DataFrame:
+    """Clean visits, copies once: key, ``extra`` columns, ``label`` and double features.
+
+    Clean visits have a strictly valid visit time and all measures. Features
+    are derived and bad visits dropped before the copies are, so that the
+    shuffle carries numbers instead of texts.
+    """
+    rows = visits.select(
+        key,
+        *extra,
+        F.col(label).cast("double").alias("label"),
+        *[F.col(c).cast("double").alias(c) for c in measures],
+        hour_of_day(visited_at).cast("double").alias("hour"),
+        F.col(flag).cast("double").alias(flag),
     )
+    return drop_missing(rows, [*measures, "hour"]).dropDuplicates([key])
 
 
-def clean_visits(spark: SparkSession, root: str) -> DataFrame:
-    return split_clean_visits(read_table(spark, root, "ad_visits"))[0]
+def clean_click_rows(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    return click_rows(read_table(spark, root, "ad_visits"), *extra)
 
 
 def _click_fit(rows: DataFrame) -> LogisticFit:
@@ -65,7 +79,7 @@ def _click_fit(rows: DataFrame) -> LogisticFit:
 
 def click_model(spark: SparkSession, root: str) -> LogisticFit:
     """The unpenalised click model over all clean visits."""
-    return _click_fit(click_rows(clean_visits(spark, root)))
+    return _click_fit(clean_click_rows(spark, root))
 
 
 @dataclass
@@ -75,23 +89,36 @@ class ClickRun:
     first_row: DataFrame
 
 
-def click_workflow(visits: DataFrame, key: str = "visit_id") -> ClickRun:
+def click_workflow(
+    visits: DataFrame,
+    *extra: str,
+    key: str = "visit_id",
+    label: str = "clicked",
+    visited_at: str = "visited_at",
+    measures: Sequence[str] = VISIT_FEATURES,
+    flag: str = "male",
+) -> ClickRun:
     """Keyed 70/30 split of clean visits; assembler + logistic pipeline.
 
+    The features are the measures, the hour of ``visited_at`` and the 0/1
+    ``flag``. Scored rows keep the key and the ``extra`` columns.
+
     The clean rows are checkpointed once (de-duplication is a shuffle of the
     whole table), the training rows are persisted while the pipeline fits
     (IRLS passes over them several times) and released afterwards.
     """
     spark = visits.sparkSession
-    rows = checkpointed(spark, click_rows(split_clean_visits(visits)[0]))
+    features = [*measures, "hour", flag]
+    rows = click_rows(visits, *extra, key=key, label=label, visited_at=visited_at, measures=measures, flag=flag)
+    rows = checkpointed(spark, rows)
     train, test = keyed_split(rows, key, SPLIT_SALT, 0.7)
-    train = train.select("label", *CLICK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select("label", *features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = Pipeline(stages=[assembler(CLICK_FEATURES), logistic_estimator()]).fit(train)
+        model = Pipeline(stages=[assembler(features), logistic_estimator()]).fit(train)
     finally:
         train.unpersist()
     scored = model.transform(test)
-    scored = scored.select(key, "country", "label", probability_from_scored(scored).alias("probability"))
+    scored = scored.select(key, *extra, "label", probability_from_scored(scored).alias("probability"))
     scored = scored.withColumn("prediction", predicted_class(F.col("probability")))
     return ClickRun(model, scored, visits.limit(1))
 
@@ -119,7 +146,7 @@ def ad_click_roc_by_country(spark: SparkSession, root: str) -> DataFrame:
     AUC across countries shows where the one model ranks visits well and
     where a market would need its own model.
     """
-    scored = click_workflow(read_table(spark, root, "ad_visits")).scored
+    scored = click_workflow(read_table(spark, root, "ad_visits"), "country").scored
     scored = scored.withColumn("country", F.lower(trim_white_space(F.col("country"))))
     roc = area_under_roc_by_group(scored, "country", "probability", "label")
     return roc.select("country", F.col("n_rows").alias("n_visits"), F.col("n_positive").alias("n_clicks"), "auc")
@@ -148,7 +175,7 @@ def ad_click_coefficients(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``term, value``: coefficients, intercept and the row count.
     """
-    fit = _click_fit(click_rows(clean_visits(spark, root)))
+    fit = click_model(spark, root)
     out = list(zip(fit.terms, fit.coefficients)) + [("intercept", fit.intercept), ("n_rows", float(fit.n_rows))]
     return spark.createDataFrame(out, "term string, value double")
 
@@ -160,13 +187,13 @@ def ad_click_models_by_country(spark: SparkSession, root: str) -> DataFrame:
     fitted together by a grouped Newton iteration, so the largest market is
     aggregated across all tasks instead of landing in one.
     """
-    rows = click_rows(clean_visits(spark, root)).withColumn("country", F.lower(trim_white_space(F.col("country"))))
+    rows = clean_click_rows(spark, root, "country").withColumn("country", F.lower(trim_white_space(F.col("country"))))
     return fit_logistic_by_group(rows, "country", CLICK_FEATURES, "label", min_rows=MIN_COUNTRY_VISITS)
 
 
 def ad_click_batch_scoring(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fit on visits logged before the cutoff; score and write later visits."""
-    rows = checkpointed(spark, click_rows(clean_visits(spark, root)))
+    rows = checkpointed(spark, clean_click_rows(spark, root, "logged_at"))
     cutoff = F.lit(BATCH_CUTOFF).cast("timestamp_ntz")
     fit = _click_fit(rows.filter(F.col("logged_at") < cutoff))
     probability = fit.probability_columns(CLICK_FEATURES)
@@ -187,8 +214,7 @@ def visit_split(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_hour_feature(spark: SparkSession, root: str) -> DataFrame:
     """Hour of day, 0 to 23, of each distinct visit's text visit time; null when the text is not a valid time."""
-    visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", "visited_at"))
-    return visits.select("visit_id", hour_of_day("visited_at").alias("hour"))
+    return dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", hour_of_day("visited_at").alias("hour")))
 
 
 def visit_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -198,9 +224,9 @@ def visit_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_click_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Visits, clicks and click rate per hour of the text visit time (null hour for unparseable times)."""
-    visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", "visited_at", "clicked"))
+    visits = dedup_visits(read_table(spark, root, "ad_visits").select("visit_id", hour_of_day("visited_at").alias("hour"), "clicked"))
     return (
-        visits.groupBy(hour_of_day("visited_at").alias("hour"))
+        visits.groupBy("hour")
         .agg(F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("clicked") == 1).alias("n_clicks"))
         .withColumn("click_rate", F.col("n_clicks") / F.col("n_visits"))
     )

@@ -12,7 +12,7 @@ from fitloom.sources.csv_lines import (
     read_csv_files,
 )
 from fitloom.sources.libsvm import (
-    libsvm_dense_vectors,
+    libsvm_vectors,
     parse_libsvm_lines,
     read_libsvm_files,
     source_width,
@@ -30,7 +30,7 @@ __all__ = [
     "parse_scan_files",
     "parse_spend_files",
     "read_csv_files",
-    "libsvm_dense_vectors",
+    "libsvm_vectors",
     "parse_libsvm_lines",
     "read_libsvm_files",
     "source_width",

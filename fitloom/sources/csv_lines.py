@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -28,10 +29,20 @@ HEADER_SALTS = 32
 
 @dataclass
 class ParsedLines:
-    """Typed rows and the quarantined lines they were separated from."""
+    """Typed rows and the quarantined lines, both taken from the ``checked`` lines."""
 
     rows: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
+
+    def write(self, path: str) -> None:
+        """Write ``rows`` and ``quarantine`` below ``path``; lines are read and checked once for both."""
+        checked = self.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.rows.write.mode("overwrite").parquet(f"{path}/rows")
+            self.quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+        finally:
+            checked.unpersist()
 
 
 def _strip_cr(text: Column) -> Column:
@@ -77,7 +88,7 @@ def parse_spend_files(
         F.col("line_no").cast("int").alias("line_no"),
         *[F.col("fields")[i].cast("int").alias(name) for i, name in enumerate(columns)],
     )
-    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")))
+    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")), checked)
 
 
 def _header_join(data: DataFrame, headers: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def parse_scan_files(
         F.col("fields")[0].cast("bigint").alias(index_column),
         *[F.col("by_name")[c].cast("double").alias(c) for c in columns],
     )
-    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")))
+    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")), checked)
 
 
 def read_csv_files(

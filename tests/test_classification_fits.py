@@ -19,7 +19,7 @@ def _terms(df) -> dict[str, float]:
 
 
 def _click_matrix(spark, root):
-    rows = visits.click_rows(visits.clean_visits(spark, root))
+    rows = visits.clean_click_rows(spark, root, "country", "logged_at")
     data = rows.select("visit_id", "country", "logged_at", "label", *visits.CLICK_FEATURES).collect()
     x = np.array([[r[c] for c in visits.CLICK_FEATURES] for r in data])
     y = np.array([r["label"] for r in data])
@@ -115,7 +115,7 @@ def test_survival_pipeline_matches_newton(spark, root):
 
 def test_sparse_classifier_optimality(spark, root):
     rows, width = sparse.source_vectors(spark, root, "binary")
-    data = rows.select("label", vector_to_array("features").alias("f")).collect()
+    data = rows.select("line_id", "label", vector_to_array("features").alias("f")).collect()
     x = np.array([r["f"] for r in data])
     y = np.array([r["label"] for r in data])
     got = _terms(sparse.sparse_classification_elastic_net(spark, root))
@@ -137,7 +137,9 @@ def test_sparse_classifier_optimality(spark, root):
             assert abs(grad[j] + t * np.sign(beta[j])) <= 1e-3 * t + 1e-6
     scores = sparse.sparse_classification_scores(spark, root).collect()
     assert len(scores) == len(y)
-    for r in scores[:50]:
+    expected = {r["line_id"]: q for r, q in zip(data, p)}
+    for r in scores:
+        assert math.isclose(r["probability"], expected[r["line_id"]], rel_tol=1e-6)
         assert r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0)
 
 
@@ -244,7 +246,7 @@ def test_holdout_metrics_follow_confusion(spark, root):
 def test_click_auc_by_country_matches_ranks(spark, root):
     import pandas as pd
 
-    scored = visits.click_workflow(spark.read.parquet(f"{root}/ad_visits.parquet")).scored
+    scored = visits.click_workflow(spark.read.parquet(f"{root}/ad_visits.parquet"), "country").scored
     frame = pd.DataFrame(scored.select("country", "label", "probability").collect(), columns=["country", "label", "probability"])
     frame["country"] = frame["country"].str.strip().str.lower()
     got = {r["country"]: r for r in visits.ad_click_roc_by_country(spark, root).collect()}
@@ -266,7 +268,7 @@ def test_click_auc_by_country_matches_ranks(spark, root):
 def test_survival_auc_by_class_matches_ranks(spark, root):
     import pandas as pd
 
-    scored = passengers.survival_workflow(spark.read.parquet(f"{root}/voyage_passengers.parquet")).scored
+    scored = passengers.survival_workflow(spark.read.parquet(f"{root}/voyage_passengers.parquet"), "pclass").scored
     frame = pd.DataFrame(scored.select("pclass", "label", "probability").collect(), columns=["pclass", "label", "probability"])
     got = {r["pclass"]: r for r in passengers.passenger_survival_auc_by_class(spark, root).collect()}
     assert set(got) == set(frame["pclass"])

@@ -189,7 +189,7 @@ def test_stream_scoring_job_scores_each_visit_once(spark, root):
     raw = pd.read_parquet(f"{root}/ad_visits.parquet", columns=["visit_id"])
     assert len(got) == raw["visit_id"].nunique() == len({r["visit_id"] for r in got})
     fit = visits.click_model(spark, root)
-    clean = visits.click_rows(visits.clean_visits(spark, root))
+    clean = visits.clean_click_rows(spark, root, "country", "logged_at")
     want = {r["visit_id"]: r["p"] for r in clean.select("visit_id", fit.probability_columns(visits.CLICK_FEATURES).alias("p")).collect()}
     for r in got:
         if r["visit_id"] in want:

@@ -115,12 +115,22 @@ def test_ridge_tuning_matches_closed_form(spark, root, duck):
         assert math.isclose(r["prediction"], lookup[r["listing_id"]], rel_tol=1e-6)
 
 
-@pytest.mark.parametrize("metric_rows", [2])
-def test_holdout_metrics_shape(spark, root, metric_rows):
-    rows = members.spend_regression_holdout_metrics(spark, root).collect()
-    assert len(rows) == metric_rows
-    assert {r["split"] for r in rows} == {"train", "test"}
-    assert sum(r["n_rows"] for r in rows) == spark.read.parquet(f"{root}/shop_members.parquet").count()
+def test_holdout_metrics_match_numpy(spark, root):
+    from fitloom.functions.keyed import keyed_split
+
+    sets = {}
+    table = spark.read.parquet(f"{root}/shop_members.parquet")
+    for name, part in zip(("train", "test"), keyed_split(table, "member_id", members.SPLIT_SALT, 0.7)):
+        data = np.array(part.select(*members.SPEND_FEATURES, members.SPEND_LABEL).collect(), float)
+        sets[name] = data[:, :-1], data[:, -1]
+    beta, b0 = numeric.ols(*sets["train"])
+    rows = {r["split"]: r for r in members.spend_regression_holdout_metrics(spark, root).collect()}
+    assert set(rows) == set(sets)
+    for name, (x, y) in sets.items():
+        errors = y - x @ beta - b0
+        assert rows[name]["n_rows"] == len(y)
+        assert math.isclose(rows[name]["rmse"], np.sqrt(np.mean(errors**2)), rel_tol=1e-6)
+        assert math.isclose(rows[name]["r2"], 1 - np.mean(errors**2) / y.var(), rel_tol=1e-6)
 
 
 def test_sparse_tuning_marks_lowest_rmse(spark, root):
@@ -129,6 +139,21 @@ def test_sparse_tuning_marks_lowest_rmse(spark, root):
     best = [r for r in rows if r["is_best"]]
     assert len(best) == 1 and best[0]["rmse"] == min(r["rmse"] for r in rows)
 
+    from pyspark.ml.functions import vector_to_array
+
+    from fitloom.functions.keyed import keyed_split
+
+    lines, width = sparse.source_vectors(spark, root, "regression")
+    train, _ = keyed_split(lines, "line_id", sparse.OUTER_SALT, 0.9)
+    fit_rows, validation = keyed_split(train, "line_id", sparse.INNER_SALT, 0.8)
+    data = validation.select("label", vector_to_array("features").alias("f")).collect()
+    x, y = np.array([r["f"] for r in data]), np.array([r["label"] for r in data])
+    for r in rows:
+        params = {k: r[k] for k in ("reg_param", "fit_intercept", "elastic_net_param")}
+        fit = sparse.fit_linear(fit_rows, [str(i) for i in range(width)], **params)
+        errors = y - x @ np.array(fit.coefficients) - fit.intercept
+        assert math.isclose(r["rmse"], np.sqrt(np.mean(errors**2)), rel_tol=1e-6)
+
 
 def test_objective_history_is_monotone(spark, root):
     rows = sparse.regression_objective_history(spark, root).collect()

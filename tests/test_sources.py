@@ -293,3 +293,25 @@ def test_vector_build_dense_equals_sparse(spark):
     got = {r["vec_id"]: r["values"] for r in build_vectors(df).collect()}
     assert got == {1: [0.0, 2.0, 0.0, 0.0, 3.5], 2: [0.0, 2.0, 0.0, 0.0, 3.5]}
     assert np is not None
+
+
+def test_one_very_wide_line_leaves_the_others_narrow(spark):
+    from fitloom.sources.libsvm import libsvm_vectors, source_width
+
+    # Made-up lines; the last has an index far beyond all others.
+    rows = [(1, "s", "1 1:2 3:4"), (2, "s", "0"), (3, "s", "1 500000:7")]
+    parsed = parse_libsvm_lines(spark.createDataFrame(rows, "line_id long, source string, line string"))[0]
+    width = source_width(parsed)
+    vectors = {r["line_id"]: r["features"] for r in libsvm_vectors(parsed, width).collect()}
+    assert width == 500000 and all(v.size == width for v in vectors.values())
+    assert {k: list(zip(v.indices, v.values)) for k, v in vectors.items()} == {1: [(0, 2.0), (2, 4.0)], 2: [], 3: [(499999, 7.0)]}
+
+
+def test_parsed_and_rejected_lines_are_both_written(spark, root, tmp_path):
+    from fitloom.plans import sparse
+
+    returned = sparse.libsvm_parse(spark, root, str(tmp_path / "out"))
+    parsed, rejected = parse_libsvm_lines(spark.read.parquet(f"{root}/libsvm_lines.parquet"))
+    written = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert sorted(returned.collect()) == sorted(parsed.collect())
+    assert sorted(written.collect()) == sorted(rejected.collect()) and written.count() > 0
