@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,3 +136,43 @@ def coefficient_intervals(fit: LinearFit) -> DataFrame:
     return spark.createDataFrame(
         rows, "term string, value double, std_error double, t_value double, p_value double"
     )
+
+
+def row_influence(rows: DataFrame, key: str, label_col: str, fit: LinearFit) -> DataFrame:
+    """``key, leverage, std_residual, cooks_distance`` of every training row of an unpenalised fit.
+
+    Leverage is taken on standardised features, so it does not depend on their
+    units: 1/n + z'(Z'Z)^-1 z. One aggregation gives the moments and the
+    residual error; the inverse of the d x d correlations is factored on the
+    driver and applied to each row as a plain expression. A constant feature
+    adds no leverage. The standardised residual is null where the leverage is 1.
+    """
+    terms, p = fit.terms, len(fit.terms) + 1
+    scored = rows.withColumn("_residual", F.col(label_col) - fit.score_columns(terms))
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i)]
+    n, error, *moments = scored.agg(
+        F.count(F.lit(1)),
+        F.sum(F.col("_residual") * F.col("_residual")),
+        *[F.avg(t) for t in terms],
+        *[F.stddev_samp(t) for t in terms],
+        *[F.corr(terms[i], terms[j]) for i, j in pairs],
+    ).first()
+    means, deviations, shared = moments[: p - 1], moments[p - 1 : 2 * p - 2], moments[2 * p - 2 :]
+    correlation = np.diag([1.0 if s else 0.0 for s in deviations])
+    for (i, j), r in zip(pairs, shared, strict=True):
+        correlation[i, j] = correlation[j, i] = r if r is not None and np.isfinite(r) else 0.0
+    values, vectors = np.linalg.eigh(correlation)
+    used = values > 1e-12 * max(values.max(), 1.0)
+    factors = vectors[:, used] / np.sqrt(values[used] * max(n - 1, 1))
+    z = [(F.col(t) - F.lit(m)) / F.lit(s) if s else F.lit(0.0) for t, m, s in zip(terms, means, deviations, strict=True)]
+    leverage = F.lit(1.0 / max(n, 1))
+    for factor in factors.T:
+        part = sum((F.lit(float(w)) * x for w, x in zip(factor, z, strict=True)), F.lit(0.0))
+        leverage = leverage + part * part
+    spread = float(np.sqrt(error / (n - p))) if n > p else None
+    h, r = F.col("leverage"), F.col("std_residual")
+    return (
+        scored.select(key, "_residual", leverage.alias("leverage"))
+        .withColumn("std_residual", F.try_divide("_residual", F.lit(spread).cast("double") * F.sqrt(F.greatest(1 - h, F.lit(0.0)))))
+        .select(key, "leverage", "std_residual", F.try_divide(r * r * h, (1 - h) * F.lit(p)).alias("cooks_distance"))
+    )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.session import checkpointed
+
 
 def _present(c: str) -> Column:
     """The value when neither null nor NaN, else null."""
@@ -104,3 +106,54 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for j, b in enumerate(columns)
     ]
     return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
+
+
+# Rows of one window partition in ``distribution_shift``, about; at least so many ranges per column.
+ROWS_PER_RANGE = 1_000_000
+MIN_RANGES = 8
+
+
+def distribution_shift(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """How far each column has moved from the first period, for every later one.
+
+    Returns ``period, feature, n_rows, mean_value, baseline_mean, ks``; ``ks``
+    is the two-sample Kolmogorov-Smirnov distance, the largest difference
+    between the cumulative shares of the two periods. It is exact: quantile
+    ranges only divide a column's distinct values over tasks, each range is
+    summed in value order, and the totals of the ranges below it are added.
+    Columns hold no nulls; rows without a period are left out.
+    """
+    spark = rows.sparkSession
+    rows = rows.where(F.col(period).isNotNull())
+    periods = rows.groupBy(period).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in columns]).orderBy(period).collect()
+    kind = rows.schema[period].dataType.simpleString()
+    schema = f"{period} {kind}, feature string, n_rows long, mean_value double, baseline_mean double, ks double"
+    if len(periods) < 2:
+        return spark.createDataFrame([], schema)
+    ranges = max(MIN_RANGES, -(-sum(r["n"] for r in periods) // ROWS_PER_RANGE))
+    cuts = rows.approxQuantile(list(columns), [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    splits = [[float("-inf"), *sorted(set(own)), float("inf")] for own in cuts]
+    placed = Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=[f"_range_{c}" for c in columns]).transform(rows)
+    values = [F.struct(F.lit(c).alias("feature"), F.col(f"_range_{c}").alias("range"), F.col(c).cast("double").alias("value")) for c in columns]
+    names = [f"n{i}" for i in range(len(periods))]
+    counts = checkpointed(
+        spark,
+        placed.select(period, F.inline(F.array(*values)))
+        .groupBy("feature", "range", "value")
+        .agg(*[F.count_if(F.col(period) == F.lit(r[period])).alias(n) for n, r in zip(names, periods, strict=True)]),
+    )
+    below = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("feature", "range").agg(*[F.sum(n).alias(n) for n in names])
+    offsets = offsets.select("feature", "range", *[F.coalesce(F.sum(n).over(below), F.lit(0)).alias(f"{n}_below") for n in names])
+    upto = Window.partitionBy("feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = counts.select("feature", "range", *[F.sum(n).over(upto).alias(n) for n in names]).join(offsets, ["feature", "range"])
+    share = [(F.col(n) + F.col(f"{n}_below")) / F.lit(r["n"]) for n, r in zip(names, periods, strict=True)]
+    found = summed.groupBy("feature").agg(*[F.max(F.abs(s - share[0])).alias(n) for n, s in zip(names[1:], share[1:], strict=True)])
+    distance = {r["feature"]: r for r in found.collect()}
+    first, *later = periods
+    out = [
+        (r[period], c, r["n"], float(r[c]), float(first[c]), distance[c][n])
+        for n, r in zip(names[1:], later, strict=True)
+        for c in columns
+    ]
+    return spark.createDataFrame(out, schema)

@@ -12,7 +12,7 @@ from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
 from fitloom.operators.prepare import drop_missing, wide_to_long
-from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report
+from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report, row_influence
 from fitloom.operators.selection import Candidate, grid_search
 from fitloom.operators.stats import approx_quantiles, numeric_summary
 from fitloom.plans.members import regression_workflow
@@ -67,6 +67,15 @@ def listing_price_coefficient_intervals(spark: SparkSession, root: str) -> DataF
     return coefficient_intervals(_price_run(spark, root).fit)
 
 
+def price_regression_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Leverage, standardised residual and Cook's distance of each listing in the price fit.
+
+    Large distances mark the homes that distort the fit.
+    """
+    listings = complete_listings(read_table(spark, root, "home_listings"))
+    return row_influence(listings, "listing_id", "price", _price_run(spark, root).fit)
+
+
 VARIANTS = [
     ("no_intercept", dict(reg_param=0.0, elastic_net_param=0.0, fit_intercept=False)),
     ("ridge", dict(reg_param=0.1, elastic_net_param=0.0)),

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.keyed import keyed_split
+from fitloom.functions.keyed import keyed_split, unit_hash
 from fitloom.operators.classification import (
     logistic_estimator,
     predicted_class,
@@ -20,11 +20,16 @@ from fitloom.operators.classification import (
 from fitloom.operators.evaluation import area_under_roc_by_group, classification_metrics, confusion_matrix
 from fitloom.operators.features import assembler, category_dictionary, indexer, one_hot
 from fitloom.operators.prepare import drop_missing
-from fitloom.session import read_table
+from fitloom.operators.selection import CrossValidation, cross_validate
+from fitloom.session import read_table, run_dir
+from fitloom.sources.libsvm import parse_libsvm_lines, write_libsvm_lines
 
 FEATURES = ["pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
 CATEGORIES = ["sex", "embarked"]
 SPLIT_SALT = "12345"
+FOLD_SALT = "54321"
+FOLDS = 3
+PENALTY_GRID = [{"reg_param": p, "elastic_net_param": m} for p in (0.1, 0.01) for m in (0.0, 0.5, 1.0)]
 
 
 def complete_passengers(
@@ -176,6 +181,69 @@ def passenger_survival_coefficients(spark: SparkSession, root: str) -> DataFrame
     return spark.createDataFrame(rows, "term string, value double")
 
 
+def passenger_libsvm_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the encoded passengers as sparse text files; return the rows read back from those files.
+
+    Columns: label, indices (from zero) and vals.
+    """
+    path = output or run_dir(spark, "passenger_libsvm")
+    write_libsvm_lines(passenger_feature_vectors(spark, root), path)
+    return parse_libsvm_lines(spark.read.text(path), "value", keep=())[0]
+
+
+def survival_cross_validation(spark: SparkSession, root: str) -> CrossValidation:
+    """Log-loss of every penalty and mixing over three keyed folds, and the winner fitted on all complete passengers."""
+    rows = passenger_complete_rows(spark, root).withColumn("fold", F.floor(FOLDS * unit_hash(FOLD_SALT, "passenger_id")).cast("int"))
+
+    def fit(frame: DataFrame, params: dict) -> PipelineModel:
+        return Pipeline(stages=[*feature_stages(), logistic_estimator(**params)]).fit(frame)
+
+    def probability(model: PipelineModel, frame: DataFrame) -> DataFrame:
+        scored = model.transform(frame)
+        return scored.select("label", probability_from_scored(scored).alias("probability"))
+
+    return cross_validate(rows, "fold", FOLDS, PENALTY_GRID, fit, probability)
+
+
+def passenger_survival_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log-loss of each penalty and mixing of the survival model, with the winner marked."""
+    found = survival_cross_validation(spark, root).candidates
+    rows = [(c.params["reg_param"], c.params["elastic_net_param"], c.metric, c.is_best) for c in found]
+    return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, log_loss double, is_best boolean")
+
+
+def passenger_survival_imputed_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Survival probability of every passenger, with gaps filled from the training passengers.
+
+    A missing age or fare becomes the training mean, a missing sex or port the
+    most frequent training value, so the passengers that the complete-row
+    model leaves out are scored too. ``n_filled`` counts a passenger's gaps.
+    """
+    passengers = read_table(spark, root, "voyage_passengers").withColumn("label", F.col("survived").cast("double"))
+    train, _ = keyed_split(passengers, "passenger_id", SPLIT_SALT, 0.7)
+    known = {c: F.nanvl(c, F.lit(None).cast("double")) for c in ("age", "fare")}
+    fill = train.agg(*[F.avg(value).alias(c) for c, value in known.items()]).first().asDict()
+    frequent = category_dictionary(train, CATEGORIES).where("idx = 0").collect()
+    fill |= {r["column_name"]: r["category"] for r in frequent}
+    present = known | {c: F.col(c) for c in CATEGORIES}
+    filled = passengers.select(
+        "passenger_id",
+        "label",
+        *[F.coalesce(present[c], F.lit(fill.get(c))).alias(c) if c in present else c for c in FEATURES],
+        sum((value.isNull().cast("int") for value in present.values()), F.lit(0)).alias("n_filled"),
+        F.when(unit_hash(SPLIT_SALT, "passenger_id") < 0.7, "train").otherwise("test").alias("split"),
+    )
+    fit_rows = filled.where("split = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[*feature_stages(), logistic_estimator()]).fit(fit_rows)
+    finally:
+        fit_rows.unpersist()
+    scored = model.transform(filled)
+    return scored.select(
+        "passenger_id", "split", "n_filled", "label", probability_from_scored(scored).alias("probability")
+    ).withColumn("prediction", predicted_class(F.col("probability")))
+
+
 def passenger_survival_rate_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Counts and survival rate by class and sex over the whole manifest."""
     passengers = read_table(spark, root, "voyage_passengers")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,35 @@ def scan_pca_scree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def scan_reconstruction_error(spark: SparkSession, root: str) -> DataFrame:
+    """How badly the four principal axes describe each scan, and its oddest measurement.
+
+    The residual is the centred scaled vector minus its projection onto the
+    axes. ``error`` is its squared length; ``top_feature`` and
+    ``top_residual`` are its largest entry, which points at a faulty or
+    unusual measurement.
+    """
+    pca = _scan_pca(spark, root)
+    mean = pca.scaled.select(Summarizer.mean(F.col("scaled_vec"))).first()[0]
+    means = [0.0] * len(SCAN_COLUMNS) if mean is None else [float(v) for v in mean.toArray()]
+    centred = pca.scaled.select(
+        "scan_id", F.zip_with("scaled", F.array(*[F.lit(m) for m in means]), lambda x, m: x - m).alias("centred")
+    )
+    scores = centred.select("scan_id", "centred", *pca.axes.projection("centred"))
+    residual = [
+        F.col("centred")[i] - sum((F.col(f"pc{j + 1}") * F.lit(axis[i]) for j, axis in enumerate(pca.axes.axes)), F.lit(0.0))
+        for i in range(len(SCAN_COLUMNS))
+    ]
+    found = scores.select("scan_id", F.array(*residual).alias("residual")).withColumn("size", F.transform("residual", F.abs))
+    top = F.array_position("size", F.array_max("size")).cast("int")
+    return found.select(
+        "scan_id",
+        F.aggregate("residual", F.lit(0.0), lambda total, x: total + x * x).alias("error"),
+        F.element_at(F.array(*[F.lit(c) for c in SCAN_COLUMNS]), top).alias("top_feature"),
+        F.element_at("residual", top).alias("top_residual"),
+    )
+
+
 def loadings_table(axes: PrincipalAxes, names, name_col: str) -> DataFrame:
     spark = SparkSession.getActiveSession()
     rows = [

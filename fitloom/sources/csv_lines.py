@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, FractionalType, IntegralType, LongType, StringType, StructField, StructType
 
 from fitloom.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, UNSIGNED_PATTERN, whole
 
@@ -68,13 +68,21 @@ def parse_spend_files(
     minus sign and digits that fits a 32-bit integer. Empty data lines are
     skipped.
     """
-    width = len(columns)
-    data = (
-        lines.filter(F.col("file_name").endswith(name_suffix))
-        .withColumn("text", _strip_cr(F.col("text")))
-        .filter((F.col("line_no") > 1) & (F.col("text") != ""))
-        .withColumn("fields", F.split(F.col("text"), ",", -1))
+    data = lines.filter(F.col("file_name").endswith(name_suffix) & (F.col("line_no") > 1))
+    checked = _check_spend_lines(data, len(columns))
+    rows = checked.filter(F.col("reason").isNull()).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), *_spend_fields(columns)
     )
+    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")), checked)
+
+
+def _spend_fields(columns: Sequence[str]) -> list[Column]:
+    return [F.col("fields")[i].cast("int").alias(name) for i, name in enumerate(columns)]
+
+
+def _check_spend_lines(data: DataFrame, width: int) -> DataFrame:
+    """The non-empty data lines with their ``fields`` and a ``reason``, null for valid ones."""
+    data = data.withColumn("text", _strip_cr(F.col("text"))).filter("text <> ''").withColumn("fields", F.split("text", ",", -1))
     shape_ok = F.col("text").rlike(whole(f"{INTEGER_PATTERN}(,{INTEGER_PATTERN}){{{width - 1}}}"))
     in_range = F.size(F.array_compact(F.col("fields").try_cast("array<int>"))) == width
     reason = (
@@ -82,13 +90,19 @@ def parse_spend_files(
         .when(~shape_ok, F.lit("not_integer"))
         .when(~in_range, F.lit("out_of_range"))
     )
-    checked = data.withColumn("reason", reason)
-    rows = checked.filter(F.col("reason").isNull()).select(
-        "file_name",
-        F.col("line_no").cast("int").alias("line_no"),
-        *[F.col("fields")[i].cast("int").alias(name) for i, name in enumerate(columns)],
-    )
-    return ParsedLines(rows, _quarantine(checked.filter(F.col("reason").isNotNull()), F.col("reason")), checked)
+    return data.withColumn("reason", reason)
+
+
+def read_spend_uploads(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """``file_name`` and the typed columns of every valid data line of uploaded spend files.
+
+    Each upload lies in a folder ``file_name=<name>`` below ``path``. The first
+    line of a file is its header; lines are valid as in ``parse_spend_files``.
+    """
+    whole_lines = {"header": True, "sep": "\u0001", "quote": "", "lineSep": "\n"}
+    lines = spark.read.schema("text string, file_name string").options(**whole_lines).csv(path)
+    checked = _check_spend_lines(lines, len(columns))
+    return checked.filter(F.col("reason").isNull()).select("file_name", *_spend_fields(columns))
 
 
 def _header_join(data: DataFrame, headers: DataFrame) -> DataFrame:
@@ -195,3 +209,27 @@ def read_csv_files(
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+#: Stands for an unquoted empty field, so that a quoted one stays an empty text.
+_NULL = "\u0000null"
+
+
+def import_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose quoted texts may hold line breaks, without a given schema.
+
+    Names come from the header. A column of whole numbers becomes ``bigint``,
+    one of numbers ``double``, any other text, whose white space, commas,
+    quotes (doubled) and line breaks stay. An empty field is null, a quoted
+    empty one an empty text. Files are not divided, as a line break may lie
+    within a text, so large imports should come as many files.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', nullValue=_NULL, emptyValue="")
+    inferred = reader.option("inferSchema", True).csv(path).schema
+
+    def kind(found):
+        if isinstance(found, IntegralType):
+            return LongType()
+        return DoubleType() if isinstance(found, FractionalType) else StringType()
+
+    return reader.schema(StructType([StructField(f.name, kind(f.dataType)) for f in inferred])).csv(path)

@@ -108,6 +108,17 @@ def libsvm_vectors(parsed: DataFrame, width: int, output_col: str = "features")
     return parsed.sparkSession.read.schema(StructType([*fields, vector])).parquet(path)
 
 
+def write_libsvm_lines(rows: DataFrame, path: str, label: str = "label", features: str = "features") -> None:
+    """Write a label and a dense ``array<double>`` per row as text lines ``label index:value ...``.
+
+    Zero entries are left out. Numbers are written with all the digits that
+    they need to be read back unchanged.
+    """
+    entries = F.transform(features, lambda x, i: F.when(x != 0, F.concat((i + 1).cast("string"), F.lit(":"), x.cast("string"))))
+    line = F.concat_ws(" ", F.col(label).cast("double").cast("string"), F.array_compact(entries))
+    rows.select(line.alias("value")).write.text(path)
+
+
 def read_libsvm_files(
     spark: SparkSession, path: str, num_features: int | None = None
 ) -> DataFrame:
