@@ -34,7 +34,6 @@ from fitloom.operators.evaluation import (
 )
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.prepare import drop_missing, preview_by_key
-from fitloom.operators.selection import run_parallel
 from fitloom.operators.stats import distribution_shift
 from fitloom.session import checkpointed, read_table, run_dir
 from fitloom.sources.visits import VISIT_FEATURES, dedup_visits
@@ -221,34 +220,6 @@ def ad_click_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return distribution_shift(_monthly_click_rows(spark, root), "month", CLICK_FEATURES).withColumnRenamed("n_rows", "n_visits")
 
 
-def ad_click_monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Log-loss and AUC of each month's visits under the click model fitted on all earlier months.
-
-    Both are null when the earlier visits admit no finite optimum; ``auc`` is
-    also null when the month's visits are all of one class.
-    """
-    rows = _monthly_click_rows(spark, root).where(F.col("month").isNotNull())
-    months = [r["month"] for r in rows.select("month").distinct().orderBy("month").collect()]
-
-    def fit(month) -> tuple:
-        earlier = rows.where(F.col("month") < F.lit(month)).withColumn("month", F.lit(month))
-        found = fit_logistic_by_group(earlier, "month", CLICK_FEATURES, "label").collect()
-        values = {r["term"]: r["value"] for r in found}
-        return month, found[0]["n_rows"], values["intercept"], [values[c] for c in CLICK_FEATURES]
-
-    fits = spark.createDataFrame(
-        run_parallel(fit, months[1:]), "month date, n_train long, intercept double, coefficients array<double>"
-    )
-    margin = sum((F.col("coefficients")[i] * F.col(c) for i, c in enumerate(CLICK_FEATURES)), F.col("intercept"))
-    scored = rows.join(fits, "month").select("month", "n_train", "label", margin.alias("margin"))
-    toward = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
-    loss = F.when(F.col("margin").isNotNull(), F.greatest(-toward, F.lit(0.0)) + F.log1p(F.exp(-F.abs(toward))))
-    losses = scored.groupBy("month", "n_train").agg(F.count(F.lit(1)).alias("n_test"), F.avg(loss).alias("log_loss"))
-    ranked = scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
-    roc = area_under_roc_by_group(ranked, "month", "probability", "label").select("month", "auc")
-    return losses.join(roc, "month", "left").select("month", "n_train", "n_test", "log_loss", "auc")
-
-
 def visit_split(spark: SparkSession, root: str) -> DataFrame:
     """Keyed 70/30 train/test assignment of each distinct visit."""
     ids = read_table(spark, root, "ad_visits").select("visit_id").distinct()

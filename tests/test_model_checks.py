@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 from fitloom.operators.stats import distribution_shift
-from fitloom.plans import listings, passengers, scans, visits
+from fitloom.plans import listings, passengers, scans
 from tests import numeric
 
 
@@ -99,19 +99,3 @@ def test_distribution_shift_counts_ties_together(spark):
         assert math.isclose(r["ks"], np.abs(share[0] - share[1]).max(), abs_tol=1e-12)
         assert math.isclose(r["mean_value"], own[c].mean(), abs_tol=1e-9) and math.isclose(r["baseline_mean"], first[c].mean(), abs_tol=1e-9)
     assert distribution_shift(rows.where("part = 1"), "part", ["a"]).count() == 0
-
-
-def test_monthly_backtest_matches_newton(spark, root):
-    rows = visits._monthly_click_rows(spark, root).toPandas()
-    got = {r["month"]: r for r in visits.ad_click_monthly_backtest(spark, root).collect()}
-    months = sorted(rows["month"].unique())
-    assert sorted(got) == months[1:]
-    for month in months[1:]:
-        past, own = rows[rows["month"] < month], rows[rows["month"] == month]
-        beta, b0 = numeric.logistic_newton(past[visits.CLICK_FEATURES].to_numpy(), past["label"].to_numpy())
-        eta, y = own[visits.CLICK_FEATURES].to_numpy() @ beta + b0, own["label"].to_numpy()
-        r = got[month]
-        assert (r["n_train"], r["n_test"]) == (len(past), len(own))
-        assert math.isclose(r["log_loss"], np.logaddexp(0, -(2 * y - 1) * eta).mean(), rel_tol=1e-4)
-        pairs = eta[y == 1][:, None] - eta[y == 0][None, :]
-        assert math.isclose(r["auc"], ((pairs > 0) + 0.5 * (pairs == 0)).mean(), rel_tol=1e-4)
