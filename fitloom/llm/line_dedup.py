@@ -3,8 +3,11 @@
 A line's frequency is taken relative to its site: the number of the site's
 pages that hold the line, divided by the number of its pages. Lines above a
 boilerplate ratio (menus, licence notes, footers) are cut from every page of
-that site. Identical pages count as one page, so a page that was copied often
-is not mistaken for boilerplate.
+that site.
+
+Copies and near copies count as one page, so an article that was copied often
+is not mistaken for boilerplate. Two pages that share a line are taken for near
+copies if their longest other lines have a run of words in common.
 
 Only DataFrame functions are used. Lines travel as 64-bit hashes; the texts
 themselves are not shuffled as long as the table of boilerplate lines is small
@@ -22,6 +25,8 @@ from fitloom.session import checkpointed, read_table
 MAX_SHARE = 0.1
 #: On fewer pages than this, a line is never boilerplate, however small the site.
 MIN_PAGES = 5
+#: Words in each run that is compared between the longest lines of two pages.
+RUN_WORDS = 6
 
 
 def _lines(text: Column) -> Column:
@@ -32,33 +37,76 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _runs(line: Column) -> Column:
+    """Hashes of two runs of words from each end of the line; of the whole line if it is short."""
+    words = F.split(line, " ")
+    n = F.size(words)
+    starts = F.array(F.lit(1), F.lit(1 + RUN_WORDS), n - (2 * RUN_WORDS - 1), n - (RUN_WORDS - 1))
+    runs = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
+    return F.when(n >= 2 * RUN_WORDS, runs).otherwise(F.array(F.xxhash64(line)))
+
+
+def _page_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
+    """``(site, page, lines, longest, runs)`` of every distinct text; ``runs`` are those of its two longest lines."""
+    by_length = F.sort_array(F.transform("line_texts", lambda x: F.struct(F.length(x).alias("size"), x.alias("line"))), asc=False)
+    return (
+        pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
+        .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.transform(_lines(F.col(text)), F.trim).alias("line_texts"))
+        .withColumn("line_texts", F.array_distinct(F.filter("line_texts", lambda x: x != "")))
+        .withColumn("top", F.slice(by_length, 1, 2))
+        .select(
+            "site",
+            "page",
+            F.transform("line_texts", lambda x: F.xxhash64(x)).alias("lines"),
+            F.xxhash64(F.get("top", F.lit(0))["line"]).alias("longest"),
+            F.transform("top", lambda x: _runs(x["line"])).alias("runs"),
+        )
+        .dropDuplicates(["site", "page"])
+    )
+
+
+def _families(page_lines: DataFrame) -> DataFrame:
+    """``(site, page, family, other_family)``: the commonest run of each page's longest and second longest line."""
+    runs = page_lines.select("site", "page", F.posexplode("runs").alias("place", "runs")).select(
+        "site", "page", "place", F.explode("runs").alias("run")
+    )
+    common = runs.groupBy("site", "run").count().where("count > 1")
+    commonest = lambda place: F.max(F.when(F.col("place") == place, F.struct("count", "run")))["run"]
+    return (
+        runs.join(common, ["site", "run"])
+        .groupBy("site", "page")
+        .agg(commonest(0).alias("family"), commonest(1).alias("other_family"))
+    )
+
+
 def boilerplate_lines(
-    pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: str,
+    text: str,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """``(site, boilerplate)``: the hashes of each site's boilerplate lines.
 
     A site has at most its mean number of lines per page, divided by
-    ``max_share``, of them. Blank lines and pages without a site don't count.
+    ``max_share``, of them. Blank lines and pages without a site or text don't
+    count.
     """
-    seen = (
-        pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
-        .select(
-            F.col(site).alias("site"),
-            F.xxhash64(text).alias("page"),
-            F.explode(F.array_distinct(F.transform(_lines(F.col(text)), _line_hash))).alias("line"),
-        )
-        .where(F.col("line") != F.xxhash64(F.lit("")))
-        .distinct()
+    page_lines = checkpointed(pages.sparkSession, _page_lines(pages, site, text))
+    grouped = checkpointed(
+        pages.sparkSession,
+        page_lines.drop("runs")
+        .join(_families(page_lines), ["site", "page"], "left")
+        .withColumn("family", F.coalesce("family", "page"))
+        .withColumn("other_family", F.when(F.size("lines") > 1, F.coalesce("other_family", "page")).otherwise(0)),
     )
-    totals = (
-        pages.where(F.col(site).isNotNull())
-        .groupBy(F.col(site).alias("site"), F.xxhash64(text).alias("page"))
-        .agg(F.lit(1))
-        .groupBy("site")
-        .agg(F.count("*").alias("n_pages"))
+    totals = grouped.select("site", "family").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    seen = grouped.select("site", "longest", "family", "other_family", F.explode("lines").alias("line")).select(
+        "site", "line", F.when(F.col("line") == F.col("longest"), F.col("other_family")).otherwise(F.col("family")).alias("family")
     )
     return (
-        seen.groupBy("site", "line")
+        seen.distinct()
+        .groupBy("site", "line")
         .count()
         .where(F.col("count") >= min_pages)
         .join(totals, "site")

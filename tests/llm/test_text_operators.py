@@ -101,6 +101,23 @@ def test_boilerplate_is_relative_to_its_site(spark):
     assert line_dedup.drop_boilerplate_lines(df.limit(0)).count() == 0
 
 
+def made_up_words(draw, n):
+    return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+
+
+def test_near_copies_keep_their_lines(spark):
+    # Made-up texts: a third of the site's pages are one article with some words changed.
+    draw = random.Random(5)
+    article = [made_up_words(draw, n).split() for n in (50, 40, 30, 8, 5)]
+    rows = [(i, "\n".join([made_up_words(draw, 40), made_up_words(draw, 6), "menu"]), "a") for i in range(400)]
+    for i in range(400, 600):
+        lines = [" ".join("changed" + str(i) if draw.random() < 0.02 else w for w in line) for line in article]
+        rows.append((i, "\n".join([*lines, "menu"]), "a"))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    for i, text, _ in rows:
+        assert got[i] == text.removesuffix("\nmenu")
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text or "")
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in words).split(" ") if w]
