@@ -2,8 +2,10 @@
 
 A line's frequency is taken relative to its site: the number of the site's
 pages that hold the line, divided by the number of its pages. Lines above a
-boilerplate ratio (menus, licence notes, footers) are cut from every page of
-that site.
+boilerplate ratio are cut from every page of that site. The ratio depends on
+the line: short sentences recur by chance, so only those on very many pages
+(menus, footers) go; long passages and licence or rights notices don't, so few
+pages are enough.
 
 Copies and near copies count as one page, so an article that was copied often
 is not mistaken for boilerplate. Two pages that share a line are taken for near
@@ -21,10 +23,20 @@ from pyspark.sql import functions as F
 
 from fitloom.session import checkpointed, read_table
 
-#: Lines on more than this share of a site's pages are boilerplate.
-MAX_SHARE = 0.1
+#: Short lines on more than this share of a site's pages are boilerplate.
+MAX_SHARE = 0.2
+#: The same for lines of at least ``LONG_LINE`` characters.
+MAX_LONG_SHARE = 0.005
+LONG_LINE = 150
 #: On fewer pages than this, a line is never boilerplate, however small the site.
 MIN_PAGES = 5
+#: Share and number of pages for short lines that are worded as a licence or rights notice.
+MAX_NOTICE_SHARE = 0.003
+MIN_NOTICE_PAGES = 2
+_NOTICE = (
+    r"(?i)^\W*(©|\(c\)|copyright\b|all rights reserved\b|"
+    r"((this|the|our|all) (\w+ ){1,3})?(licen[sc]ed|released|distributed) under\b)"
+)
 #: Words in each run that is compared between the longest lines of two pages.
 RUN_WORDS = 6
 
@@ -48,6 +60,7 @@ def _runs(line: Column) -> Column:
 
 def _page_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
     """``(site, page, lines, longest, runs)`` of every distinct text; ``runs`` are those of its two longest lines."""
+    kind = lambda line: F.when(F.length(line) >= LONG_LINE, "long").when(line.rlike(_NOTICE), "notice").otherwise("short")
     by_length = F.sort_array(F.transform("line_texts", lambda x: F.struct(F.length(x).alias("size"), x.alias("line"))), asc=False)
     return (
         pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
@@ -57,7 +70,7 @@ def _page_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
         .select(
             "site",
             "page",
-            F.transform("line_texts", lambda x: F.xxhash64(x)).alias("lines"),
+            F.transform("line_texts", lambda x: F.struct(F.xxhash64(x).alias("line"), kind(x).alias("kind"))).alias("lines"),
             F.xxhash64(F.get("top", F.lit(0))["line"]).alias("longest"),
             F.transform("top", lambda x: _runs(x["line"])).alias("runs"),
         )
@@ -85,11 +98,13 @@ def boilerplate_lines(
     text: str,
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
+    max_long_share: float = MAX_LONG_SHARE,
+    max_notice_share: float = MAX_NOTICE_SHARE,
 ) -> DataFrame:
     """``(site, boilerplate)``: the hashes of each site's boilerplate lines.
 
-    A site has at most its mean number of lines per page, divided by
-    ``max_share``, of them. Blank lines and pages without a site or text don't
+    A site has at most its mean number of lines per page, divided by the
+    smallest share, of them. Blank lines and pages without a site or text don't
     count.
     """
     page_lines = checkpointed(pages.sparkSession, _page_lines(pages, site, text))
@@ -102,15 +117,16 @@ def boilerplate_lines(
     )
     totals = grouped.select("site", "family").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
     seen = grouped.select("site", "longest", "family", "other_family", F.explode("lines").alias("line")).select(
-        "site", "line", F.when(F.col("line") == F.col("longest"), F.col("other_family")).otherwise(F.col("family")).alias("family")
+        "site", "line.*", F.when(F.col("line.line") == F.col("longest"), F.col("other_family")).otherwise(F.col("family")).alias("family")
     )
+    by_kind = lambda short, long, notice: F.when(F.col("kind") == "long", long).when(F.col("kind") == "notice", notice).otherwise(short)
     return (
         seen.distinct()
-        .groupBy("site", "line")
+        .groupBy("site", "line", "kind")
         .count()
-        .where(F.col("count") >= min_pages)
+        .where(F.col("count") >= by_kind(min_pages, min_pages, min(min_pages, MIN_NOTICE_PAGES)))
         .join(totals, "site")
-        .where(F.col("count") > max_share * F.col("n_pages"))
+        .where(F.col("count") > by_kind(max_share, max_long_share, max_notice_share) * F.col("n_pages"))
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -122,6 +138,8 @@ def drop_boilerplate_lines(
     text: str = "text",
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
+    max_long_share: float = MAX_LONG_SHARE,
+    max_notice_share: float = MAX_NOTICE_SHARE,
 ) -> DataFrame:
     """Cut every site's boilerplate lines from its pages; add ``n_lines_dropped``.
 
@@ -129,7 +147,7 @@ def drop_boilerplate_lines(
     without a text or without such lines keep their text as it is; a page of
     nothing but boilerplate keeps an empty text.
     """
-    found = boilerplate_lines(pages, site, text, max_share, min_pages)
+    found = boilerplate_lines(pages, site, text, max_share, min_pages, max_long_share, max_notice_share)
     found = checkpointed(pages.sparkSession, found.withColumnsRenamed({"site": "_site", "boilerplate": "_boilerplate"}))
     kept = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_boilerplate", _line_hash(line)))
     cut = F.col("_boilerplate").isNotNull() & F.col(text).isNotNull()

@@ -105,6 +105,20 @@ def made_up_words(draw, n):
     return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
 
 
+def test_notices_and_passages_go_and_common_sentences_stay(spark):
+    # Made-up texts: 1,000 pages, a notice on 8 of them, a long passage on 10, a short sentence on 150.
+    draw = random.Random(4)
+    notice, passage, sentence = "Licensed under CC BY 4.0.", made_up_words(draw, 60), "It was so."
+    rows = []
+    for i in range(1000):
+        lines = [made_up_words(draw, 30), made_up_words(draw, 5)]
+        lines += [notice] * (i < 8) + [passage] * (100 <= i < 110) + [sentence] * (i % 20 < 3)
+        rows.append((i, "\n".join(lines), "a"))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    for i, text, _ in rows:
+        assert got[i] == "\n".join(line for line in text.split("\n") if line not in (notice, passage))
+
+
 def test_near_copies_keep_their_lines(spark):
     # Made-up texts: a third of the site's pages are one article with some words changed.
     draw = random.Random(5)
