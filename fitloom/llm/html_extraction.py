@@ -4,11 +4,12 @@ Each page is parsed once into text blocks. Elements that never hold article
 text (menus, footers, adverts, forms, comments and so on) are left out by their
 tag, role or class. What remains may still hold parts of the site's template:
 every element that groups others is hashed with its whole subtree, the hashes
-are counted per host in Spark, and subtrees that recur on many pages of the
-host are deleted.
+are counted per host in Spark, and subtrees that recur within many different
+texts of the host are deleted.
 
 Paragraphs and headings alone are never deleted, nor is a subtree that holds
-most of its page's text, so repeated or copied articles stay whole.
+most of its page's text. A subtree counts once for all pages with the same text
+around it, so copied articles stay whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fitloom.session import checkpointed, read_table
 
-#: A subtree belongs to the template if it is on this many pages and this share of its host's pages.
+#: A subtree belongs to the template if it is on this many pages and this share of its host's pages, copies aside.
 MIN_PAGES = 5
 MIN_SHARE = 0.05
 
@@ -140,47 +141,81 @@ class PageParser(HTMLParser):
             self._text.append(data)
 
 
-def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
+def _text_hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big")
+
+
+def _signed(value: int) -> int:
+    return (value + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
+def page_parts(html: str) -> tuple[list[str], list[list[int]], dict[int, int], int]:
     """Text blocks of the page's main elements, and for each the hashes of the subtrees around it.
 
-    Without an article or main element, the whole body counts.
+    Then, for each of these subtrees, a hash of the main text outside it, and
+    one of all main text. Without an article or main element, the whole body
+    counts.
     """
     parser = PageParser().read(html)
     chosen = [i for i, (_, main) in enumerate(parser.blocks) if main] or list(range(len(parser.blocks)))
-    size = [0] * (len(parser.blocks) + 1)
+    size, total = [0] * (len(parser.blocks) + 1), [0] * (len(parser.blocks) + 1)
     for i in chosen:
-        size[i + 1] = len(parser.blocks[i][0])
+        size[i + 1], total[i + 1] = len(parser.blocks[i][0]), _text_hash(parser.blocks[i][0])
     for i in range(len(parser.blocks)):
         size[i + 1] += size[i]
+        total[i + 1] += total[i]
     around: dict[int, list[int]] = {i: [] for i in chosen}
+    outside: dict[int, int] = {}
     for first, end, digest in parser.groups:
-        if 2 * (size[end] - size[first]) < size[-1]:
+        if size[first] < size[end] and 2 * (size[end] - size[first]) < size[-1]:
+            outside[digest] = _signed(total[-1] - total[end] + total[first])
             for i in range(first, end):
                 if i in around:
                     around[i].append(digest)
-    return [parser.blocks[i][0] for i in chosen], [around[i] for i in chosen]
+    return [parser.blocks[i][0] for i in chosen], [around[i] for i in chosen], outside, _signed(total[-1])
+
+
+def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
+    """Text blocks of the page's main elements, and for each the hashes of the subtrees around it."""
+    return page_parts(html)[:2]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, host, blocks)`` of every page; null pages have no blocks."""
+    """``(page_id, host, blocks, subtrees, page_text)`` of every page; null pages have no blocks.
+
+    ``subtrees`` pairs each subtree's hash with that of the text outside it;
+    ``page_text`` is the hash of the whole text.
+    """
+    blocks_type = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    subtrees_type = pa.list_(pa.struct([("subtree", pa.int64()), ("outside", pa.int64())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                blocks = [
-                    [{"text": t, "around": a} for t, a in zip(*page_blocks(html.as_py() or ""), strict=True)]
-                    for html in part.column("html")
-                ]
-                kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+                blocks, subtrees, page_texts = [], [], []
+                for html in part.column("html"):
+                    texts, around, outside, page_text = page_parts(html.as_py() or "")
+                    blocks.append([{"text": t, "around": a} for t, a in zip(texts, around, strict=True)])
+                    subtrees.append([{"subtree": s, "outside": o} for s, o in outside.items()])
+                    page_texts.append(page_text)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("page_id"), part.column("host"), pa.array(blocks, kind)], names=["page_id", "host", "blocks"]
+                    [
+                        part.column("page_id"),
+                        part.column("host"),
+                        pa.array(blocks, blocks_type),
+                        pa.array(subtrees, subtrees_type),
+                        pa.array(page_texts, pa.int64()),
+                    ],
+                    names=["page_id", "host", "blocks", "subtrees", "page_text"],
                 )
 
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     return pages.select("page_id", F.nullif(host, F.lit("")).alias("host"), "html").mapInArrow(
-        parse, f"page_id {kind}, host string, blocks array<struct<text: string, around: array<long>>>"
+        parse,
+        f"page_id {kind}, host string, blocks array<struct<text: string, around: array<long>>>, "
+        "subtrees array<struct<subtree: long, outside: long>>, page_text long",
     )
 
 
@@ -194,12 +229,13 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
     """
     parsed = checkpointed(pages.sparkSession, parse_pages(pages))
     hosted = parsed.where(F.col("host").isNotNull())
-    subtrees = hosted.select("host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
+    subtrees = hosted.select("host", F.explode("subtrees").alias("found")).select("host", "found.*").distinct()
+    n_pages = hosted.select("host", "page_text").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
     template = (
         subtrees.groupBy("host", "subtree")
         .count()
         .where(F.col("count") >= min_pages)
-        .join(hosted.groupBy("host").agg(F.count("*").alias("n_pages")), "host")
+        .join(n_pages, "host")
         .where(F.col("count") >= min_share * F.col("n_pages"))
         .groupBy(F.col("host").alias("template_host"))
         .agg(F.collect_list("subtree").alias("template"))

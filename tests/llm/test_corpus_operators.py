@@ -123,6 +123,18 @@ def test_template_goes_and_repeated_paragraphs_stay(spark):
     assert html_extraction.extract_text(pages.limit(0)).count() == 0
 
 
+def test_copied_articles_keep_their_lists_and_sections(spark):
+    template = "<div>Join our club</div>"
+    copied = f"""<article><h1>Copied</h1>{template}<section><p>First part.</p></section><section><p>Second part.</p></section>
+    <ul><li>one<li>two</ul><table><tr><td>cell</table></article>"""
+    other = lambda i: f"<article>{template}<p>Another story, number {i}.</p></article>"
+    rows = [(i, f"https://ex.com/{i}", copied if i < 10 else other(i)) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_text(pages).collect()}
+    for i in range(30):
+        assert got[i] == ("Copied First part. Second part. one two cell" if i < 10 else f"Another story, number {i}.")
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda m, d: date(2025, m, d)
     entries = [("spam", "Bad.com.", day(2, 1), "add"), ("spam", "bad.com", day(4, 1), "remove"), ("adult", "x.bad.com", day(3, 1), "add"),
