@@ -6,9 +6,9 @@ join then finds, for every capture, the period of its host that covers the
 fetch time. A capture is thus never judged by an entry that came later.
 
 Only DataFrame functions are used. Entries are first matched with the distinct
-hosts, where an entry also covers all subdomains, and overlapping periods of a
-host are merged. Each capture therefore meets at most one period, and a host
-with very many captures can be split over tasks.
+hosts, where an entry also covers all subdomains. Each host's time line is cut
+wherever a list begins or ceases to hold it. Each capture therefore meets at
+most one period, and a host with very many captures can be split over tasks.
 """
 
 from __future__ import annotations
@@ -50,44 +50,70 @@ def validity_periods(entries: DataFrame) -> DataFrame:
     )
 
 
-def merge_periods(periods: DataFrame, key: str) -> DataFrame:
-    """Unite each key's overlapping or touching periods; ``lists`` names the lists involved."""
-    earlier = Window.partitionBy(key).orderBy("valid_from", "valid_to").rowsBetween(Window.unboundedPreceding, -1)
-    in_order = Window.partitionBy(key).orderBy("valid_from", "valid_to")
-    apart = F.coalesce(F.col("valid_from") > F.max("valid_to").over(earlier), F.lit(True))
+def merge_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Unite the overlapping or touching periods that agree in all ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
+    apart = F.coalesce(F.col("valid_from") > F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     return (
         periods.withColumn("apart", apart.cast("int"))
         .withColumn("run", F.sum("apart").over(in_order))
-        .groupBy(key, "run")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.array_sort(F.collect_set("list_name")).alias("lists"),
-        )
+        .groupBy(*keys, "run")
+        .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
         .drop("run")
     )
 
 
+def cut_periods(periods: DataFrame, key: str) -> DataFrame:
+    """Cut each key's time line at every change: ``(key, valid_from, valid_to, lists, listed_from)``.
+
+    ``lists`` names the lists that hold throughout the period; ``listed_from``
+    is the first day on which one of them held without a break since.
+    """
+    by_key = merge_periods(periods, key, "list_name").groupBy(key).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "list_name")).alias("spans")
+    )
+    changes = F.array_sort(F.array_distinct(F.concat("spans.valid_from", "spans.valid_to")))
+
+    def between(i: Column) -> Column:
+        start = F.get("changes", i - 1)
+        active = F.filter("spans", lambda span: (span["valid_from"] <= start) & (span["valid_to"] > start))
+        return F.struct(start.alias("valid_from"), F.get("changes", i).alias("valid_to"), active.alias("active"))
+
+    return (
+        by_key.withColumn("changes", changes)
+        .select(key, F.explode(F.transform(F.sequence(F.lit(1), F.size("changes") - 1), between)).alias("period"))
+        .select(key, "period.*")
+        .where(F.size("active") > 0)
+        .select(
+            key,
+            "valid_from",
+            "valid_to",
+            F.array_sort("active.list_name").alias("lists"),
+            F.array_min("active.valid_from").alias("listed_from"),
+        )
+    )
+
+
 def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetched_at: str = "fetched_at") -> DataFrame:
     """Add ``blocked``, ``lists`` and ``listed_from`` to every capture.
 
-    ``lists`` names the lists that held the host, or a domain above it, in the
-    unbroken period around the fetch time; ``listed_from`` is that period's
-    first day. Captures without a host or fetch time are not blocked. All rows
+    ``lists`` names the lists that held the host, or a domain above it, at the
+    fetch time; ``listed_from`` is the first day on which one of them held it
+    without a break since. Captures without a host or fetch time are not blocked. All rows
     and other columns stay; columns with a result's name are replaced.
     """
     captures = captures.drop("blocked", "lists", "listed_from").withColumn("_host", url_host(url))
     labels = F.split("_host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = captures.select("_host").dropna().distinct().select("_host", F.explode(suffixes).alias("domain"))
-    periods = merge_periods(hosts.join(validity_periods(entries), "domain"), "_host").select(
-        F.col("_host").alias("_listed_host"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), F.col("lists")
+    periods = cut_periods(hosts.join(validity_periods(entries), "domain"), "_host").withColumnsRenamed(
+        {"_host": "_listed_host", "valid_from": "_from", "valid_to": "_to", "listed_from": "_since"}
     )
     day = F.to_date(fetched_at)
     covers = (F.col("_host") == F.col("_listed_host")) & (day >= F.col("_from")) & (day < F.col("_to"))
     return (
         captures.join(periods, covers, "left")
         .withColumn("blocked", F.col("_from").isNotNull())
-        .withColumn("listed_from", F.col("_from"))
-        .drop("_host", "_listed_host", "_from", "_to")
+        .withColumn("listed_from", F.col("_since"))
+        .drop("_host", "_listed_host", "_from", "_to", "_since")
     )

@@ -148,11 +148,23 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp").selectExpr("*", "'x' AS lists", "1 AS domain")
     got = url_filters.filter_urls(captures, lists).collect()
     assert len(got) == len(rows)
-    assert {r["page_id"]: r["lists"] for r in got if r["blocked"]} == {2: ["spam"], 4: ["adult", "spam"]}
+    assert {r["page_id"]: r["lists"] for r in got if r["blocked"]} == {2: ["spam"], 4: ["adult"]}
     assert url_filters.filter_urls(captures, lists.limit(0)).where("blocked").count() == 0
     assert url_filters.filter_urls(captures.limit(0), lists).count() == 0
 
 
+def test_overlapping_lists_are_told_apart(spark):
+    day = lambda m, d=1: date(2025, m, d)
+    entries = [("spam", "bad.com", day(2), "add"), ("spam", "bad.com", day(5), "remove"), ("adult", "x.bad.com", day(3), "add"),
+               ("adult", "x.bad.com", day(7), "remove"), ("adult", "bad.com", day(7), "add"), ("new", "bad.com", day(8), "add")]
+    lists = spark.createDataFrame(entries, "list_name string, domain string, changed_on date, action string")
+    rows = [(m, "http://x.bad.com/", datetime(2025, m, 15)) for m in range(1, 10)]
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
+    got = {r["page_id"]: (r["lists"], r["listed_from"]) for r in url_filters.filter_urls(captures, lists).collect()}
+    both, adult, new = (["adult", "spam"], day(2)), (["adult"], day(3)), (["adult", "new"], day(3))
+    assert got == {1: (None, None), 2: (["spam"], day(2)), 3: both, 4: both, 5: adult, 6: adult, 7: adult, 8: new, 9: new}
+
+
 def test_pipeline_hands_documents_from_stage_to_stage(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     documents = read_table(spark, root, "documents")
