@@ -2,7 +2,8 @@
 
 Each page is parsed once into text blocks. Elements that never hold article
 text (menus, footers, adverts, forms, comments and so on) are left out by their
-tag, role or class. What remains may still hold parts of the site's template:
+tag, role or class. Forms and most names are doubtful signs: an element that is
+or contains the page's article, or holds most of its text, stays. What remains may still hold parts of the site's template:
 every element that groups others is hashed with its whole subtree, the hashes
 are counted per host in Spark, and subtrees that recur within many different
 texts of the host are deleted.
@@ -36,7 +37,7 @@ _INLINE = frozenset(
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li td th tr tbody thead dt dd figcaption summary".split())
 #: Elements without article text, wherever they stand.
 _LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe input menu nav noscript object script select style "
+    "aside audio button canvas datalist dialog footer head iframe input menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
 _LEFT_OUT_ROLES = frozenset(
@@ -48,24 +49,35 @@ _LEFT_OUT_NAMES = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification paywall popup promo "
     "promotion related respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, names of parts that often hold more text than a short article. Size alone doesn't save these.
+_LARGE_NAMES = frozenset(
+    "breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr menu nav navbar navigation related respond".split()
+)
 #: A new block element ends an open paragraph.
 _ENDS_ITSELF = {"li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 
 
 class _Element:
-    __slots__ = ("tag", "left_out", "main", "first_block")
+    __slots__ = ("tag", "left_out", "main", "first_block", "doubt", "article")
 
-    def __init__(self, tag: str, left_out: bool, main: bool, first_block: int):
+    def __init__(self, tag: str, left_out: bool, main: bool, first_block: int, doubt: str = "", article: str = ""):
         self.tag, self.left_out, self.main, self.first_block = tag, left_out, main, first_block
+        self.doubt, self.article = doubt, article
 
 
 class PageParser(HTMLParser):
-    """Collects ``blocks`` as ``[text, in main element]`` and the subtrees around them as ``groups``."""
+    """Collects ``blocks`` as ``[text, in main element]`` and the subtrees around them as ``groups``.
+
+    Blocks of doubtful elements that turn out to hold no article text are emptied.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
         self.groups: list[tuple[int, int, int]] = []  # first block, end, hash
+        self._subtrees: list[tuple[int, int, str]] = []  # first block, end, tag
+        self._doubts: dict[str, list[tuple[int, int]]] = {"small": [], "large": []}
+        self._articles: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
         self._open = [_Element("", False, False, 0)]
         self._text: list[str] = []
 
@@ -75,8 +87,38 @@ class PageParser(HTMLParser):
         while len(self._open) > 1:
             self._end()
         self._flush()
+        self._settle_doubts()
+        for first, end, tag in self._subtrees:
+            texts = [b[0] for b in self.blocks[first:end] if b[0]]
+            if texts:
+                inside = "\0".join([tag, *texts])
+                digest = hashlib.blake2b(inside.encode("utf-8", "replace"), digest_size=8).digest()
+                self.groups.append((first, end, int.from_bytes(digest, "big", signed=True)))
         return self
 
+    def _settle_doubts(self) -> None:
+        """Empty the doubtful elements that neither contain the page's article nor hold most of its text.
+
+        Those that are often large come first. They stay only if they contain
+        an article or main element that holds most of the page's text.
+        """
+        for doubt in ("large", "small"):
+            if not self._doubts[doubt]:
+                continue
+            upto = [0]
+            for text, _ in self.blocks:
+                upto.append(upto[-1] + len(text))
+            size = lambda span, upto=upto: upto[span[1]] - upto[span[0]]
+            most = lambda span, upto=upto, size=size: 2 * size(span) > upto[-1]
+            articles = [max(spans, key=size) for spans in self._articles.values() if spans]
+            if doubt == "large":
+                articles = [span for span in articles if most(span)]
+            for first, end in self._doubts[doubt]:
+                holds_article = any(first <= a and b <= end for a, b in articles)
+                if not holds_article and (doubt == "large" or not most((first, end))):
+                    for block in self.blocks[first:end]:
+                        block[0] = ""
+
     def _flush(self) -> None:
         """End the current block."""
         text = " ".join("".join(self._text).split())
@@ -89,11 +131,15 @@ class PageParser(HTMLParser):
         if element.tag not in _INLINE:
             self._flush()
         self._open.pop()
+        if len(self.blocks) > element.first_block and not element.left_out:
+            span = (element.first_block, len(self.blocks))
+            if element.doubt:
+                self._doubts[element.doubt].append(span)
+            if element.article:
+                self._articles[element.article].append(span)
         if element.tag in _INLINE or element.tag in _PROSE or element.left_out or len(self.blocks) == element.first_block:
             return
-        inside = "\0".join([element.tag, *(b[0] for b in self.blocks[element.first_block :])])
-        digest = hashlib.blake2b(inside.encode("utf-8", "replace"), digest_size=8).digest()
-        self.groups.append((element.first_block, len(self.blocks), int.from_bytes(digest, "big", signed=True)))
+        self._subtrees.append((element.first_block, len(self.blocks), element.tag))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -109,13 +155,21 @@ class PageParser(HTMLParser):
         names = dict(attrs)
         role = (names.get("role") or "").lower()
         left_out = parent.left_out or tag in _LEFT_OUT or role in _LEFT_OUT_ROLES or "hidden" in names
+        article = next((x for x in ("main", "article") if x in (tag, role)), "")
+        doubt = "small" if tag == "form" else ""
         if not left_out and tag not in ("html", "body", "main") and ("class" in names or "id" in names):
             given = f"{names.get('class') or ''} {names.get('id') or ''}".lower()
-            left_out = not _LEFT_OUT_NAMES.isdisjoint(given.replace("-", " ").replace("_", " ").split())
+            if not _LEFT_OUT_NAMES.isdisjoint(given.replace("-", " ").replace("_", " ").split()):
+                whole = given.split()
+                left_out = tag in _INLINE
+                if not _LARGE_NAMES.isdisjoint(whole):
+                    doubt = "large"
+                elif not article or not _LEFT_OUT_NAMES.isdisjoint(whole):
+                    doubt = "small"
         if tag == "header" and not parent.main:
             left_out = True
-        main = parent.main or tag in ("article", "main") or role in ("article", "main")
-        self._open.append(_Element(tag, left_out, main and not left_out, len(self.blocks)))
+        main = (parent.main or bool(article)) and not left_out
+        self._open.append(_Element(tag, left_out, main, len(self.blocks), doubt, article))
 
     def _close_implied(self, tag: str) -> None:
         """End an open paragraph, or the list item or cell before this one."""
@@ -157,7 +211,8 @@ def page_parts(html: str) -> tuple[list[str], list[list[int]], dict[int, int], i
     counts.
     """
     parser = PageParser().read(html)
-    chosen = [i for i, (_, main) in enumerate(parser.blocks) if main] or list(range(len(parser.blocks)))
+    filled = [i for i, (text, _) in enumerate(parser.blocks) if text]
+    chosen = [i for i in filled if parser.blocks[i][1]] or filled
     size, total = [0] * (len(parser.blocks) + 1), [0] * (len(parser.blocks) + 1)
     for i in chosen:
         size[i + 1], total[i + 1] = len(parser.blocks[i][0]), _text_hash(parser.blocks[i][0])

@@ -109,6 +109,24 @@ def test_page_text_without_its_surroundings():
     assert html_extraction.page_blocks("") == ([], [])
 
 
+def test_names_and_forms_do_not_discard_the_article():
+    text = lambda html: " ".join(html_extraction.page_blocks(html)[0])
+    story = "<p>A story that goes on for quite a while.</p>"
+    told = "A story that goes on for quite a while."
+    small = "<div class='share'><p>Share it</p></div><form><p>Search</p></form>"
+    comments = "<div id='comments'>" + "<article class='comment-body'><p>I agree.</p></article>" * 20 + "</div>"
+    assert text(f"<div class='content has-sidebar'>{story}{small}</div>") == told
+    assert text(f"<article class='post comments-open'>{story}{small}</article>") == told
+    assert text(f"<form id='page'><div class='menu'>m</div>{story}{small}</form>") == told
+    assert text(f"<div class='widget'><article>{story}</article></div><p>{'Other words. ' * 20}</p>") == told
+    assert text(f"<div class='menu'><main>{story}</main></div><p>Footer</p>") == told
+    assert text(f"<div class='menu'><p>{'Menu entry. ' * 20}</p></div><div class='no-sidebar'>{story}</div>") == told
+    assert text(f"<div class='post'>{story}</div>{comments}") == told
+    listing = "".join(f"<article class='post comments-open'><p>Post {i}</p></article>" for i in range(4))
+    assert text(f"<main>{listing}</main>") == "Post 0 Post 1 Post 2 Post 3"
+    assert text(f"<article>{story}{comments}</article>") == told
+
+
 def test_template_goes_and_repeated_paragraphs_stay(spark):
     template = "<div><span>Join our</span> club</div>"
     page = lambda i: f"<article><h1>T{i}</h1>{template}<p>Shared words.</p><p>Story number {i} goes on for a while.</p></article>"
