@@ -28,3 +28,10 @@ def parse_strict_timestamp(text: Column | str) -> Column:
 def hour_of_day(text: Column | str) -> Column:
     """Hour 0-23 of a strictly valid text timestamp, else null."""
     return F.hour(parse_strict_timestamp(text)).cast("int")
+
+
+def microseconds(stamp: Column) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, whatever the session's time zone."""
+    days = F.unix_date(F.to_date(stamp)) * F.lit(86_400_000_000)
+    minutes = (F.hour(stamp) * 60 + F.minute(stamp)).cast("long")
+    return days + minutes * F.lit(60_000_000) + (F.date_part(F.lit("SECOND"), stamp) * 1_000_000).cast("long")

@@ -35,6 +35,10 @@ MAX_DRIVER_GROUPS = 10_000
 MIN_WEIGHT = 1e-6
 
 
+class UnfinishedFit(ValueError):
+    """A fit has no finite optimum, or its solver stopped before it got there."""
+
+
 @dataclass
 class LogisticFit:
     terms: list[str]
@@ -92,6 +96,23 @@ def logistic_estimator(
     )
 
 
+def finished(model):
+    """``model`` itself if its solver has settled, else an ``UnfinishedFit``.
+
+    Without a penalty there is no finite optimum when all labels are equal or
+    when the features tell the classes apart completely: coefficients grow in
+    every pass, and probabilities near 0 and 1 would look like a perfect model.
+    """
+    summary = model.summary
+    passes = getattr(summary, "numIterations", None) or getattr(summary, "totalIterations", 0)
+    if passes >= model.getMaxIter():
+        raise UnfinishedFit(
+            f"the logistic fit has not settled after {passes} passes; "
+            "the labels may be all equal or separated by the features, which a penalty would cure"
+        )
+    return model
+
+
 def from_model(model, terms: Sequence[str], n_rows: int = 0) -> LogisticFit:
     iterations = 0
     summary = getattr(model, "summary", None)
@@ -117,13 +138,14 @@ def fit_logistic(
     """Fit on the ``(label, features)`` columns of ``df``.
 
     Both solvers pass over the rows several times, so the narrow input is
-    persisted for the fit (and counted from the cache), then released.
+    persisted for the fit (and counted from the cache), then released. Without
+    an optimum there is an ``UnfinishedFit``.
     """
     estimator = logistic_estimator(features_col, label_col, **params)
     narrow = df.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_rows = narrow.count()
-        return from_model(estimator.fit(narrow), terms, n_rows)
+        return from_model(finished(estimator.fit(narrow)), terms, n_rows)
     finally:
         narrow.unpersist()
 
@@ -334,3 +356,53 @@ def _coefficient_rows(coefs: DataFrame, group_col: str, terms: Sequence[str]) ->
         F.col("n").alias("n_rows"),
         F.inline(F.arrays_zip(names.alias("term"), values.alias("value"))),
     ).select(group_col, "term", F.nanvl("value", F.lit(None).cast("double")).alias("value"), "n_rows")
+
+
+def fit_logistic_to_date(
+    rows: DataFrame, period_col: str, periods: Sequence, feature_cols: Sequence[str], label_col: str, max_iter: int = 50, tol: float = 1e-9
+) -> dict:
+    """For each of ``periods`` but the first, the unpenalised logistic fit of all rows of earlier periods.
+
+    ``periods`` lists all periods in order; ``rows`` should be stored, as every
+    Newton pass reads them. One pass serves all models that haven't settled: a
+    task adds up its rows' share of each model's gradient and Hessian and sends
+    on a single row per model. Returns ``{period: coefficients}``, the intercept
+    first, or None for a period whose earlier rows admit no finite optimum.
+    """
+    d = len(feature_cols) + 1
+    pairs = _hessian_pairs(d)
+    names = [*[f"g{i}" for i in range(d)], *[f"h{i}_{j}" for i, j in pairs]]
+    position = F.array_position(F.array(*[F.lit(p) for p in periods]), F.col(period_col)).cast("int")
+    data = rows.select(position.alias("period"), F.col(label_col).cast("double").alias("label"), *[F.col(c).cast("double") for c in feature_cols])
+    betas = {m: np.zeros(d) for m in range(2, len(periods) + 1)}  # by position, from 1
+    open_ = set(betas)
+
+    def sums_at(betas: dict[int, np.ndarray]):
+        def add_up(batches):
+            import pyarrow as pa
+
+            upper = np.array([i for i, _ in pairs]), np.array([j for _, j in pairs])
+            total = {m: np.zeros(len(names)) for m in betas}
+            for batch in batches:
+                period, y, *xs = (np.asarray(c) for c in batch.columns)
+                x = np.column_stack([np.ones(len(y)), *xs])
+                for m, beta in betas.items():
+                    own, label = x[period < m], y[period < m]
+                    p = 1.0 / (1.0 + np.exp(-np.clip(own @ beta, -700, 700)))
+                    total[m] += np.concatenate([own.T @ (label - p), ((own.T * (p * (1 - p))) @ own)[upper]])
+            columns = np.array(list(total.values())).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), *map(pa.array, columns)], names=["m", *names])
+
+        return add_up
+
+    for _ in range(max_iter):
+        if not open_:
+            break
+        parts = data.mapInArrow(sums_at({m: betas[m] for m in open_}), ", ".join(["m int", *[f"{n} double" for n in names]]))
+        sums = parts.groupBy("m").agg(*[F.sum(n).alias(n) for n in names]).collect()
+        grad, hess = _stacked({n: [r[n] for r in sums] for n in names}, d)
+        step = _newton_steps(grad, hess)
+        new = np.array([betas[r["m"]] for r in sums]) + step
+        betas.update(zip([r["m"] for r in sums], new))
+        open_ = {r["m"] for r, moved in zip(sums, _relative_steps(step, new)) if moved >= tol}
+    return {periods[m - 1]: None if m in open_ or np.isnan(b).any() else b.tolist() for m, b in betas.items()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.keyed import keyed_split
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
+from fitloom.operators.neighbours import nearest_rows
 from fitloom.operators.prepare import drop_missing, wide_to_long
 from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report, row_influence
 from fitloom.operators.selection import Candidate, grid_search
@@ -76,6 +77,13 @@ def price_regression_influence(spark: SparkSession, root: str) -> DataFrame:
     return row_influence(listings, "listing_id", "price", _price_run(spark, root).fit)
 
 
+def listing_comparables(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The most similar priced homes of every listing with complete features, as evidence for its valuation."""
+    listings = drop_missing(read_table(spark, root, "home_listings").select("listing_id", "price", *PRICE_FEATURES), PRICE_FEATURES)
+    found = nearest_rows(listings, "listing_id", PRICE_FEATURES, "price", k)
+    return found.withColumnsRenamed({"neighbour": "comparable_id", "neighbour_value": "comparable_price"})
+
+
 VARIANTS = [
     ("no_intercept", dict(reg_param=0.0, elastic_net_param=0.0, fit_intercept=False)),
     ("ridge", dict(reg_param=0.1, elastic_net_param=0.0)),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.keyed import keyed_split, unit_hash
 from fitloom.operators.classification import (
+    finished,
     logistic_estimator,
     predicted_class,
     probability_from_scored,
@@ -92,6 +93,7 @@ def survival_workflow(
         model = pipeline.fit(train)
     finally:
         train.unpersist()
+    finished(model.stages[-1])
     scored = model.transform(test)
     probability = probability_from_scored(scored)
     scored = scored.select(key, *extra, "label", probability.alias("probability")).withColumn(
@@ -238,6 +240,7 @@ def passenger_survival_imputed_scores(spark: SparkSession, root: str) -> DataFra
         model = Pipeline(stages=[*feature_stages(), logistic_estimator()]).fit(fit_rows)
     finally:
         fit_rows.unpersist()
+    finished(model.stages[-1])
     scored = model.transform(filled)
     return scored.select(
         "passenger_id", "split", "n_filled", "label", probability_from_scored(scored).alias("probability")

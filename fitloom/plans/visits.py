@@ -20,12 +20,15 @@ from fitloom.functions.text import trim_white_space
 from fitloom.functions.timeparse import hour_of_day
 from fitloom.operators.classification import (
     LogisticFit,
+    finished,
     fit_logistic,
     fit_logistic_by_group,
+    fit_logistic_to_date,
     logistic_estimator,
     predicted_class,
     probability_from_scored,
 )
+from fitloom.operators.calibration import fit_calibration
 from fitloom.operators.evaluation import (
     area_under_roc_by_group,
     calibration_table,
@@ -33,6 +36,7 @@ from fitloom.operators.evaluation import (
     confusion_matrix,
 )
 from fitloom.operators.features import assemble, assembler
+from fitloom.operators.history import trailing_counts
 from fitloom.operators.prepare import drop_missing, preview_by_key
 from fitloom.operators.stats import distribution_shift
 from fitloom.session import checkpointed, read_table, run_dir
@@ -42,6 +46,9 @@ CLICK_FEATURES = VISIT_FEATURES + ["hour", "male"]
 SPLIT_SALT = "12345"
 MIN_COUNTRY_VISITS = 1000
 BATCH_CUTOFF = "2026-05-01 00:00:00"
+#: Scored visits before this time have shown how far the model's probabilities can be relied on.
+CALIBRATION_END = "2026-06-01 00:00:00"
+HISTORY_DAYS = 7
 
 
 def click_rows(
@@ -118,6 +125,7 @@ def click_workflow(
         model = Pipeline(stages=[assembler(features), logistic_estimator()]).fit(train)
     finally:
         train.unpersist()
+    finished(model.stages[-1])
     scored = model.transform(test)
     scored = scored.select(key, *extra, "label", probability_from_scored(scored).alias("probability"))
     scored = scored.withColumn("prediction", predicted_class(F.col("probability")))
@@ -220,6 +228,57 @@ def ad_click_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return distribution_shift(_monthly_click_rows(spark, root), "month", CLICK_FEATURES).withColumnRenamed("n_rows", "n_visits")
 
 
+def ad_click_monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the click model of all earlier visits predicts each month's clicks.
+
+    One row per month but the first: visits to learn from and to predict, mean
+    log-loss and area under the ROC curve. Both are null if the earlier visits
+    admit no model; the latter also if a month's visits are all of one class.
+    """
+    return backtest_by_period(_monthly_click_rows(spark, root), "month", CLICK_FEATURES)
+
+
+def backtest_by_period(rows: DataFrame, period: str, features: Sequence[str], label: str = "label") -> DataFrame:
+    """``period, n_train, n_test, log_loss, auc`` of models that know all earlier periods; ``rows`` are stored."""
+    spark = rows.sparkSession
+    sizes = dict(rows.groupBy(period).count().orderBy(period).collect())
+    periods = list(sizes)
+    fits = fit_logistic_to_date(rows, period, periods, features, label)
+    kind = rows.schema[period].dataType.simpleString()
+    known = [(p, sum(sizes[q] for q in periods[:i]), sizes[p], fits[p]) for i, p in enumerate(periods) if i]
+    models = spark.createDataFrame(known, f"{period} {kind}, n_train bigint, n_test bigint, model array<double>")
+    margin = F.get("model", F.lit(0))
+    for i, c in enumerate(features, start=1):
+        margin = margin + F.get("model", F.lit(i)) * F.col(c)
+    scored = rows.join(F.broadcast(models), period).where("model is not null").select(period, label, margin.alias("margin"))
+    wrong = F.when(F.col(label) == 1, -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))  # -ln of the probability of the actual label
+    scored = checkpointed(spark, scored.withColumn("loss", loss))
+    losses = scored.groupBy(period).agg(F.avg("loss").alias("log_loss"))
+    ranked = area_under_roc_by_group(scored, period, "margin", label).select(period, "auc")
+    return models.drop("model").join(losses, period, "left").join(ranked, period, "left")
+
+
+def ad_click_isotonic_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The batch-scored visits with probabilities corrected by what May's visitors did.
+
+    ``calibrated`` never falls as ``probability`` rises. Later visits take the
+    value of the May visit with the nearest probability below; their own clicks
+    change nothing.
+    """
+    scored = ad_click_batch_scoring(spark, root).drop("prediction")
+    learnt = scored.where(F.col("logged_at") < F.lit(CALIBRATION_END).cast("timestamp_ntz"))
+    return scored.withColumn("calibrated", fit_calibration(learnt, "probability", "label").apply("probability"))
+
+
+def ad_visit_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and clicks of each clean visit's country and city in the seven days before it was logged."""
+    rows = clean_click_rows(spark, root, "logged_at", "country", "city")
+    place = {name: F.lower(trim_white_space(F.col(name))) for name in ("country", "city")}
+    counts = trailing_counts(rows, "visit_id", "logged_at", place, "label", HISTORY_DAYS)
+    return counts.withColumnsRenamed({f"{p}_{a}": f"{p}_{b}" for p in place for a, b in (("rows", "visits"), ("flagged", "clicks"))})
+
+
 def visit_split(spark: SparkSession, root: str) -> DataFrame:
     """Keyed 70/30 train/test assignment of each distinct visit."""
     ids = read_table(spark, root, "ad_visits").select("visit_id").distinct()
