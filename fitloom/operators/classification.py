@@ -16,12 +16,13 @@ shuffle, and only the per-group d x d systems reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -406,3 +407,42 @@ def fit_logistic_to_date(
         betas.update(zip([r["m"] for r in sums], new))
         open_ = {r["m"] for r, moved in zip(sums, _relative_steps(step, new)) if moved >= tol}
     return {periods[m - 1]: None if m in open_ or np.isnan(b).any() else b.tolist() for m, b in betas.items()}
+
+
+def fit_term_effects(
+    rows: DataFrame, measures: Sequence[str], terms: Mapping[str, Column], label_col: str, tol: float = 1e-10, max_iter: int = 1000
+) -> DataFrame:
+    """``kind, term, n_rows, value``: the effects of measures and of every term, however rare, on the odds of a label.
+
+    ``terms`` gives, by kind, a column with each row's array of terms. Measures
+    are divided by their sample standard deviations; a constant one has no
+    effect. The sum of the log-losses plus half the sum of the squared effects,
+    the intercept aside, is as small as can be, so rare terms stay near zero.
+    """
+    spark = rows.sparkSession
+    with_kind = lambda kind, of: F.transform(of, lambda term: F.concat(F.lit(f"{kind}:"), term))
+    marked = F.flatten(F.array(*[with_kind(kind, of) for kind, of in terms.items()]))
+    stored = checkpointed(spark, rows.select(F.col(label_col).cast("double").alias("label"), marked.alias("terms"), *[F.col(m).cast("double") for m in measures]))
+    n_rows, *deviations = stored.agg(F.count(F.lit(1)), *[F.stddev_samp(m) for m in measures]).first()
+    if not n_rows:
+        return spark.createDataFrame([], "kind string, term string, n_rows bigint, value double")
+    scaled = stored.select("label", "terms", *[(F.col(m) / s if s else F.lit(0.0)).alias(m) for m, s in zip(measures, deviations, strict=True)])
+    dictionary = CountVectorizer(inputCol="terms", outputCol="held", binary=True, minDF=1.0, vocabSize=2**31 - 1).fit(scaled)
+    features = VectorAssembler(inputCols=[*measures, "held"], outputCol="features").transform(dictionary.transform(scaled)).select("label", "features")
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        solver = LogisticRegression(regParam=1.0 / n_rows, elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=tol)
+        model = finished(solver.fit(features))
+    finally:
+        features.unpersist()
+    values = model.coefficients.toArray().tolist()
+    own = [("measure", m, n_rows, v) for m, v in zip(measures, values)] + [("intercept", "intercept", n_rows, float(model.intercept))]
+    effects = spark.createDataFrame(zip(dictionary.vocabulary, values[len(measures) :]), "marked string, value double")
+    counts = stored.select(F.explode("terms").alias("marked")).groupBy("marked").agg(F.count(F.lit(1)).alias("n_rows"))
+    of_terms = counts.join(effects, "marked").select(
+        F.substring_index("marked", ":", 1).alias("kind"),
+        F.expr("substring(marked, instr(marked, ':') + 1)").alias("term"),
+        "n_rows",
+        "value",
+    )
+    return spark.createDataFrame(own, "kind string, term string, n_rows bigint, value double").union(of_terms)

@@ -22,6 +22,7 @@ from fitloom.operators.evaluation import area_under_roc_by_group, classification
 from fitloom.operators.features import assembler, category_dictionary, indexer, one_hot
 from fitloom.operators.prepare import drop_missing
 from fitloom.operators.selection import CrossValidation, cross_validate
+from fitloom.operators.trees import fit_tree
 from fitloom.session import read_table, run_dir
 from fitloom.sources.libsvm import parse_libsvm_lines, write_libsvm_lines
 
@@ -247,6 +248,21 @@ def passenger_survival_imputed_scores(spark: SparkSession, root: str) -> DataFra
     ).withColumn("prediction", predicted_class(F.col("probability")))
 
 
+#: Features in the order in which equally good questions are preferred.
+TREE_FEATURES = ["pclass", "sex", "age", "sibsp", "parch", "fare", "embarked"]
+
+
+def passenger_survival_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The questions that best tell survivors from the others, as a tree four questions deep.
+
+    One row per node: its passengers and survivors, and the question that parts
+    them (null for a leaf). Those who answer yes go to node 2i, the others to 2i + 1.
+    """
+    nodes = fit_tree(passenger_complete_rows(spark, root), "label", TREE_FEATURES, CATEGORIES)
+    rows = [(n.number, n.n_rows, n.n_positive, n.feature, n.threshold, n.category, n.gain) for n in nodes]
+    return spark.createDataFrame(rows, "node int, n_rows bigint, n_survived bigint, feature string, threshold double, category string, gain double")
+
+
 def passenger_survival_rate_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Counts and survival rate by class and sex over the whole manifest."""
     passengers = read_table(spark, root, "voyage_passengers")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.plans.visits import CLICK_FEATURES, click_model
 from fitloom.session import read_table, run_dir, table_glob
+from fitloom.streaming.alerts import burst_alert_stream, current_alerts
 from fitloom.streaming.visits import hourly_counts_stream, hourly_totals, ingest_stream, scoring_stream
 
 
@@ -47,3 +48,11 @@ def ad_click_stream_hourly_counts(spark: SparkSession, root: str, output: str |
     path = output or run_dir(spark, "hourly_counts")
     hourly_counts_stream(spark, source, schema, f"{path}/changes", f"{path}/_checkpoint", max_files_per_trigger=files_per_batch).awaitTermination()
     return hourly_totals(spark.read.parquet(f"{path}/changes"))
+
+
+def ad_click_burst_alerts(spark: SparkSession, root: str, output: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Countries and days whose clicks climbed far above the usual level, and when they did."""
+    source, schema = _visit_source(spark, root)
+    path = output or run_dir(spark, "burst_alerts")
+    burst_alert_stream(spark, source, schema, path, f"{path}/_checkpoint", max_files_per_trigger=files_per_batch).awaitTermination()
+    return current_alerts(spark, path)

@@ -24,6 +24,7 @@ from fitloom.operators.classification import (
     fit_logistic,
     fit_logistic_by_group,
     fit_logistic_to_date,
+    fit_term_effects,
     logistic_estimator,
     predicted_class,
     probability_from_scored,
@@ -279,6 +280,19 @@ def ad_visit_history_features(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumnsRenamed({f"{p}_{a}": f"{p}_{b}" for p in place for a, b in (("rows", "visits"), ("flagged", "clicks"))})
 
 
+def ad_click_headline_place_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each headline word, city and country adds to the odds of a click, the visitor's own measures aside.
+
+    One row per effect with its number of visits: ``kind`` is measure (per
+    standard deviation), word, city, country or intercept.
+    """
+    rows = clean_click_rows(spark, root, "ad_topic_line", "city", "country")
+    term = lambda c: F.lower(trim_white_space(F.col(c)))
+    words = F.array_distinct(F.filter(F.split(term("ad_topic_line"), r"\s+"), lambda w: w != ""))
+    terms = {"word": words, "city": F.array(term("city")), "country": F.array(term("country"))}
+    return fit_term_effects(rows, CLICK_FEATURES, terms, "label").withColumnRenamed("n_rows", "n_visits")
+
+
 def visit_split(spark: SparkSession, root: str) -> DataFrame:
     """Keyed 70/30 train/test assignment of each distinct visit."""
     ids = read_table(spark, root, "ad_visits").select("visit_id").distinct()

@@ -38,10 +38,12 @@ def visit_stream(
 def _first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """The batch's distinct visits that no earlier batch held; ``batch`` must be persisted.
 
-    Only the ids of the days that the batch touches are read.
+    Ids are stored in order of their days, so few files hold a day, and only
+    the ids of the days that the batch touches are read.
     """
     ids = batch.select("visit_id", F.to_date("logged_at").alias("logged_on")).distinct()
-    ids.write.mode("overwrite").partitionBy("logged_on").parquet(f"{seen}/batch_id={batch_id}")
+    in_order = ids.repartitionByRange("logged_on", "visit_id").sortWithinPartitions("logged_on", "visit_id")
+    in_order.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
     once = batch.dropDuplicates(["visit_id"])
     days = [r[0] for r in ids.select("logged_on").distinct().collect() if r[0] is not None]
     if not batch_id or not days:
@@ -49,12 +51,12 @@ def _first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     earlier = (
         batch.sparkSession.read.schema(SEEN_SCHEMA)
         .parquet(seen)
-        .where((F.col("batch_id") < batch_id) & F.col("logged_on").isin(days))
+        .where((F.col("batch_id") < batch_id) & F.col("logged_on").between(min(days), max(days)) & F.col("logged_on").isin(days))
     )
     return once.join(earlier, "visit_id", "left_anti")
 
 
-def _run(
+def run_once_per_visit(
     visits: DataFrame,
     write: Callable[[DataFrame, int], None],
     output: str,
@@ -96,7 +98,7 @@ def ingest_stream(
         clean_projection(validated).write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
         quarantine_projection(validated).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
 
-    return _run(visit_stream(spark, source, schema, max_files_per_trigger), write, output, checkpoint, available_now)
+    return run_once_per_visit(visit_stream(spark, source, schema, max_files_per_trigger), write, output, checkpoint, available_now)
 
 
 def scoring_stream(
@@ -125,7 +127,7 @@ def scoring_stream(
     def write(visits: DataFrame, batch_id: int) -> None:
         visits.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return _run(scored, write, output, checkpoint, available_now)
+    return run_once_per_visit(scored, write, output, checkpoint, available_now)
 
 
 def hourly_counts_stream(
@@ -157,7 +159,7 @@ def hourly_counts_stream(
         )
         added.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    return _run(timed, write, output, checkpoint, available_now)
+    return run_once_per_visit(timed, write, output, checkpoint, available_now)
 
 
 def hourly_totals(increments: DataFrame) -> DataFrame:
