@@ -104,13 +104,13 @@ def test_page_text_without_its_surroundings():
     <div class="cookie-notice">ok?</div><article><header><h1>Head &amp; more</h1></header><script>var a="</p>";</script>
     <p>One <b>bo</b>ld<br>line<p>Two&nbsp;&#33;<ul><li>a<li>b</ul><form>q</form><aside>s</aside>
     <div id="comments"><p>first!</p></div></article><footer>f</footer></body>"""
-    assert " ".join(html_extraction.page_blocks(html)[0]) == "Head & more One bold line Two ! a b"
-    assert " ".join(html_extraction.page_blocks("<p>a<p>b < c <div class=menu>m</div>")[0]) == "a b < c"
-    assert html_extraction.page_blocks("") == ([], [])
+    assert html_extraction.page_text(html) == "Head & more One bold line Two ! a b"
+    assert html_extraction.page_text("<p>a<p>b < c <div class=menu>m</div>") == "a b < c"
+    assert html_extraction.page_text("") == ""
 
 
 def test_names_and_forms_do_not_discard_the_article():
-    text = lambda html: " ".join(html_extraction.page_blocks(html)[0])
+    text = lambda html: html_extraction.page_text(html)
     story = "<p>A story that goes on for quite a while.</p>"
     told = "A story that goes on for quite a while."
     small = "<div class='share'><p>Share it</p></div><form><p>Search</p></form>"
@@ -127,6 +127,29 @@ def test_names_and_forms_do_not_discard_the_article():
     assert text(f"<article>{story}{comments}</article>") == told
 
 
+def test_names_within_the_article_lose_no_words():
+    page = """<article><p class='share-price'>The share price rose by five percent.</p>
+    <section id='social-history'><h2>History</h2><p>They met often.</p></section>
+    <p>She joined <a class='related-link'>the Green party</a> in 1990.</p><div class='ad-slot-3'>Buy!</div>
+    <div class='related-posts'><a>More</a></div><ul class='comment-list'><li>Nice!</ul></article>"""
+    told = "The share price rose by five percent. History They met often. She joined the Green party in 1990."
+    assert html_extraction.page_text(page) == told
+
+
+def test_menus_without_any_names_go_by_their_shape(spark):
+    # Made-up pages whose menus and adverts differ in their words and lack telling tags.
+    menu = lambda i: "<div><ul>" + "".join(f"<li><a href='/{i}/{n}'>Go {i} {n}</a></li>" for n in range(3 + i % 3)) + "</ul></div>"
+    story = lambda i: f"<p>Story number {i} goes on for a good while, longer than any menu could.</p><ul><li>point {i}</li></ul>" * 3
+    rows = [(i, f"https://ex.com/{i}", f"<body>{menu(i)}<div>{story(i)}</div></body>") for i in range(12)]
+    rows += [(50, "https://alone.com", f"<body>{menu(50)}<div>{story(50)}</div></body>")]
+    found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert found.columns == ["page_id", "url", "text", "n_template"]
+    for r in found.collect():
+        own = " ".join([f"Story number {r['page_id']} goes on for a good while, longer than any menu could. point {r['page_id']}"] * 3)
+        assert r["text"] == (own if r["page_id"] < 50 else "Go 50 0 Go 50 1 Go 50 2 Go 50 3 Go 50 4 " + own)
+        assert r["n_template"] == (3 + r["page_id"] % 3 if r["page_id"] < 50 else 0)
+
+
 def test_template_goes_and_repeated_paragraphs_stay(spark):
     template = "<div><span>Join our</span> club</div>"
     page = lambda i: f"<article><h1>T{i}</h1>{template}<p>Shared words.</p><p>Story number {i} goes on for a while.</p></article>"
