@@ -2,14 +2,15 @@
 
 A line's frequency is taken relative to its site: the number of the site's
 pages that hold the line, divided by the number of its pages. Lines above a
-boilerplate ratio are cut from every page of that site. The ratio depends on
-the line: short sentences recur by chance, so only those on very many pages
-(menus, footers) go; long passages and licence or rights notices don't, so few
-pages are enough.
+boilerplate ratio are cut from every page of that site. Short sentences recur by
+chance, long passages hardly ever do, so the ratio falls with a line's length.
+Licence and rights notices are short and rare, but stand at the end of nearly
+every page that has them, on any site; much fewer pages are enough for those.
 
 Copies and near copies count as one page, so an article that was copied often
-is not mistaken for boilerplate. Two pages that share a line are taken for near
-copies if their longest other lines have a run of words in common.
+is not mistaken for boilerplate. A sketch of a few runs of words stands for each
+page. Pages belong to one family if most of their sketch is shared; pages that
+have just a menu or a notice in common don't.
 
 Only DataFrame functions are used. Lines travel as 64-bit hashes; the texts
 themselves are not shuffled as long as the table of boilerplate lines is small
@@ -23,22 +24,24 @@ from pyspark.sql import functions as F
 
 from fitloom.session import checkpointed, read_table
 
-#: Short lines on more than this share of a site's pages are boilerplate.
+#: Lines of up to ``SHORT_LINE`` characters on more than this share of a site's pages are boilerplate.
 MAX_SHARE = 0.2
-#: The same for lines of at least ``LONG_LINE`` characters.
-MAX_LONG_SHARE = 0.005
-LONG_LINE = 150
+SHORT_LINE = 80
+#: With every so many characters beyond that, the share halves.
+HALVING = 30
 #: On fewer pages than this, a line is never boilerplate, however small the site.
 MIN_PAGES = 5
-#: Share and number of pages for short lines that are worded as a licence or rights notice.
-MAX_NOTICE_SHARE = 0.003
-MIN_NOTICE_PAGES = 2
-_NOTICE = (
-    r"(?i)^\W*(©|\(c\)|copyright\b|all rights reserved\b|"
-    r"((this|the|our|all) (\w+ ){1,3})?(licen[sc]ed|released|distributed) under\b)"
-)
-#: Words in each run that is compared between the longest lines of two pages.
+#: Share and number of a site's pages for lines that end a page wherever they occur.
+MAX_ENDING_SHARE = 0.003
+MIN_ENDING_PAGES = 2
+#: Such a line is the last one on this share of all pages that hold it, and these are so many over all sites.
+ENDING_RATE = 0.95
+ENDING_PAGES = 20
+#: Runs of words that stand for a page, and the words in each.
+SKETCH_RUNS = 32
 RUN_WORDS = 6
+#: Pages are of one family if they share this part of their runs.
+FAMILY_PART = 0.6
 
 
 def _lines(text: Column) -> Column:
@@ -49,46 +52,50 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _runs(line: Column) -> Column:
-    """Hashes of two runs of words from each end of the line; of the whole line if it is short."""
-    words = F.split(line, " ")
-    n = F.size(words)
-    starts = F.array(F.lit(1), F.lit(1 + RUN_WORDS), n - (2 * RUN_WORDS - 1), n - (RUN_WORDS - 1))
-    runs = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
-    return F.when(n >= 2 * RUN_WORDS, runs).otherwise(F.array(F.xxhash64(line)))
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of all runs of words; of the whole text if it is short."""
+    starts = lambda words: F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
+    runs = lambda words: F.transform(starts(words), lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
+    split_once = F.transform(F.array(F.split(F.trim(text), r"\s+")), runs)  # as a lambda's variable, the list isn't split anew for each run
+    return F.slice(F.array_sort(F.array_distinct(split_once[0])), 1, SKETCH_RUNS)
 
 
 def _page_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
-    """``(site, page, lines, longest, runs)`` of every distinct text; ``runs`` are those of its two longest lines."""
-    kind = lambda line: F.when(F.length(line) >= LONG_LINE, "long").when(line.rlike(_NOTICE), "notice").otherwise("short")
-    by_length = F.sort_array(F.transform("line_texts", lambda x: F.struct(F.length(x).alias("size"), x.alias("line"))), asc=False)
+    """``(site, page, lines, sketch)`` of every distinct text, with each line's hash, length and whether it is the last."""
+    hashed = lambda line, last: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("size"), last.alias("last"))
+    lines = F.filter(F.transform(_lines(F.col(text)), F.trim), lambda line: line != "")
     return (
         pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.transform(_lines(F.col(text)), F.trim).alias("line_texts"))
-        .withColumn("line_texts", F.array_distinct(F.filter("line_texts", lambda x: x != "")))
-        .withColumn("top", F.slice(by_length, 1, 2))
+        .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), lines.alias("texts"), _sketch(F.col(text)).alias("sketch"))
         .select(
             "site",
             "page",
-            F.transform("line_texts", lambda x: F.struct(F.xxhash64(x).alias("line"), kind(x).alias("kind"))).alias("lines"),
-            F.xxhash64(F.get("top", F.lit(0))["line"]).alias("longest"),
-            F.transform("top", lambda x: _runs(x["line"])).alias("runs"),
+            F.transform(F.array_distinct("texts"), lambda line: hashed(line, line == F.element_at("texts", -1))).alias("lines"),
+            "sketch",
         )
         .dropDuplicates(["site", "page"])
     )
 
 
 def _families(page_lines: DataFrame) -> DataFrame:
-    """``(site, page, family, other_family)``: the commonest run of each page's longest and second longest line."""
-    runs = page_lines.select("site", "page", F.posexplode("runs").alias("place", "runs")).select(
-        "site", "page", "place", F.explode("runs").alias("run")
-    )
-    common = runs.groupBy("site", "run").count().where("count > 1")
-    commonest = lambda place: F.max(F.when(F.col("place") == place, F.struct("count", "run")))["run"]
+    """``(site, page, family)`` of the pages that have most of their runs in common with others.
+
+    A page's runs are put in order of how many of the site's pages have them.
+    The one at ``FAMILY_PART`` of the list is common only if most of the page
+    is. The family's name is the commonest run that isn't much commoner than
+    this one, as a menu's would be.
+    """
+    runs = page_lines.select("site", "page", F.explode("sketch").alias("run"))
+    common = runs.groupBy("site", "run").count()
+    ordered = F.sort_array(F.collect_list(F.struct("count", "run")), asc=False)
+    typical = F.get("runs", F.floor(F.size("runs") * FAMILY_PART).cast("int"))["count"]
     return (
         runs.join(common, ["site", "run"])
         .groupBy("site", "page")
-        .agg(commonest(0).alias("family"), commonest(1).alias("other_family"))
+        .agg(ordered.alias("runs"))
+        .withColumn("typical", typical)
+        .where("typical > 1")
+        .select("site", "page", F.get(F.filter("runs", lambda r: r["count"] <= 2 * F.col("typical")), F.lit(0))["run"].alias("family"))
     )
 
 
@@ -98,67 +105,69 @@ def boilerplate_lines(
     text: str,
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
-    max_long_share: float = MAX_LONG_SHARE,
-    max_notice_share: float = MAX_NOTICE_SHARE,
+    max_ending_share: float = MAX_ENDING_SHARE,
+    ending_pages: int = ENDING_PAGES,
 ) -> DataFrame:
     """``(site, boilerplate)``: the hashes of each site's boilerplate lines.
 
-    A site has at most its mean number of lines per page, divided by the
-    smallest share, of them. Blank lines and pages without a site or text don't
-    count.
+    Blank lines and pages without a site or text don't count.
     """
     page_lines = checkpointed(pages.sparkSession, _page_lines(pages, site, text))
     grouped = checkpointed(
-        pages.sparkSession,
-        page_lines.drop("runs")
-        .join(_families(page_lines), ["site", "page"], "left")
-        .withColumn("family", F.coalesce("family", "page"))
-        .withColumn("other_family", F.when(F.size("lines") > 1, F.coalesce("other_family", "page")).otherwise(0)),
+        pages.sparkSession, page_lines.drop("sketch").join(_families(page_lines), ["site", "page"], "left").withColumn("family", F.coalesce("family", "page"))
     )
     totals = grouped.select("site", "family").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
-    seen = grouped.select("site", "longest", "family", "other_family", F.explode("lines").alias("line")).select(
-        "site", "line.*", F.when(F.col("line.line") == F.col("longest"), F.col("other_family")).otherwise(F.col("family")).alias("family")
+    several = F.size("lines") > 1
+    counts = (
+        grouped.select("site", "family", several.alias("several"), F.explode("lines").alias("line"))
+        .groupBy("site", "family", "line.line", "line.size")
+        .agg(F.max(F.col("several").cast("int")).alias("several"), F.max((F.col("several") & F.col("line.last")).cast("int")).alias("last"))
+        .groupBy("site", "line", "size")
+        .agg(F.count("*").alias("n"), F.sum("several").alias("several"), F.sum("last").alias("last"))
     )
-    by_kind = lambda short, long, notice: F.when(F.col("kind") == "long", long).when(F.col("kind") == "notice", notice).otherwise(short)
+    recurring = checkpointed(pages.sparkSession, counts)
+    endings = (
+        recurring.groupBy("line")
+        .agg(F.sum("several").alias("several"), F.sum("last").alias("last"))
+        .where((F.col("several") >= ending_pages) & (F.col("last") >= ENDING_RATE * F.col("several")))
+        .select("line", F.lit(True).alias("ends"))
+    )
+    ends = F.coalesce("ends", F.lit(False))
+    allowed = max_share * F.pow(F.lit(0.5), F.greatest(F.col("size") - SHORT_LINE, F.lit(0)) / HALVING)
     return (
-        seen.distinct()
-        .groupBy("site", "line", "kind")
-        .count()
-        .where(F.col("count") >= by_kind(min_pages, min_pages, min(min_pages, MIN_NOTICE_PAGES)))
+        recurring.where(F.col("n") >= min(min_pages, MIN_ENDING_PAGES))
+        .join(endings, "line", "left")
         .join(totals, "site")
-        .where(F.col("count") > by_kind(max_share, max_long_share, max_notice_share) * F.col("n_pages"))
+        .where(
+            ((F.col("n") >= min_pages) & (F.col("n") > allowed * F.col("n_pages")))
+            | (ends & (F.col("n") >= MIN_ENDING_PAGES) & (F.col("n") > max_ending_share * F.col("n_pages")))
+        )
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
 
 
-def drop_boilerplate_lines(
-    pages: DataFrame,
-    site: str = "source",
-    text: str = "text",
-    max_share: float = MAX_SHARE,
-    min_pages: int = MIN_PAGES,
-    max_long_share: float = MAX_LONG_SHARE,
-    max_notice_share: float = MAX_NOTICE_SHARE,
-) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", **limits: float) -> DataFrame:
     """Cut every site's boilerplate lines from its pages; add ``n_lines_dropped``.
 
-    All rows and other columns stay, repeated rows too. Pages without a site,
-    without a text or without such lines keep their text as it is; a page of
-    nothing but boilerplate keeps an empty text.
+    ``limits`` are those of ``boilerplate_lines``. All rows and other columns
+    stay, repeated rows too. Pages without a site, without a text or without
+    such lines keep their text as it is; a page of nothing but boilerplate keeps
+    an empty text.
     """
-    found = boilerplate_lines(pages, site, text, max_share, min_pages, max_long_share, max_notice_share)
-    found = checkpointed(pages.sparkSession, found.withColumnsRenamed({"site": "_site", "boilerplate": "_boilerplate"}))
-    kept = F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_boilerplate", _line_hash(line)))
-    cut = F.col("_boilerplate").isNotNull() & F.col(text).isNotNull()
+    found = checkpointed(pages.sparkSession, boilerplate_lines(pages, site, text, **limits))
     rest = [c for c in pages.columns if c.lower() != "n_lines_dropped"]
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"))
+    own_text = F.col("row").getField(text)
+    kept = F.filter(_lines(own_text), lambda line: ~F.array_contains("boilerplate", _line_hash(line)))
+    cut = F.col("boilerplate").isNotNull() & own_text.isNotNull()
+    as_before = lambda c: F.col("row").getField(c)
     return (
-        pages.select(*rest)
-        .join(found, F.col(site) == F.col("_site"), "left")
-        .withColumn("_kept", F.when(cut, kept))
+        rows.join(found, F.col("row").getField(site) == F.col("site"), "left")
+        .withColumn("kept", F.when(cut, kept))
         .select(
-            *[F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in rest],
-            F.when(cut, F.size(_lines(F.col(text))) - F.size("_kept")).otherwise(0).alias("n_lines_dropped"),
+            *[(F.when(cut, F.array_join("kept", "\n")).otherwise(own_text) if c == text else as_before(c)).alias(c) for c in rest],
+            F.when(cut, F.size(_lines(own_text)) - F.size("kept")).otherwise(0).alias("n_lines_dropped"),
         )
     )
 

@@ -36,7 +36,7 @@ _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 
 RULE_COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, quality_probability double, kept boolean"
+    "base_failed boolean, kept boolean, quality_probability double"
 )
 
 
@@ -104,7 +104,7 @@ def calibrated(model: LogisticModel, margins: np.ndarray, quality: np.ndarray, s
 def apply_quality_rules(
     documents: DataFrame, model: LogisticModel, text: str = "text", min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """Add the rule counts, ``base_failed``, ``quality_probability`` and ``kept`` to every row.
+    """Add the rule counts, ``base_failed``, ``kept`` and ``quality_probability`` to every row.
 
     A null or empty text has zero words and fails. Other columns stay; columns
     with a result's name are replaced. Repeated rows are judged one by one.
@@ -115,7 +115,7 @@ def apply_quality_rules(
         counts = text_counts(texts)
         failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEAT_PERCENT * counts[:, 0])
         probability = shared.value.probabilities(texts)
-        return [*map(pa.array, counts.T), pa.array(failed), pa.array(probability), pa.array(~failed & (probability >= min_probability))]
+        return [*map(pa.array, counts.T), pa.array(failed), pa.array(~failed & (probability >= min_probability)), pa.array(probability)]
 
     return add_text_columns(documents, text, RULE_COLUMNS, judge)
 

@@ -71,16 +71,18 @@ def assign_shards(rows: DataFrame, group: str = "group", size: str = "size", sha
     shard's part. Sizes are positive; null groups are one group.
     """
     spark = rows.sparkSession
-    total, n_groups = rows.agg(F.sum(size), F.approx_count_distinct(group)).first()
+    rest = [F.col(f"`{c}`") for c in rows.columns if c.lower() != "shard"]
+    rows = rows.select(F.struct(*rest).alias("row"), F.col(group).alias("group"), F.col(size).alias("size"))
+    total, n_groups = rows.agg(F.sum("size"), F.approx_count_distinct("group")).first()
     if not total:
-        return rows.withColumn("shard", F.lit(None).cast("int"))
+        return rows.select("row.*", F.lit(None).cast("int").alias("shard"))
     part = -(-total // shards)
     # fewer than ``shards`` groups can exceed a shard's part
-    too_large = rows.groupBy(F.col(group).alias("g")).agg(F.sum(size).alias("n")).where(F.col("n") > part).collect()
+    too_large = rows.groupBy(F.col("group").alias("g")).agg(F.sum("size").alias("n")).where(F.col("n") > part).collect()
     piece = F.lit(0)
     for r in too_large:
-        spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != group]), F.lit(-(-r["n"] // part) * 4)).cast("int")
-        piece = F.when(F.col(group).eqNullSafe(F.lit(r["g"])), spread).otherwise(piece)
+        spread = F.pmod(F.xxhash64("row"), F.lit(-(-r["n"] // part) * 4)).cast("int")
+        piece = F.when(F.col("group").eqNullSafe(F.lit(r["g"])), spread).otherwise(piece)
     rows = rows.withColumn("_piece", piece)
     lots = max(MIN_LOTS, n_groups // LOT_GROUPS)
 
@@ -89,11 +91,11 @@ def assign_shards(rows: DataFrame, group: str = "group", size: str = "size", sha
         return lot.assign(_bin=balanced_bins(lot["_n"].tolist(), shards).astype("int32"))
 
     groups = (
-        rows.groupBy(F.col(group).alias("_group"), F.col("_piece").alias("_piece_of"))
-        .agg(F.sum(size).alias("_n"))
+        rows.groupBy(F.col("group").alias("_group"), F.col("_piece").alias("_piece_of"))
+        .agg(F.sum("size").alias("_n"))
         .withColumn("_lot", F.pmod(F.xxhash64("_group", "_piece_of"), F.lit(lots)).cast("int"))
     )
-    kind = rows.schema[group].dataType.simpleString()
+    kind = rows.schema["group"].dataType.simpleString()
     divided = checkpointed(
         spark, groups.groupBy("_lot").applyInPandas(divide, f"_group {kind}, _piece_of int, _n long, _lot int, _bin int")
     )
@@ -107,8 +109,8 @@ def assign_shards(rows: DataFrame, group: str = "group", size: str = "size", sha
         [(r["_lot"], r["_bin"], int(final[at[r["_lot"]], r["_bin"]])) for r in sums], "_lot int, _bin int, shard int"
     )
     placed = divided.join(shard_of, ["_lot", "_bin"]).select("_group", "_piece_of", "shard")
-    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_piece_of"))
-    return rows.drop("shard").join(placed, same).drop("_group", "_piece", "_piece_of")
+    same = F.col("group").eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_piece_of"))
+    return rows.join(placed, same).select("row.*", "shard")
 
 
 def number_rows(rows: DataFrame, shard: str = "shard", key: str = "doc_id") -> DataFrame:
@@ -116,20 +118,17 @@ def number_rows(rows: DataFrame, shard: str = "shard", key: str = "doc_id") -> D
 
     Rows are ordered by a hash of ``key``, which also mixes equal texts.
     """
+    rest = [F.col(f"`{c}`") for c in rows.columns if c.lower() != "slot"]
     run: Column = F.pmod(F.xxhash64(key), F.lit(RUNS)).cast("int")
-    rows = checkpointed(rows.sparkSession, rows.withColumn("_run", run))
-    earlier = Window.partitionBy(shard).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(F.struct(*rest).alias("row"), F.col(shard).alias("shard"), F.col(key).alias("key"), run.alias("run"))
+    rows = checkpointed(rows.sparkSession, rows)
+    earlier = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy(shard, "_run")
-        .count()
-        .select(shard, "_run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+        rows.groupBy("shard", "run").count().select("shard", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     )
-    within = F.row_number().over(Window.partitionBy(shard, "_run").orderBy(F.xxhash64(key), key))
+    within = F.row_number().over(Window.partitionBy("shard", "run").orderBy(F.xxhash64("key"), "key"))
     return (
-        rows.withColumn("_within", within)
-        .join(starts, [shard, "_run"])
-        .withColumn("slot", F.col("_start") + F.col("_within") - 1)
-        .drop("_run", "_start", "_within")
+        rows.withColumn("within", within).join(starts, ["shard", "run"]).select("row.*", (F.col("start") + F.col("within") - 1).alias("slot"))
     )
 
 

@@ -265,8 +265,8 @@ def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str)
     judged one by one, rows without an id count after all others, and one of
     several equal rows stays.
     """
-    parts = {"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_text_hash": F.xxhash64("text")}
-    keyed = documents.withColumns(parts)
-    groups = near_duplicate_groups(keyed.withColumn("_row", F.struct(*parts)), doc_id="_row")
+    key = {"no_id": F.col("doc_id").isNull(), "id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
+    keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), *[of.alias(name) for name, of in key.items()])
+    groups = near_duplicate_groups(keyed.select(F.struct(*key).alias("key"), "row.text"), doc_id="key")
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
-    return keyed.join(kept, list(parts), "left_semi").dropDuplicates(list(parts)).select(*documents.columns)
+    return keyed.join(kept, list(key), "left_semi").dropDuplicates(list(key)).select("row.*")

@@ -54,7 +54,7 @@ def text_quality(text: str) -> Column:
 
 def draw_key(doc_id: str, text: str, quality: Column | None = None, seed: int = SEED) -> Column:
     """Exponential draw of a document, divided by its quality weight; the smallest keys are taken first."""
-    unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return -F.log(unit) / (text_quality(text) if quality is None else quality)
 
 
@@ -140,8 +140,8 @@ def mix_sources(
     Returns one row per input row: doc_id, source, size (words), source_size,
     target (words wanted from its source), n_copies and taken (words used).
     Rows without a source are a source of their own, the last. Empty texts are
-    never needed and get no copy. Rows that share an id share their draw. The
-    draw depends on ``seed`` and the ids alone, so reruns agree.
+    never needed and get no copy. Rows with the same id and text share their
+    draw, which depends on these and ``seed`` alone, so reruns agree.
     """
     drawn = draw_documents(documents, source, doc_id, text, quality, seed)
     return add_copies(drawn, plan_sources(drawn, share, weights)).select(

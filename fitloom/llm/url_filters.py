@@ -102,18 +102,12 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     without a break since. Captures without a host or fetch time are not blocked. All rows
     and other columns stay; columns with a result's name are replaced.
     """
-    captures = captures.drop("blocked", "lists", "listed_from").withColumn("_host", url_host(url))
-    labels = F.split("_host", r"\.")
+    rest = [F.col(f"`{c}`") for c in captures.columns if c.lower() not in ("blocked", "lists", "listed_from")]
+    captures = captures.select(F.struct(*rest).alias("row"), url_host(url).alias("host"), F.to_date(fetched_at).alias("day"))
+    labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    hosts = captures.select("_host").dropna().distinct().select("_host", F.explode(suffixes).alias("domain"))
-    periods = cut_periods(hosts.join(validity_periods(entries), "domain"), "_host").withColumnsRenamed(
-        {"_host": "_listed_host", "valid_from": "_from", "valid_to": "_to", "listed_from": "_since"}
-    )
-    day = F.to_date(fetched_at)
-    covers = (F.col("_host") == F.col("_listed_host")) & (day >= F.col("_from")) & (day < F.col("_to"))
-    return (
-        captures.join(periods, covers, "left")
-        .withColumn("blocked", F.col("_from").isNotNull())
-        .withColumn("listed_from", F.col("_since"))
-        .drop("_host", "_listed_host", "_from", "_to", "_since")
-    )
+    hosts = captures.select("host").dropna().distinct().select("host", F.explode(suffixes).alias("domain"))
+    periods = cut_periods(hosts.join(validity_periods(entries), "domain"), "host").withColumnRenamed("host", "listed_host")
+    covers = (F.col("host") == F.col("listed_host")) & (F.col("day") >= F.col("valid_from")) & (F.col("day") < F.col("valid_to"))
+    found = captures.join(periods, covers, "left")
+    return found.select("row.*", "lists", F.col("valid_from").isNotNull().alias("blocked"), "listed_from")

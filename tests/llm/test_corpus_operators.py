@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from fitloom.llm import html_extraction, sharding, source_mixing, url_filters, vector_search
+from fitloom.llm import html_extraction, sharding, simhash_dedup, source_mixing, url_filters, vector_search
 from fitloom.session import read_table
 
 
@@ -67,7 +67,7 @@ def test_differencing_beats_the_greedy_gap():
 def test_shards_are_even_and_keep_groups(spark, copies):
     # One text makes up to half of all bytes; it alone may be divided.
     rows = [(i, i % 700 + 1000, 10 + i % 50) for i in range(2000)] + [(10_000 + i, 1, 30) for i in range(copies)] + [(None, None, 5)]
-    df = spark.createDataFrame(rows, "doc_id long, `group` long, size long").selectExpr("*", "'x' AS shard", "0 AS slot")
+    df = spark.createDataFrame(rows, "doc_id long, `group` long, size long").selectExpr("*", "'x' AS shard", "0 AS slot", "1 AS _piece", "2 AS _start", "3 AS row")
     placed = sharding.number_rows(sharding.assign_shards(df)).collect()
     assert len(placed) == len(rows)
     size, slots, of = np.zeros(16), {}, {}
@@ -214,3 +214,23 @@ def test_pipeline_hands_documents_from_stage_to_stage(spark, data_dir):
         assert stage(spark, documents.limit(0), root).count() == 0, name
     encoded = corpus_pipeline.run(spark, root)
     assert 0 < encoded.count() and encoded.where("size(ids) = 0").count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    clashing = [f"{i} AS {c}" for i, c in enumerate("_id _no_id _text_hash row key host day _site boilerplate text_hash id no_id".split())]
+    texts = [(1, "one text of some words", "a"), (1, "another text of other words", "a"), (2, "one text of some words", "b"), (None, None, None)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string").selectExpr("*", *clashing)
+    kept = simhash_dedup.keep_one_of_each_group(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert {tuple(r)[3:] for r in kept.collect()} == {tuple(range(12))} and kept.count() == 3
+    entries = spark.createDataFrame([("spam", "ex.com", date(2025, 1, 1), "add")], "list_name string, domain string, changed_on date, action string")
+    captures = documents.selectExpr("*", "'http://ex.com/' AS url", "timestamp'2025-02-01' AS fetched_at", "7 AS valid_from", "8 AS _from")
+    judged = url_filters.filter_urls(captures, entries)
+    assert judged.drop("blocked", "lists", "listed_from").columns == captures.columns
+    assert {(r["blocked"], r["valid_from"], r["_from"], r["host"]) for r in judged.collect()} == {(True, 7, 8, 5)}
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    documents = spark.createDataFrame([(None, f"{'w ' * (i % 50)} {i}", "a") for i in range(2000)], "doc_id long, text string, source string")
+    mix = source_mixing.mix_sources(documents, share=0.75).collect()
+    assert abs(sum(r["taken"] for r in mix) - mix[0]["target"]) <= 60

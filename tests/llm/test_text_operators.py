@@ -91,7 +91,7 @@ def test_boilerplate_is_relative_to_its_site(spark):
     rows = [(i, f"menu\nstory {i}\n\nend {i}", "a") for i in range(20)]
     rows += [(100 + i, f"tale {i}", "b") for i in range(20)] + [(130, "menu\nother", "b")]
     rows += [(140 + i, "copied\npage", "b") for i in range(15)] + [(200, "menu", None), (201, None, "a"), (202, "menu", "a")]
-    df = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'x' AS n_lines_dropped", "1 AS site")
+    df = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'x' AS n_lines_dropped", "1 AS site", "2 AS _site", "3 AS boilerplate", "4 AS row", "5 AS kept")
     got = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in line_dedup.drop_boilerplate_lines(df).collect()}
     for doc_id, text, source in rows:
         if source == "a" and text:
@@ -106,19 +106,30 @@ def made_up_words(draw, n):
 
 
 def test_notices_and_passages_go_and_common_sentences_stay(spark):
-    # Made-up texts: 1,000 pages, a notice on 8 of them, a long passage on 10, a short sentence on 150.
+    # Made-up texts: 1,000 pages, a notice at the end of 24 of them, a long passage on 10, a short sentence on 150.
     draw = random.Random(4)
-    notice, passage, sentence = "Licensed under CC BY 4.0.", made_up_words(draw, 60), "It was so."
+    notice, passage, sentence = "Licensed under CC BY 4.0.", made_up_words(draw, 60), "Licensed under a name of his own, he sang."
     rows = []
     for i in range(1000):
         lines = [made_up_words(draw, 30), made_up_words(draw, 5)]
-        lines += [notice] * (i < 8) + [passage] * (100 <= i < 110) + [sentence] * (i % 20 < 3)
+        lines = [sentence] * (i % 20 < 3) + [passage] * (100 <= i < 110) + lines + [notice] * (i < 24)
         rows.append((i, "\n".join(lines), "a"))
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     for i, text, _ in rows:
         assert got[i] == "\n".join(line for line in text.split("\n") if line not in (notice, passage))
 
 
+def test_short_menu_goes_beside_a_long_notice(spark):
+    # Made-up texts: a third of the pages share a menu and a notice, which is the longest line of each.
+    draw = random.Random(6)
+    notice = made_up_words(draw, 30)
+    rows = [(i, "\n".join([made_up_words(draw, 12), made_up_words(draw, 14)]), "a") for i in range(300)]
+    rows += [(i, "\n".join(["home news shop", made_up_words(draw, 12), made_up_words(draw, 14), notice]), "a") for i in range(300, 450)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    for i, text, _ in rows:
+        assert got[i] == text.removeprefix("home news shop\n").removesuffix("\n" + notice)
+
+
 def test_near_copies_keep_their_lines(spark):
     # Made-up texts: a third of the site's pages are one article with some words changed.
     draw = random.Random(5)
