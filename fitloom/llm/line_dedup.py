@@ -54,10 +54,10 @@ def _line_hash(line: Column) -> Column:
 
 def _sketch(text: Column) -> Column:
     """The smallest hashes of all runs of words; of the whole text if it is short."""
-    starts = lambda words: F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
-    runs = lambda words: F.transform(starts(words), lambda at: F.xxhash64(F.slice(words, at, RUN_WORDS)))
+    starts = lambda words: F.sequence(F.lit(0), F.greatest(F.size(words) - RUN_WORDS, F.lit(0)))
+    runs = lambda words: F.transform(starts(words), lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(RUN_WORDS)]))
     split_once = F.transform(F.array(F.split(F.trim(text), r"\s+")), runs)  # as a lambda's variable, the list isn't split anew for each run
-    return F.slice(F.array_sort(F.array_distinct(split_once[0])), 1, SKETCH_RUNS)
+    return F.slice(F.sort_array(F.array_distinct(split_once[0])), 1, SKETCH_RUNS)
 
 
 def _page_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
