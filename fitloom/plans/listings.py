@@ -13,11 +13,12 @@ from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.features import assemble
 from fitloom.operators.neighbours import nearest_rows
 from fitloom.operators.prepare import drop_missing, wide_to_long
+from fitloom.operators.quantiles import fit_quantiles
 from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report, row_influence
 from fitloom.operators.selection import Candidate, grid_search
 from fitloom.operators.stats import approx_quantiles, numeric_summary
 from fitloom.plans.members import regression_workflow
-from fitloom.session import read_table, run_dir
+from fitloom.session import checkpointed, read_table, run_dir
 
 PRICE_FEATURES = [
     "avg_area_income",
@@ -84,6 +85,15 @@ def listing_comparables(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return found.withColumnsRenamed({"neighbour": "comparable_id", "neighbour_value": "comparable_price"})
 
 
+def listing_price_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """A middle price of every listing with complete features, and a range that holds nine prices out of ten."""
+    listings = read_table(spark, root, "home_listings")
+    rows = checkpointed(spark, complete_listings(listings).drop("listing_id"))
+    low, middle, high = (fit.column(PRICE_FEATURES) for fit in fit_quantiles(rows, PRICE_FEATURES, "price", [0.05, 0.5, 0.95]))
+    known = drop_missing(listings.select("listing_id", *PRICE_FEATURES), PRICE_FEATURES)
+    return known.select("listing_id", low.alias("low"), middle.alias("middle"), high.alias("high"))
+
+
 VARIANTS = [
     ("no_intercept", dict(reg_param=0.0, elastic_net_param=0.0, fit_intercept=False)),
     ("ridge", dict(reg_param=0.1, elastic_net_param=0.0)),
