@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -198,14 +198,14 @@ def survival_cross_validation(spark: SparkSession, root: str) -> CrossValidation
     """Log-loss of every penalty and mixing over three keyed folds, and the winner fitted on all complete passengers."""
     rows = passenger_complete_rows(spark, root).withColumn("fold", F.floor(FOLDS * unit_hash(FOLD_SALT, "passenger_id")).cast("int"))
 
-    def fit(frame: DataFrame, params: dict) -> PipelineModel:
-        return Pipeline(stages=[*feature_stages(), logistic_estimator(**params)]).fit(frame)
+    def fit(encoded: DataFrame, params: dict) -> Model:
+        return logistic_estimator(**params).fit(encoded.select("label", "features"))
 
-    def probability(model: PipelineModel, frame: DataFrame) -> DataFrame:
-        scored = model.transform(frame)
-        return scored.select("label", probability_from_scored(scored).alias("probability"))
+    def probability(model: Model, encoded: DataFrame) -> DataFrame:
+        scored = model.transform(encoded)
+        return scored.select(*encoded.columns, probability_from_scored(scored).alias("probability"))
 
-    return cross_validate(rows, "fold", FOLDS, PENALTY_GRID, fit, probability)
+    return cross_validate(rows, "fold", FOLDS, PENALTY_GRID, Pipeline(stages=feature_stages()).fit, fit, probability)
 
 
 def passenger_survival_cross_validation(spark: SparkSession, root: str) -> DataFrame:
