@@ -6,14 +6,13 @@ each of its non-zero entries scatters its weighted postings into a dense array
 of scores. The best of each block come from a partition selection, and blocks
 are merged by score.
 
-Queries are sent to the workers in blocks of bounded size, and every block
-meets all candidates. No candidate is skipped, so the result is exact.
+Queries and candidates are both cut into blocks of bounded size, and every block
+of queries meets every block of candidates in a task of its own. No candidate is
+skipped, so the result is exact, and no vector passes through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +21,9 @@ from pyspark.sql import functions as F
 from fitloom.session import checkpointed, read_table
 
 TOP_K = 5
-#: Queries that are sent to the workers at once.
+#: Queries, and candidates, that meet in one task (about as many: they are dealt by a hash).
 QUERY_BLOCK = 8192
-#: Candidates that are scored at once.
-CANDIDATE_BLOCK = 4096
+CANDIDATE_BLOCK = 8192
 
 
 def _postings(vectors: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -69,46 +67,40 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP_K) -> Da
     repeated candidate rows each take a rank. Returns query_id, rank (from 1),
     vec_id and score; ties go to the smaller vec_id.
     """
-    spark = candidates.sparkSession
-    queries = checkpointed(spark, queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    block_of = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1)))
-    found = None
-    for block in range(blocks):
-        rows = queries.where(block_of == block).orderBy("vec_id").collect()
-        asked = [(r["vec_id"], [(d, w) for d, w in enumerate(r["vector"]) if w]) for r in rows]
-        part = candidates.select("vec_id", "vector").mapInArrow(
-            _search(spark.sparkContext.broadcast(asked), k), "query_id long, vec_id long, score long"
-        )
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    queries, query_blocks = _in_blocks(queries, "query_block", QUERY_BLOCK)
+    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", CANDIDATE_BLOCK)
+    queries = queries.withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
+    candidates = candidates.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+
+    def search(asked: pa.Table, among: pa.Table) -> pa.Table:
+        ids, vectors = (among.column(c).combine_chunks() for c in ("vec_id", "vector"))
+        ids, postings = np.asarray(ids), _postings(vectors)
+        found = [np.empty((3, 0), np.int64)]
+        for own, vector in zip(asked.column("vec_id").to_pylist(), asked.column("vector"), strict=True):
+            scores = _scores([(d, w) for d, w in enumerate(vector.as_py()) if w], postings, len(ids))
+            at = _best(scores, ids, k + int((ids == own).sum()))
+            at = at[ids[at] != own][:k]
+            found.append(np.stack([np.full(len(at), own), ids[at], scores[at]]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
+
+    pair = ("query_block", "candidate_block")
+    found = queries.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search(asked, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = asked.value
-        best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
-        for batch in batches:
-            for first in range(0, batch.num_rows, CANDIDATE_BLOCK):
-                block = batch.slice(first, CANDIDATE_BLOCK)
-                ids, postings = np.asarray(block.column("vec_id")), _postings(block.column("vector"))
-                for q, (own, query) in enumerate(queries):
-                    scores = _scores(query, postings, len(ids))
-                    at = _best(scores, ids, k + int((ids == own).sum()))
-                    at = at[ids[at] != own]
-                    scores, near = np.append(best[q][0], scores[at]), np.append(best[q][1], ids[at])
-                    at = _best(scores, near, k)
-                    best[q] = scores[at], near[at]
-        if queries:
-            scores, near = (np.concatenate(x) for x in zip(*best, strict=True))
-            owner = np.repeat([own for own, _ in queries], [len(s) for s, _ in best])
-            yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(near), pa.array(scores)], names=["query_id", "vec_id", "score"])
-
-    return search
+def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """Deal rows into blocks of about ``size``, and say how many there are.
+
+    Rows are numbered in a written table, so a repeated task deals them alike,
+    and rows that are equal are spread like any others.
+    """
+    numbered = vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row"))
+    numbered = checkpointed(vectors.sparkSession, numbered)
+    blocks = max(-(-numbered.count() // size), 1)
+    return numbered.select("vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias(name)), blocks
 
 
 def nearest_embeddings(spark: SparkSession, root: str, every: int = 50) -> DataFrame:
