@@ -6,8 +6,10 @@ every document draws an exponential key, divided by its quality weight, and
 the smallest keys are taken until the budget is used up.
 
 No source is sorted as a whole. Keys are binned, the bins' sizes are summed in
-order, and only the one bin in which a source's budget runs out is sorted. The
-driver sees one row per source.
+order, and only the one bin in which a source's budget runs out is sorted.
+
+There may be as many sources as web sites. Their budgets are a table, which Spark
+sends to all workers while it is small and joins by a shuffle once it is not.
 """
 
 from __future__ import annotations
@@ -30,20 +32,35 @@ KEY_BINS = 4096
 SEED = 17
 
 
-def share_out(total: float, sizes: Sequence[float], weights: Sequence[float], max_passes: float = MAX_PASSES) -> list[float]:
-    """Split ``total`` by weight; what exceeds a source's limit goes to the others by weight."""
-    targets = [0.0] * len(sizes)
-    open_ = [i for i, size in enumerate(sizes) if size > 0]
-    while open_:
-        per_weight = total / sum(weights[i] for i in open_)
-        full = [i for i in open_ if per_weight * weights[i] > max_passes * sizes[i]]
-        for i in full or open_:
-            targets[i] = float(max_passes * sizes[i]) if full else per_weight * weights[i]
-        if not full:
-            break
-        total -= sum(targets[i] for i in full)
-        open_ = [i for i in open_ if i not in set(full)]
-    return targets
+def number_sources(totals: DataFrame) -> DataFrame:
+    """Add ``place``, a source's number in the order of names (from 0, null last), without sorting in one task."""
+    last = F.col("source").asc_nulls_last()
+    parts = checkpointed(totals.sparkSession, totals.repartitionByRange(last).withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(last)) - 1
+    return parts.withColumn("within", within).join(starts, "part").withColumn("place", F.col("start") + F.col("within")).drop("part", "start", "within")
+
+
+def words_per_weight(sources: DataFrame, total: float, max_passes: float = MAX_PASSES) -> float:
+    """Words that a source gets for each unit of weight, so that all targets add up to ``total``.
+
+    ``sources`` holds n (words) and weight. A source gets ``max_passes`` times
+    its own words at most; what exceeds that goes to the others, which may fill
+    them up in turn. Infinite when every source is full.
+    """
+    level, n_full = 0.0, -1
+    limit = F.col("n") * max_passes
+    while True:
+        full = F.lit(level) * F.col("weight") > limit
+        now_full, used, weight = (
+            sources.where("n > 0").agg(F.count_if(full), F.sum(F.when(full, limit)), F.sum(F.when(~full, F.col("weight")))).first()
+        )
+        if now_full == n_full:
+            return level
+        if not weight:
+            return float("inf")
+        level, n_full = (total - (used or 0)) / weight, now_full
 
 
 def text_quality(text: str) -> Column:
@@ -69,27 +86,30 @@ def plan_sources(drawn: DataFrame, share: float = MIX_SHARE, weights: Sequence[f
     """
     spark = drawn.sparkSession
     drawn = drawn.withColumn("bin", _bin("key"))
-    totals = drawn.groupBy("source").agg(F.sum("size").alias("n")).collect()
-    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = [r["n"] for r in totals]
-    targets = share_out(share * sum(sizes), sizes, [weights[i % len(weights)] for i in range(len(totals))])
-    plan = [
-        (r["source"], n, t, int(t // n) if n else 0, t - t // n * n if n else 0.0)
-        for r, n, t in zip(totals, sizes, targets, strict=True)
-    ]
-    budgets = spark.createDataFrame(plan, "in_source string, source_size long, target double, passes int, rest double")
-    of_source = F.col("source").eqNullSafe(F.col("in_source"))
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))
+    sources = number_sources(drawn.groupBy("source").agg(F.sum("size").alias("n"))).withColumn("weight", weight)
+    sources = checkpointed(spark, sources)
+    total = sources.agg(F.sum("n")).first()[0] or 0
+    target = F.least(F.lit(words_per_weight(sources, share * total)) * F.col("weight"), F.col("n") * float(MAX_PASSES))
+    passes = F.when(F.col("n") > 0, F.floor(F.col("target") / F.col("n"))).otherwise(0).cast("int")
+    budgets = (
+        sources.withColumn("target", F.when(F.col("n") > 0, target).otherwise(0.0))
+        .withColumn("passes", passes)
+        .select(F.col("source").alias("in_source"), F.col("n").alias("source_size"), "target", "passes", (F.col("target") - F.col("passes") * F.col("n")).alias("rest"))
+    )
 
     in_order = Window.partitionBy("source").orderBy("bin")
     bins = drawn.groupBy("source", "bin").agg(F.sum("size").alias("n")).withColumn("upto", F.sum("n").over(in_order))
-    last_bins = (
-        bins.join(F.broadcast(budgets), of_source)
-        .where((F.col("upto") - F.col("n") < F.col("rest")) & (F.col("upto") >= F.col("rest")))
-        .select(F.col("source").alias("in_source"), F.col("bin").alias("last_bin"), (F.col("rest") - F.col("upto") + F.col("n")).alias("left"))
+    runs_out = (F.col("upto") - F.col("n") < F.col("rest")) & (F.col("upto") >= F.col("rest"))
+    last_bins = checkpointed(
+        spark,
+        bins.join(budgets, F.col("source").eqNullSafe(F.col("in_source")) & runs_out).select(
+            F.col("source").alias("in_source"), F.col("bin").alias("last_bin"), (F.col("rest") - F.col("upto") + F.col("n")).alias("left")
+        ),
     )
-    by_key = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_key = Window.partitionBy("source", "bin").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cuts = (
-        drawn.join(F.broadcast(last_bins), of_source & (F.col("bin") == F.col("last_bin")))
+        drawn.join(last_bins, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("bin") == F.col("last_bin")))
         .withColumn("upto", F.sum("size").over(by_key))
         .groupBy("source", "last_bin")
         .agg(F.max(F.when(F.col("upto") - F.col("size") / 2 <= F.col("left"), F.col("key"))).alias("last_key"))
@@ -104,7 +124,7 @@ def add_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``n_copies`` and the source's plan to rows with source, size and key; the plan is one row per source."""
     extra = (_bin("key") < F.col("last_bin")) | ((_bin("key") == F.col("last_bin")) & (F.col("key") <= F.col("last_key")))
     copies = F.when(F.col("size") > 0, F.col("passes") + F.coalesce(extra, F.lit(False)).cast("int")).otherwise(0)
-    return drawn.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("in_source"))).withColumn("n_copies", copies)
+    return drawn.join(plan, F.col("source").eqNullSafe(F.col("in_source"))).withColumn("n_copies", copies)
 
 
 def draw_documents(

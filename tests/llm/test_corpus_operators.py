@@ -13,13 +13,43 @@ from fitloom.llm import html_extraction, sharding, simhash_dedup, source_mixing,
 from fitloom.session import read_table
 
 
+def share_out(total, sizes, weights, max_passes=2):
+    """Targets by weight; sources above their limit are filled and the excess is shared out again."""
+    targets, open_ = [0.0] * len(sizes), [i for i, size in enumerate(sizes) if size]
+    while open_:
+        per_weight = total / sum(weights[i] for i in open_)
+        full = [i for i in open_ if per_weight * weights[i] > max_passes * sizes[i]]
+        for i in full or open_:
+            targets[i] = max_passes * sizes[i] if full else per_weight * weights[i]
+        total -= sum(targets[i] for i in full)
+        open_ = [i for i in open_ if i not in full] if full else []
+    return targets
+
+
 def test_shares_respect_the_limit():
-    assert source_mixing.share_out(60, [100, 100, 100], [3, 1, 2]) == [30, 10, 20]
-    targets = source_mixing.share_out(150, [10, 40, 50, 0], [3, 1, 2, 3])
+    assert share_out(60, [100, 100, 100], [3, 1, 2]) == [30, 10, 20]
+    targets = share_out(150, [10, 40, 50, 0], [3, 1, 2, 3])
     assert targets[0] == 20 and targets[3] == 0 and np.isclose(sum(targets), 150)
     assert np.isclose(targets[2] / 2, targets[1]) or targets[2] == 100
 
 
+@pytest.mark.parametrize("broadcast_up_to", ["10MB", "-1"])
+def test_targets_of_many_sources(spark, broadcast_up_to):
+    draw = random.Random(4)
+    names = sorted({"".join(draw.choices("aZ\u00e9\uffee\U0001f600-", k=4)) for _ in range(150)}) + [None]
+    sizes = [draw.choice([0, 1, 3, 40, 900]) for _ in names]
+    rows = [(i, "w " * (size // 3 + (part < size % 3)), name) for i, (name, size) in enumerate(zip(names, sizes)) for part in range(3)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+    try:
+        mix = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(mix) == len(rows)
+    wanted = dict(zip(names, share_out(1.5 * sum(sizes), sizes, [(3, 1, 2)[i % 3] for i in range(len(names))])))
+    for r in mix:
+        assert r["target"] == pytest.approx(wanted[r["source"]]) and r["taken"] <= 2 * r["size"]
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randrange(1, 40), "abc"[min(i % 5, 2)]) for i in range(3000)]
@@ -95,6 +125,8 @@ def test_search_equals_all_products(spark, monkeypatch):
     for q in range(0, 300, 10):
         wanted = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[q]) if i != q)[:5]
         assert got[q] == {k + 1: (-s, i) for k, (s, i) in enumerate(wanted)}
+    twice = vector_search.top_matches(df.where("vec_id = 0"), df.where("vec_id < 3").union(df.where("vec_id = 1"))).collect()
+    assert sorted(r["vec_id"] for r in twice) == [1, 1, 2] and [r["rank"] for r in twice] == [1, 2, 3]
     assert vector_search.top_matches(df.limit(0), df).count() == 0
     assert vector_search.top_matches(df.where("vec_id = 0"), df.limit(0)).count() == 0
 
