@@ -15,6 +15,7 @@ from fitloom.operators.neighbours import nearest_rows
 from fitloom.operators.prepare import drop_missing, wide_to_long
 from fitloom.operators.quantiles import fit_quantiles
 from fitloom.operators.regression import LinearFit, coefficient_intervals, fit_linear, fit_report, row_influence
+from fitloom.operators.resampling import bootstrap_coefficients
 from fitloom.operators.selection import Candidate, grid_search
 from fitloom.operators.stats import approx_quantiles, numeric_summary
 from fitloom.plans.members import regression_workflow
@@ -69,6 +70,15 @@ def listing_price_coefficient_intervals(spark: SparkSession, root: str) -> DataF
     return coefficient_intervals(_price_run(spark, root).fit)
 
 
+def price_fit_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Range of each coefficient of the price fit over 200 resamples of the listings.
+
+    Unlike the standard errors of ``listing_price_coefficient_intervals``, it
+    holds as well where prices of some kinds of homes scatter more than others.
+    """
+    return bootstrap_coefficients(complete_listings(read_table(spark, root, "home_listings")), "listing_id", PRICE_FEATURES, "price")
+
+
 def price_regression_influence(spark: SparkSession, root: str) -> DataFrame:
     """Leverage, standardised residual and Cook's distance of each listing in the price fit.
 

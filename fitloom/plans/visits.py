@@ -39,6 +39,7 @@ from fitloom.operators.evaluation import (
 from fitloom.operators.features import assemble, assembler
 from fitloom.operators.history import trailing_counts
 from fitloom.operators.prepare import drop_missing, preview_by_key
+from fitloom.operators.sketches import merged_percentiles, sketch_columns
 from fitloom.operators.stats import distribution_shift
 from fitloom.session import checkpointed, read_table, run_dir
 from fitloom.sources.visits import VISIT_FEATURES, dedup_visits
@@ -50,6 +51,7 @@ BATCH_CUTOFF = "2026-05-01 00:00:00"
 #: Scored visits before this time have shown how far the model's probabilities can be relied on.
 CALIBRATION_END = "2026-06-01 00:00:00"
 HISTORY_DAYS = 7
+MEASURE_LEVELS = [0.05, 0.25, 0.5, 0.75, 0.95]
 
 
 def click_rows(
@@ -229,6 +231,17 @@ def ad_click_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return distribution_shift(_monthly_click_rows(spark, root), "month", CLICK_FEATURES).withColumnRenamed("n_rows", "n_visits")
 
 
+def visit_measure_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Percentiles of the visit measures by month of arrival, from one stored sketch per day and measure.
+
+    Visits are read once, to sketch each day; the months are merged from the
+    sketches. Copies count once. Ranks are off by about 0.2% of a month's visits.
+    """
+    visits = read_table(spark, root, "ad_visits").select("visit_id", F.to_date("logged_at").alias("day"), *VISIT_FEATURES)
+    daily = checkpointed(spark, sketch_columns(dedup_visits(visits), ["day"], VISIT_FEATURES))
+    return merged_percentiles(daily, F.date_format("day", "yyyy-MM"), MEASURE_LEVELS).withColumnRenamed("period", "month")
+
+
 def ad_click_monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How well the click model of all earlier visits predicts each month's clicks.
 
