@@ -2,7 +2,8 @@
 
 A day's values are summarised once, in a sketch of bounded size. Sketches can be
 merged, so percentiles of a week, a month or a year come from the stored
-sketches alone, and a new day costs one day's reading.
+sketches alone, and a new day costs one day's reading. Sketches draw random
+numbers, so reruns may differ within their rank error.
 """
 
 from __future__ import annotations
@@ -24,10 +25,9 @@ def sketch_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     without a value in a group has no row there.
     """
     known = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns]
-    sketched = rows.select(*keys, *known).groupBy(*keys).agg(
-        *[F.struct(F.lit(c).alias("feature"), F.count(c).alias("n_rows"), F.kll_sketch_agg_double(c, size).alias("sketch")).alias(f"_{i}") for i, c in enumerate(columns)]
-    )
-    return sketched.select(*keys, F.inline(F.array(*[f"_{i}" for i in range(len(columns))]))).where("n_rows > 0")
+    sketch = lambda c: F.struct(F.lit(c).alias("feature"), F.count(c).alias("n_rows"), F.kll_sketch_agg_double(c, size).alias("sketch"))
+    sketched = rows.select(*keys, *known).groupBy(*keys).agg(F.array(*[sketch(c) for c in columns]).alias("sketches"))
+    return sketched.select(*keys, F.inline("sketches")).where("n_rows > 0")
 
 
 def merged_percentiles(sketches: DataFrame, period: Column, levels: Sequence[float], size: int = SKETCH_SIZE) -> DataFrame:
