Visit history: count past visits with running totals, without copies of rows

Symptom: ad_visit_history_features shuffled 671 MB for 43 MB of visits (1.3 million).
Evidence: every visit was copied four times, joined with hourly totals that were nearly as many as the visits, and put together again by its id; seven exchanges carried this.
Fix: a count is now the difference of two running totals in one window for each group, so a visit is dealt out once for its country and once for its city. Only groups with very many visits are cut into short pieces of time, with a small table of totals; their names are broadcast, fewer than 10,000 at any data size.
Effect: at 1 GB of input CPU 997 -> 464 s, shuffle 5.91 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.84 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 4155 -> 2040 s, shuffle 31.40 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.09 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1141 -> 518 s, shuffle 5.84 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.84 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -3,23 +3,58 @@
 Counts cover a trailing span of time and stop before the row's own moment, so
 features never hold what only the future knew.
 
-A count over a span is the number of rows before its end less the number before
-its start. Both are running totals within one group and hour, plus the totals of
-all earlier hours, so even a group with a third of all rows is spread over as
-many tasks as it has hours.
+A count over a span is the number of earlier rows less the number of those from
+before the span. Both are running totals of one group in order of time, for
+which every row is dealt out once.
+
+A group with very many rows would keep one task busy for long. Its time is cut
+into short pieces, and only pieces that lie whole spans apart are counted
+together. A total of the pieces in between is added as one more row to each piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions.timeparse import microseconds
 from fitloom.session import checkpointed
 
-HOUR = 3_600_000_000
+DAY = 86_400_000_000
+#: A group is cut into pieces if it has more rows than this, and more than one in ``MOST_BUSY`` of all rows:
+#: so fewer groups than that are cut, however many rows there are.
+GROUP_ROWS = 100_000
+MOST_BUSY = 10_000
+#: Pieces in a span.
+PIECES = 1_000
+
+
+def _earlier(column: str, group: WindowSpec, span: int) -> Column:
+    """The sum of ``column`` over the rows of ``group`` before the current one, by at most ``span``."""
+    until = lambda gap: F.coalesce(F.sum(column).over(group.rangeBetween(Window.unboundedPreceding, -gap)), F.lit(0))
+    return until(1) - until(span + 1)
+
+
+def _with_counts(rows: DataFrame, stored: DataFrame, name: str, span: int, many: float) -> DataFrame:
+    """Add ``<name>_rows`` and ``<name>_flagged`` to ``rows``, whose groups and times are ``stored``."""
+    of, piece = f"of_{name}", span // PIECES
+    busy = stored.groupBy(F.col(of).alias("busy_group")).count().where(F.col("count") > many).select("busy_group", F.lit(True).alias("busy"))
+    in_pieces = lambda table, how: (
+        table.join(F.broadcast(busy), F.col(of).eqNullSafe(F.col("busy_group")), how)
+        .withColumn("start", F.when(F.col("busy"), F.col("at") - F.pmod("at", F.lit(piece))))
+        .drop("busy_group", "busy")
+    )
+    totals = in_pieces(stored, "inner").groupBy(of, "start").agg(F.sum("row").alias("row"), F.sum("flagged").alias("flagged"))
+    by_piece = Window.partitionBy(of).orderBy("start")
+    between = totals.select(
+        of, "start", (F.col("start") - 1).alias("at"), *[_earlier(c, by_piece, span - piece).alias(c) for c in ("row", "flagged")], F.lit(True).alias("total")
+    )
+    together = in_pieces(rows, "left").unionByName(between, allowMissingColumns=True).withColumn("part", F.pmod("start", F.lit(span))).drop("start")
+    in_time = Window.partitionBy(of, "part").orderBy("at")
+    counts = {f"{name}_rows": _earlier("row", in_time, span), f"{name}_flagged": _earlier("flagged", in_time, span)}
+    return together.withColumns(counts).where("total is null").drop(of, "part", "total")
 
 
 def trailing_counts(rows: DataFrame, key: str, time: str, groups: Mapping[str, Column], flag: str, days: int) -> DataFrame:
@@ -27,32 +62,19 @@ def trailing_counts(rows: DataFrame, key: str, time: str, groups: Mapping[str, C
 
     They count the rows of the same group, and those of them whose ``flag`` is
     1, that are earlier than the row by at most so many days. Rows of equal time
-    are not earlier. Keys are unique; a null group is a group of its own.
+    are not earlier. Keys are unique; a null group is a group of its own. Rows
+    without a time are left out.
     """
-    spark = rows.sparkSession
-    moment = microseconds(F.col(time))
-    by_group = F.array(*[F.struct(F.lit(name).alias("kind"), of.cast("string").alias("name")) for name, of in groups.items()])
-    points = F.array(
-        F.struct(F.col("moment").alias("at"), F.lit(1).alias("sign"), F.lit(1).alias("row"), F.col("flagged")),
-        F.struct((F.col("moment") - 24 * HOUR * days).alias("at"), F.lit(-1).alias("sign"), F.lit(0).alias("row"), F.lit(0).alias("flagged")),
-    )
-    marked = (
-        rows.select(F.col(key).alias("id"), moment.alias("moment"), F.when(F.col(flag) == 1, 1).otherwise(0).alias("flagged"), F.explode(by_group).alias("of"))
-        .select("id", "of.*", F.explode(points).alias("point"))
-        .select("id", "kind", "name", "point.*")
-        .withColumn("hour", F.floor(F.col("at") / HOUR))
-    )
-    marked = checkpointed(spark, marked)
-    group = ["kind", "name", "hour"]
-    earlier_hours = Window.partitionBy("kind", "name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_now = Window.partitionBy(*group).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    hours = marked.groupBy(*group).agg(F.sum("row").alias("n"), F.sum("flagged").alias("f"))
-    hours = hours.select(
-        *[F.col(c).alias(f"of_{c}") for c in group], F.sum("n").over(earlier_hours).alias("n_before"), F.sum("f").over(earlier_hours).alias("f_before")
+    timed = rows.select(
+        F.col(key).alias("id"),
+        microseconds(F.col(time)).alias("at"),
+        F.lit(1).alias("row"),
+        F.when(F.col(flag) == 1, 1).otherwise(0).alias("flagged"),
+        *[of.cast("string").alias(f"of_{name}") for name, of in groups.items()],
     )
-    same = F.col("kind").eqNullSafe(F.col("of_kind")) & F.col("name").eqNullSafe(F.col("of_name")) & (F.col("hour") == F.col("of_hour"))
-    total = lambda column, before: F.col("sign") * (F.coalesce(F.sum(column).over(earlier_now), F.lit(0)) + F.coalesce(before, F.lit(0)))
-    counted = marked.join(hours, same).select("id", "kind", total("row", "n_before").alias("n"), total("flagged", "f_before").alias("f"))
-    of_kind = lambda name, column: F.sum(F.when(F.col("kind") == name, F.col(column)).otherwise(0))
-    found = [of_kind(name, column).alias(f"{name}_{what}") for name in groups for column, what in (("n", "rows"), ("f", "flagged"))]
-    return counted.groupBy(F.col("id").alias(key)).agg(*found)
+    stored = checkpointed(rows.sparkSession, timed.where("at is not null"))
+    many = max(GROUP_ROWS, stored.count() / MOST_BUSY)
+    counted = stored
+    for name in groups:
+        counted = _with_counts(counted, stored, name, days * DAY, many)
+    return counted.select(F.col("id").alias(key), *[f"{name}_{what}" for name in groups for what in ("rows", "flagged")])
