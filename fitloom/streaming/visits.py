Visit ingest: validate once, on the columns that are written

Symptom: ad_visit_ingest shuffled 173 MB for 43 MB of visits (1.3 million) and used 676 CPU seconds a GB.
Evidence: headlines that no result holds were cached and shuffled, visit times were parsed again for each of the two tables written, and the ids of a batch were made distinct a second time just to list their days, even in a first batch that has no earlier ids to look up.
Fix: visits are validated as they are read and keep only the columns of the clean table and the quarantine, with the text of the visit time just for quarantined ones. The days come straight from the batch, and only if there are earlier batches.
Effect: at 1 GB of input CPU 759 -> 642 s, shuffle 1.78 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 4.48 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2859 -> 2371 s, shuffle 10.65 -> 7.75 GB, spill 8.14 -> 4.99 GB, read 42.37 -> 26.68 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 733 -> 613 s, shuffle 1.77 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.48 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fitloom.functions.timeparse import parse_strict_timestamp
-from fitloom.sources.visits import clean_projection, quarantine_projection, validate_visits
+from fitloom.sources.visits import CLEAN_COLUMNS, clean_projection, quarantine_projection, validate_visits
 
 SEEN_SCHEMA = "visit_id bigint, batch_id bigint, logged_on date"
 
@@ -41,12 +41,15 @@ def _first_arrivals(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     Ids are stored in order of their days, so few files hold a day, and only
     the ids of the days that the batch touches are read.
     """
-    ids = batch.select("visit_id", F.to_date("logged_at").alias("logged_on")).distinct()
+    logged_on = F.to_date("logged_at").alias("logged_on")
+    ids = batch.select("visit_id", logged_on).distinct()
     in_order = ids.repartitionByRange("logged_on", "visit_id").sortWithinPartitions("logged_on", "visit_id")
     in_order.write.mode("overwrite").parquet(f"{seen}/batch_id={batch_id}")
     once = batch.dropDuplicates(["visit_id"])
-    days = [r[0] for r in ids.select("logged_on").distinct().collect() if r[0] is not None]
-    if not batch_id or not days:
+    if not batch_id:
+        return once
+    days = [r[0] for r in batch.select(logged_on).distinct().collect() if r[0] is not None]
+    if not days:
         return once
     earlier = (
         batch.sparkSession.read.schema(SEEN_SCHEMA)
@@ -91,14 +94,19 @@ def ingest_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Validate arriving visits into ``output/clean`` and ``output/quarantine``."""
+    """Validate arriving visits into ``output/clean`` and ``output/quarantine``.
 
-    def write(visits: DataFrame, batch_id: int) -> None:
-        validated = validate_visits(visits)
+    Visits are validated before copies are dropped, so that the shuffle carries
+    only what is written: the text of the visit time just for the quarantine.
+    """
+    validated = validate_visits(visit_stream(spark, source, schema, max_files_per_trigger)).select(*CLEAN_COLUMNS, "visit_time", "reason")
+    validated = validated.withColumn("visited_at", F.when(F.col("reason").isNotNull(), F.col("visited_at")))
+
+    def write(validated: DataFrame, batch_id: int) -> None:
         clean_projection(validated).write.mode("overwrite").parquet(f"{output}/clean/batch_id={batch_id}")
         quarantine_projection(validated).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
 
-    return run_once_per_visit(visit_stream(spark, source, schema, max_files_per_trigger), write, output, checkpoint, available_now)
+    return run_once_per_visit(validated, write, output, checkpoint, available_now)
 
 
 def scoring_stream(
