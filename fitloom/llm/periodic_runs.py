Periodic runs: split and number words in Arrow, walk the automaton with fewer calls

Symptom: op11_periodic_runs used 265 CPU seconds a GB of documents, 228 of them in Python.
Evidence: a profile over 10,000 documents showed half the time in making a Python object of every word and numbering it, though nine words in ten can't be in a run, and most of the rest in small calls while the suffix automaton and its paths were walked.
Fix: Arrow splits, numbers and joins the words of all texts, and only stretches that may hold runs reach Python, as numbers. The automaton looks up each step once, and its paths are walked in one function. Texts are grouped by bytes, so a group has no more words than before.
Effect: at 0.6 GB of input CPU 396 -> 259 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2215 -> 1338 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 219 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,11 +18,11 @@ They are left out first, for many texts at once.
 from __future__ import annotations
 
 from array import array
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ from fitloom.llm.columns import add_text_columns
 #: A run has this many words at least, and repeats its period this many times.
 MIN_WORDS = 6
 MIN_REPEATS = 4
-#: Words of several texts that are looked at together.
-GROUP_WORDS = 500_000
+#: Texts of so many bytes are looked at together.
+GROUP_BYTES = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 Run = tuple[int, int, int]
@@ -42,24 +42,23 @@ def _suffix_links(words: Sequence[int]) -> tuple[array, array, list[int]]:
     """Length and link of every state of the suffix automaton, and the state that each word leads to."""
     length, link, steps = array("i", [0]), array("i", [-1]), [{}]
     reached, state = [], 0
-    for word in words:
-        new = len(length)
-        length.append(length[state] + 1)
+    for place, word in enumerate(words, 1):
+        new = len(steps)
+        length.append(place)
         link.append(0)
         steps.append({})
-        while state >= 0 and word not in steps[state]:
-            steps[state][word] = new
+        while state >= 0 and (old := steps[state].setdefault(word, new)) == new:
             state = link[state]
         if state >= 0:
-            old = steps[state][word]
-            if length[old] > length[state] + 1:
+            shared = length[state] + 1
+            if length[old] > shared:
                 # the shorter words of ``old`` now end in more places than its longer ones
-                shorter = len(length)
-                length.append(length[state] + 1)
+                shorter = len(steps)
+                length.append(shared)
                 link.append(link[old])
                 steps.append(steps[old].copy())
-                while state >= 0 and steps[state].get(word) == old:
-                    steps[state][word] = shorter
+                while state >= 0 and (step := steps[state]).get(word) == old:
+                    step[word] = shorter
                     state = link[state]
                 link[old] = shorter
                 old = shorter
@@ -69,30 +68,19 @@ def _suffix_links(words: Sequence[int]) -> tuple[array, array, list[int]]:
     return length, link, reached
 
 
-class _ColouredPaths:
-    """The tree of links as paths of states whose words ended last in the same place.
+def _meetings(link: array, reached: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """Give all states from that of each word to the root the word's place.
 
-    Every path is a splay tree ordered by depth; its top has the path's place.
+    Yields this place, every earlier place that the states had, and the deepest
+    state that had it. The tree of links is kept as paths of states whose words
+    ended last in the same place. Every path is a splay tree ordered by depth;
+    its top has the path's place.
     """
+    above = array("i", link)
+    less, more, places = (array("i", [-1]) * len(link) for _ in range(3))
 
-    def __init__(self, link: array):
-        self._above = array("i", link)
-        self._less, self._more, self._place = (array("i", [-1]) * len(link) for _ in range(3))
-
-    def _to_top(self, state: int) -> None:
-        """Splay ``state`` to the top of its path."""
-        above, less, more = self._above, self._less, self._more
-        while (parent := above[state]) >= 0 and (less[parent] == state or more[parent] == state):
-            grand = above[parent]
-            if grand >= 0 and (less[grand] == parent or more[grand] == parent):
-                straight = (less[grand] == parent) == (less[parent] == state)
-                self._lift(parent if straight else state)
-            self._lift(state)
-
-    def _lift(self, state: int) -> None:
-        """Swap ``state`` with the one above it in its splay tree."""
-        above, less, more = self._above, self._less, self._more
-        parent = above[state]
+    def lift(state: int, parent: int) -> int:
+        """Swap ``state`` with its ``parent`` in their splay tree; returns the new parent."""
         grand = above[parent]
         if less[parent] == state:
             moved = less[parent] = more[state]
@@ -108,38 +96,39 @@ class _ColouredPaths:
         elif grand >= 0 and more[grand] == parent:
             more[grand] = state
         else:
-            self._place[state] = self._place[parent]
+            places[state] = places[parent]
+        return grand
 
-    def recolour(self, state: int, place: int) -> list[tuple[int, int]]:
-        """Give all states from ``state`` to the root a new place.
-
-        Returns the earlier places, each with the deepest state that had it.
-        """
-        above, more, places = self._above, self._more, self._place
-        met, below = [], -1
+    for place, state in enumerate(reached):
+        below = -1
         while state >= 0:
-            self._to_top(state)
+            parent = above[state]
+            while parent >= 0 and (less[parent] == state or more[parent] == state):  # until it is the top of its path
+                grand = above[parent]
+                if grand >= 0 and (less[grand] == parent or more[grand] == parent):
+                    if (less[grand] == parent) == (less[parent] == state):
+                        lift(parent, grand)
+                    else:
+                        parent = lift(state, parent)
+                parent = lift(state, parent)
             earlier, deeper = places[state], more[state]
             if deeper >= 0:
                 places[deeper] = earlier
             if earlier >= 0:
-                met.append((earlier, state))
+                yield place, earlier, state
             more[state] = below
-            below, state = state, above[state]
+            below, state = state, parent
         places[below] = place
-        return met
 
 
 def runs_of(words: Sequence[int], min_words: int = MIN_WORDS, min_repeats: int = MIN_REPEATS) -> list[Run]:
     """``(start, length, period)`` of every run, by start and period."""
     length, link, reached = _suffix_links(words)
-    paths = _ColouredPaths(link)
     ends: dict[tuple[int, int], int] = {}
-    for place, state in enumerate(reached):
-        for earlier, shared in paths.recolour(state, place):
-            period, common = place - earlier, length[shared]
-            if common + period >= min_words and common >= (min_repeats - 1) * period:
-                ends[place - common - period + 1, period] = place
+    for place, earlier, shared in _meetings(link, reached):
+        period, common = place - earlier, length[shared]
+        if common >= (min_repeats - 1) * period and common + period >= min_words:
+            ends[place - common - period + 1, period] = place
     return sorted((start, end - start + 1, period) for (start, period), end in ends.items())
 
 
@@ -174,12 +163,12 @@ def _recurring_stretches(words: np.ndarray, text: np.ndarray) -> list[tuple[int,
     return [(int(s[0]), int(s[-1]) + 1) for s in np.split(at, np.flatnonzero(np.diff(stretch)) + 1)]
 
 
-def text_runs(texts: Sequence[Sequence[bytes]]) -> list[list[Run]]:
+def text_runs(texts: pa.ListArray | Sequence[Sequence[bytes]]) -> list[list[Run]]:
     """The runs of each text, given as lists of words."""
-    number: defaultdict[bytes, int] = defaultdict()
-    number.default_factory = number.__len__
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    words = np.fromiter((number[w] for text in texts for w in text), np.int64, int(sizes.sum()))
+    if not isinstance(texts, pa.Array):
+        texts = pa.array(texts, pa.list_(pa.binary()))
+    words = texts.flatten().dictionary_encode().indices.to_numpy()
+    sizes = texts.value_lengths().to_numpy()
     text, firsts = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
     found: list[list[Run]] = [[] for _ in texts]
     for first, end in _recurring_stretches(words, text):
@@ -189,14 +178,15 @@ def text_runs(texts: Sequence[Sequence[bytes]]) -> list[list[Run]]:
     return found
 
 
-def _without_repeats(words: list[bytes], runs: list[Run]) -> bytes:
-    """The words but for those after the first period of a run, joined by a blank."""
-    if runs:
-        kept = np.ones(len(words), bool)
-        for start, length, period in runs:
-            kept[start + period : start + length] = False
-        words = [words[i] for i in np.flatnonzero(kept)]
-    return b" ".join(words)
+def _without_repeats(texts: pa.ListArray, runs: list[list[Run]]) -> pa.Array:
+    """The words of each text but for those after the first period of a run, joined by a blank."""
+    ends = np.append(0, np.cumsum(texts.value_lengths().to_numpy()))
+    kept = np.ones(ends[-1], bool)
+    for first, own in zip(ends, runs):
+        for start, length, period in own:
+            kept[first + start + period : first + start + length] = False
+    ends = np.append(0, np.cumsum(kept))[ends]
+    return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), texts.flatten().filter(kept)), " ")
 
 
 def collapse_runs(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -211,25 +201,19 @@ def collapse_runs(documents: DataFrame, text: str = "text") -> DataFrame:
     run = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
     def collapse(texts: pa.Array) -> list[pa.Array]:
-        n_words, runs, collapsed = [], [], []
-        group: list[list[bytes]] = []
-        for value in texts.cast(pa.binary()):
-            group.append((value.as_py() or b"").split())
-            if sum(map(len, group[-1:])) and sum(map(len, group)) >= GROUP_WORDS:
-                finish(group, n_words, runs, collapsed)
-                group = []
-        finish(group, n_words, runs, collapsed)
-        return [
-            pa.array(n_words, pa.int64()),
-            pa.array([[dict(zip(("start", "length", "period"), r)) for r in own] for own in runs], pa.list_(run)),
-            pa.array(collapsed, pa.binary()).cast(pa.string()),
-        ]
-
-    def finish(group: list[list[bytes]], n_words: list, runs: list, collapsed: list) -> None:
-        found = text_runs(group)
-        n_words += map(len, group)
-        runs += found
-        collapsed += map(_without_repeats, group, found)
+        group = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // GROUP_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        parts = [collapse_group(texts[first:end]) for first, end in zip(bounds, bounds[1:])]
+        return [pa.concat_arrays(columns) for columns in zip(*parts)]
+
+    def collapse_group(texts: pa.Array) -> list[pa.Array]:
+        texts = pc.ascii_trim_whitespace(texts.fill_null(""))
+        words = pc.ascii_split_whitespace(texts)
+        found = text_runs(words)
+        # an empty text is split into one empty word
+        n_words = pc.if_else(pc.equal(texts, ""), 0, words.value_lengths()).cast(pa.int64())
+        runs = pa.array([[dict(zip(("start", "length", "period"), r)) for r in own] for own in found], pa.list_(run))
+        return [n_words, runs, _without_repeats(words, found).cast(pa.string())]
 
     added = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
     return add_text_columns(documents, text, added, collapse)
